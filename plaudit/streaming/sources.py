@@ -1,0 +1,75 @@
+"""Reading at-least-once streams, and running jobs on them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from plaudit.operators.sampling import SEED
+from plaudit.sources.tables import SCHEMAS
+
+# A backlog is worked off in batches of at most about this size.
+MAX_BATCH_BYTES = 64 << 30
+
+REPLAY_DELIVERIES = 3
+
+
+class StreamJob(Protocol):
+    """A job that keeps a stored table up to date from a stream."""
+
+    def start(self, stream: DataFrame, /, interval: str | None = None) -> StreamingQuery:
+        """Start or resume. Without an ``interval``, stop once the stream is worked off."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+
+def read_stream(
+    spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files arriving in ``inbox``, with the declared schema of ``table``."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(inbox)
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop every copy of a message, however late it comes. ``key`` is a non-null number.
+
+    There is no watermark, because none would be safe: the state keeps one key per message. Copies
+    that arrive together are dropped before the shuffle, so a storm of them cannot flood one task.
+    """
+    return stream.mapInArrow(partial(_distinct_in_batch, key), stream.schema).dropDuplicates([key])
+
+
+def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+    """Start or resume a job whose progress is kept in ``<folder>/progress``.
+
+    It looks for new data every ``interval``. Without one, it works off what is there and stops.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start()
+
+
+def replay(
+    rows: DataFrame, table: str, inbox: str, job: StreamJob, deliveries: int = REPLAY_DELIVERIES
+) -> None:
+    """Backfill a streaming job with all stored ``rows`` of ``table``.
+
+    They are dealt at random into ``deliveries``, so they arrive out of order and copies arrive
+    apart. After each delivery the job resumes from its stored progress, catches up and stops.
+    """
+    for delivery in rows.randomSplit([1.0] * deliveries, SEED):
+        delivery.write.mode("append").parquet(inbox)
+        job.start(read_stream(rows.sparkSession, inbox, table)).awaitTermination()
+
+
+def _distinct_in_batch(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(firsts)
