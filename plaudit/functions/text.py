@@ -6,7 +6,10 @@ script. Spark has no Unicode normalisation, so those are cut in Arrow batches.
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +17,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrow_lists import lists_by_row
+
 # A word of the hashed models: two or more ASCII letters, after lower-casing.
 ASCII_WORD = "[a-z]{2,}"
 
 # Code points in the shortest word of the named models.
 MIN_WORD_LENGTH = 2
 
+_NON_ASCII = re.compile(r"[^\x00-\x7f]")
+
+# A table for bytes.translate that turns ASCII separators into spaces and keeps all other bytes.
+_BLANK_SEPARATORS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+
+
+class TermMatrix(NamedTuple):
+    """Sparse counts: text ``rows[i]`` holds ``terms[codes[i]]``, ``counts[i]`` times. Rows rise."""
+
+    terms: pa.Array
+    rows: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
 
 def ascii_words(text: Column | str, pattern: str = ASCII_WORD, gaps: bool = False) -> Column:
     """The matches of ``pattern`` in the lower-cased text, or with ``gaps`` what lies between."""
@@ -30,63 +49,64 @@ def ascii_words(text: Column | str, pattern: str = ASCII_WORD, gaps: bool = Fals
 
 def normalized_words(text: Column | str) -> Column:
     """Lower-case, accent-free runs of two or more letters, numbers or underscores, in order."""
-    return F.arrow_udf(_list_words, "array<string>")(text)
+
+    def list_words(texts: pa.Array) -> pa.Array:
+        words, rows = split_words(texts)
+        return lists_by_row(rows, len(texts), words=words).field("words")
+
+    return F.arrow_udf(list_words, "array<string>")(text)
 
 
 def term_counts(text: Column | str) -> Column:
     """The distinct words and adjacent word pairs of a text, with how often each occurs."""
-    return F.arrow_udf(_count_terms, "struct<term: array<string>, tf: array<int>>")(text)
-
 
-class _WordCharacters(dict):
-    """A ``str.translate`` table, filled on demand, that drops accents and blanks separators."""
+    def list_terms(texts: pa.Array) -> pa.Array:
+        terms, rows, codes, counts = count_terms(texts)
+        return lists_by_row(rows, len(texts), term=terms.take(codes), tf=counts.astype(np.int32))
 
-    def __missing__(self, code: int) -> str | None:
-        character = chr(code)
-        if unicodedata.combining(character):
-            self[code] = None
-        else:
-            self[code] = character if character.isalnum() or character == "_" else " "
-        return self[code]
+    return F.arrow_udf(list_terms, "struct<term: array<string>, tf: array<int>>")(text)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of a batch in reading order, and the row that each comes from."""
-    table = _WordCharacters()
-    folded = [
-        unicodedata.normalize("NFKD", text.lower()).translate(table) if text else ""
-        for text in texts.to_pylist()
-    ]
-    runs = pc.split_pattern(pa.array(folded, pa.string()), " ")
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All normalised words of a batch in reading order, and the row that each comes from."""
+    fold = cache(_fold)
+    spaced = []
+    for text in texts.fill_null("").to_numpy(zero_copy_only=False):
+        plain = text.lower()
+        if not plain.isascii():
+            plain = _NON_ASCII.sub(lambda found: fold(found[0]), plain)
+        spaced.append(plain.encode().translate(_BLANK_SEPARATORS))
+    runs = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
     is_word = pc.greater_equal(pc.utf8_length(runs.flatten()), MIN_WORD_LENGTH)
     return runs.flatten().filter(is_word), pc.list_parent_indices(runs).filter(is_word).to_numpy()
 
 
-def _per_row(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
-    """One list per row, from values that are ordered by their row."""
-    offsets = np.searchsorted(rows, np.arange(n_rows + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def count_terms(texts: pa.Array) -> TermMatrix:
+    """Count the words and the pairs of adjacent words in each text of a batch."""
+    found, word_rows = split_words(texts)
+    encoded = found.dictionary_encode()
+    words, word_codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    firsts = np.flatnonzero(word_rows[:-1] == word_rows[1:])
+    neighbours = _joined(word_codes[firsts], word_codes[firsts + 1])
+    pairs, pair_codes = np.unique(neighbours, return_inverse=True)
+    left, right = _halves(pairs)
+    spelled = pc.binary_join_element_wise(words.take(left), words.take(right), " ")
 
+    # With one number per (row, term), a single sort counts every row of the batch.
+    cells = [_joined(word_rows, word_codes), _joined(word_rows[firsts], len(words) + pair_codes)]
+    distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return TermMatrix(pa.concat_arrays([words, spelled]), *_halves(distinct), counts)
 
-def _list_words(texts: pa.Array) -> pa.Array:
-    return _per_row(*_split_words(texts), len(texts))
 
+def _fold(character: str) -> str:
+    """A character's compatibility decomposition, without accents and with separators as spaces."""
+    parts = (c for c in unicodedata.normalize("NFKD", character) if not unicodedata.combining(c))
+    return "".join(c if c.isalnum() or c == "_" else " " for c in parts)
 
-def _count_terms(texts: pa.Array) -> pa.Array:
-    words, word_rows = _split_words(texts)
-    firsts = np.flatnonzero(word_rows[:-1] == word_rows[1:])
-    pairs = pc.binary_join_element_wise(words.take(firsts), words.take(firsts + 1), " ")
-    terms = pa.concat_arrays([words, pairs]).dictionary_encode()
-
-    # One number per (row, term), so a single sort counts every row of the batch.
-    n_terms = max(len(terms.dictionary), 1)
-    cells = np.concatenate([word_rows, word_rows[firsts]]) * n_terms + terms.indices.to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    rows, codes = np.divmod(cells, n_terms)
-    return pa.StructArray.from_arrays(
-        [
-            _per_row(terms.dictionary.take(codes), rows, len(texts)),
-            _per_row(pa.array(counts, pa.int32()), rows, len(texts)),
-        ],
-        ["term", "tf"],
-    )
+
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high << 32 | low
+
+
+def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return numbers >> 32, numbers & 0xFFFFFFFF

@@ -1,7 +1,4 @@
-"""Explainable classifiers on named features: balanced logistic regression and Naive Bayes.
-
-A model is the feature dictionary with one more column, ``weight``, and an intercept.
-"""
+"""Explainable classifiers on named features: balanced logistic regression and Naive Bayes."""
 
 from __future__ import annotations
 
@@ -12,134 +9,149 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions.comments import popularity_label
 from plaudit.functions.probability import predicted_class, settled, sigmoid
 from plaudit.functions.sql import double, named
 from plaudit.models.logistic import LogisticProblem
+from plaudit.models.weights import Weights, weights_from
 from plaudit.operators.lookup import Lookup
-from plaudit.operators.named_features import (
-    NUMERIC,
-    SQUARED_TEXT_LENGTH,
-    NamedFeatures,
-    raw_values,
-    with_terms,
-)
+from plaudit.operators.named_features import NamedFeatures
 from plaudit.operators.sampling import ClassCounts
-from plaudit.runtime.parallel import map_together
-from plaudit.runtime.workspace import cached, checkpoint
-from plaudit.sources.tables import write_table
+from plaudit.runtime.parallel import map_together, run_together
+from plaudit.runtime.workspace import checkpoint
+from plaudit.sources.tables import small_table, write_table
 
 # The weight of the loss against the penalty: the larger, the weaker the penalty.
 DEFAULT_C = 1.0
 MAX_ITERATIONS = 1_000
 
-# Over a comment's raw values: what its text adds to the log-odds.
-TEXT_CONTRIBUTION = (
-    f"coalesce(sum(if(is_text, raw * weight, NULL)) / sqrt({SQUARED_TEXT_LENGTH}), 0D)"
-)
-
 
 @dataclass(frozen=True)
 class NamedModel:
-    """``table`` has the columns ``(index, feature, factor, weight)``."""
+    """A linear model together with the features that it was fitted on."""
 
-    table: Lookup
+    features: NamedFeatures
+    weights: Weights
     intercept: float
     nonnegative: bool = False
 
     def score(self, comments: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-        """``key`` and the ``keep`` columns with ``log_odds``, ``prob`` and ``pred``.
+        """The unique ``key`` and the ``keep`` columns with ``log_odds``, ``prob`` and ``pred``.
 
-        ``key`` must be unique. ``log_odds`` is null if the model has seen only one class.
+        ``log_odds`` is null if the model has seen only one class.
         """
-        value = "greatest(raw, 0D)" if self.nonnegative else "raw"
-        from_metadata = f"sum(if(is_text, 0D, {value} * weight))"
-        total = settled(f"{double(self.intercept)} + {TEXT_CONTRIBUTION} + {from_metadata}")
+        return self.score_vectors(self.features.vectors(comments, key, keep))
+
+    def score_vectors(self, vectors: DataFrame) -> DataFrame:
+        """Like :meth:`score` for comments that this model's features have encoded already."""
+        keep = vectors.drop("indices", "values").columns
+        if self.nonnegative:
+            clipped = "if(array_min(values) < 0, transform(values, x -> greatest(x, 0D)), values)"
+            vectors = vectors.withColumn("values", F.expr(clipped))
         log_odds = "total" if math.isfinite(self.intercept) else "double(NULL)"
         return (
-            raw_values(comments, self.table, [key, *keep])
-            .groupBy(key, *keep)
-            .agg(*named(total=total))
-            .selectExpr(key, *keep, f"{log_odds} AS log_odds", f"{sigmoid('total')} AS prob")
+            self.weights.dot(vectors, keep, {"dot": range(self.features.n_features)})
+            .selectExpr("*", f"{settled(f'{double(self.intercept)} + dot')} AS total")
+            .selectExpr(*keep, f"{log_odds} AS log_odds", f"{sigmoid('total')} AS prob")
             .selectExpr("*", f"{predicted_class()} AS pred")
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as Parquet tables in ``folder``."""
-        write_table(self.table.rows, folder, "features")
-        parameters = f"{double(self.intercept)} AS intercept, {self.nonnegative} AS nonnegative"
-        write_table(spark.sql(f"SELECT {parameters}"), folder, "parameters")
+    def coefficients(self) -> DataFrame:
+        """``(index, feature, weight)`` for every feature."""
+        return self.features.names().join(self.weights.table(), "index", "left").fillna(0)
+
+    def save(self, folder: str) -> None:
+        """Store the model as Parquet tables in ``folder``; ``parameters`` is written last."""
+        spark = self.features.spark
+        run_together(
+            spark,
+            lambda: self.features.save(folder),
+            lambda: write_table(self.weights.table(), folder, "weights"),
+        )
+        parameters = [(self.intercept, self.nonnegative)]
+        schema = "intercept double, nonnegative boolean"
+        write_table(small_table(spark, parameters, schema), folder, "parameters")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NamedModel:
         """Read a model that :meth:`save` stored."""
-        parameters = spark.read.parquet(f"{folder}/parameters").first().asDict()
-        return cls(Lookup.of_stored(spark.read.parquet(f"{folder}/features")), **parameters)
+        features, weights, parameters = run_together(
+            spark,
+            lambda: NamedFeatures.load(spark, folder),
+            lambda: weights_from(Lookup.of_stored(spark.read.parquet(f"{folder}/weights"))),
+            lambda: spark.read.parquet(f"{folder}/parameters").first(),
+        )
+        return cls(features, weights, *parameters)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training comments, encoded once and stored, that any number of models can be fitted on."""
+    """Features fitted on training comments, and those comments encoded by them."""
 
     features: NamedFeatures
     vectors: DataFrame
-    classes: ClassCounts
 
     @classmethod
     def encode(cls, train: DataFrame, key: str, **vocabulary_limits: float) -> TrainingSet:
-        """Fit the features on prepared comments and encode those comments. ``key`` is unique."""
-        inputs = with_terms(train).selectExpr(key, "ups", "target", "subreddit", "terms", *NUMERIC)
-        with cached(inputs, unless="terms" in train.columns) as rows:
-            features = NamedFeatures.fit(rows, **vocabulary_limits)
-            vectors = checkpoint(features.vectors(rows, key, ["ups", "target"]))
-        return cls(features, vectors, features.scales.classes)
-
-    def relabelled(self, min_ups: int) -> TrainingSet:
-        """The same comments and features under another definition of popular."""
-        vectors = self.vectors.withColumn("target", F.expr(popularity_label(min_ups)))
-        return replace(self, vectors=vectors, classes=ClassCounts.of(vectors))
-
-    def restricted(self, indices: range) -> TrainingSet:
-        """The same comments with only the features at ``indices``; the others get weight 0."""
-        kept = f"BETWEEN {indices.start} AND {indices.stop - 1}"
-        vectors = self.vectors.selectExpr(
-            "ups",
-            "target",
-            f"filter(indices, index -> index {kept}) AS indices",
-            f"filter(values, (value, i) -> indices[i] {kept}) AS values",
-        )
-        return replace(self, vectors=vectors)
+        """Fit the features on prepared comments that have a unique ``key``."""
+        features = NamedFeatures.fit(train, **vocabulary_limits)
+        return cls(features, features.vectors(train, key, ["ups", "target"]))
 
+    @property
+    def classes(self) -> ClassCounts:
+        return self.features.scales.classes
 
-def fit_balanced_logistic(training: TrainingSet, c: float = DEFAULT_C) -> NamedModel:
-    """An L2-penalised logistic regression in which both classes carry the same total weight."""
-    return fit_balanced_logistic_path(training, [c])[0]
+    def stored(self) -> TrainingSet:
+        """The same set with its vectors computed now, for several fits to share."""
+        return replace(self, vectors=checkpoint(self.vectors))
 
 
-def fit_balanced_logistic_path(training: TrainingSet, cs: Sequence[float]) -> list[NamedModel]:
-    """One :func:`fit_balanced_logistic` per value of ``c``, from a single copy of the rows."""
-    dictionary = training.features.dictionary
-    problem = LogisticProblem(training.vectors, dictionary.n_rows, training.classes, balanced=True)
+def fit_balanced_logistic(
+    training: TrainingSet, c: float = DEFAULT_C, indices: range | None = None
+) -> NamedModel:
+    """An L2-penalised logistic regression in which both classes carry the same total weight.
 
-    def fit(c: float) -> NamedModel:
-        weights, intercept = problem.solve(c, MAX_ITERATIONS)
-        return NamedModel(dictionary.extended(weights, "index"), intercept)
+    With ``indices`` it uses only those features, and the others have weight 0.
+    """
+    return fit_balanced_logistic_path(training, [c], indices)[0]
 
-    return map_together(problem.spark, fit, cs)
+
+def fit_balanced_logistic_path(
+    training: TrainingSet, cs: Sequence[float], indices: range | None = None
+) -> list[NamedModel]:
+    """One :func:`fit_balanced_logistic` per value of ``c``, from a single copy of the rows."""
+    features = training.features
+    indices = range(features.n_features) if indices is None else indices
+    problem = LogisticProblem(training.vectors, indices, training.classes, balanced=True)
+    solutions = map_together(features.spark, lambda c: problem.solve(c, MAX_ITERATIONS), cs)
+    return [NamedModel(features, *solution) for solution in solutions]
 
 
 def fit_named_naive_bayes(training: TrainingSet) -> NamedModel:
     """Multinomial Naive Bayes with add-one smoothing but a plain prior. Negatives count as 0."""
-    entries = training.vectors.selectExpr(
-        "target", "inline(arrays_zip(indices, values)) AS (index, value)"
-    )
-    sums = named(other="sum(value * (1 - target))", popular="sum(value * target)")
-    by_feature = entries.where("value > 0").groupBy("index").agg(*sums)
-    table = training.features.dictionary.extended(by_feature, "index")
-    offset = table.rows.selectExpr("ln(sum(other + 1) / sum(popular + 1))").first()[0]
-    weight = f"ln((popular + 1) / (other + 1)) + {double(offset)} AS weight"
-    return NamedModel(
-        table.select("index", "feature", "factor", weight),
-        intercept=training.classes.log_odds,
-        nonnegative=True,
-    )
+    [(model, _)] = fit_naive_bayes_per_label(training, ["target"])
+    return model
+
+
+def fit_naive_bayes_per_label(
+    training: TrainingSet, labels: Sequence[str]
+) -> list[tuple[NamedModel, ClassCounts]]:
+    """In one pass, a Naive Bayes model and the class counts for each 0/1 expression in ``labels``."""
+    sums, totals = {}, {}
+    for i, label in enumerate(labels):
+        sums[f"other_{i}"] = f"1 + sum(greatest(value, 0D) * (1 - {label}))"
+        sums[f"popular_{i}"] = f"1 + sum(greatest(value, 0D) * {label})"
+        sums[f"n_popular_{i}"] = f"sum({label})"
+        totals[f"offset_{i}"] = f"coalesce(ln(sum(other_{i}) / sum(popular_{i})), 0D)"
+        # Every comment lists the numeric features, so the largest count is that of the comments.
+        totals[f"n_popular_{i}"] = f"coalesce(max(n_popular_{i}), 0)"
+    entries = training.vectors.selectExpr("*", "inline(arrays_zip(indices, values)) (index, value)")
+    table = Lookup.of(entries.groupBy("index").agg(*named(**sums)), **totals)
+
+    def model(i: int) -> tuple[NamedModel, ClassCounts]:
+        weight = f"ln(popular_{i} / other_{i}) + {double(table.totals[f'offset_{i}'])} AS weight"
+        n_popular = table.totals[f"n_popular_{i}"]
+        classes = ClassCounts(training.classes.total - n_popular, n_popular)
+        weights = weights_from(table.select("index", weight))
+        return NamedModel(training.features, weights, classes.log_odds, nonnegative=True), classes
+
+    return map_together(training.features.spark, model, range(len(labels)))

@@ -4,6 +4,9 @@ The comments are dealt at random into shards of bounded size. In each pass, ever
 through its own comments in mini-batches and updates its copy of the weights after each. Then each
 bucket moves by the average of its moves in the shards that saw it. This is iterative parameter
 mixing (McDonald, Hall and Mann, 2010): thousands of updates cost one exchange of weights.
+
+TF-IDF values grow with a comment's length, and a plain step on a very long comment would overshoot
+wildly. Each comment's step is therefore damped by the greatest curvature that its loss can have.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ from plaudit.runtime.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 PASSES = 3
-LEARNING_RATE = 0.05
-BATCH_ROWS = 32
+LEARNING_RATE = 0.2
+BATCH_ROWS = 16
 SHARD_ROWS = 100_000
 MIN_SHARDS = 4
 
@@ -47,12 +50,13 @@ def fit_stochastic_gradient(
     batch_rows: int = BATCH_ROWS,
     seed: int = SEED,
 ) -> HashedModel:
-    """Make ``passes`` over the comments, pass ``k`` at ``rate / k``.
+    """Make ``passes`` over the comments, pass ``k`` with steps of ``rate / k / sqrt(shard size)``.
 
     Shards and the order within them follow from ``key`` and ``seed``, so a rerun gives the same
     weights whatever the layout of the data.
     """
     n_shards = max(MIN_SHARDS, math.ceil(text.classes.total / SHARD_ROWS))
+    step = rate / math.sqrt(max(text.classes.total / n_shards, 1))
     rows = with_weighted_counts(train, text.idf, "tfidf").selectExpr(
         f"int(pmod({draw('shard', key, seed)}, {n_shards})) AS shard",
         f"{draw('order', key, seed)} AS place",
@@ -63,7 +67,7 @@ def fit_stochastic_gradient(
     shards = checkpoint(rows.repartitionById(n_shards, "shard"))
     weights = np.zeros(BUCKETS)
     for number in range(1, passes + 1):
-        walk = partial(_walk_shard, weights, rate / number, batch_rows, seed + number)
+        walk = partial(_walk_shard, weights, step / number, batch_rows, seed + number)
         moves = shards.mapInArrow(walk, "bucket int, move double")
         mixed = moves.groupBy("bucket").agg(*named(move="avg(move)"))
         weights = weights + by_bucket(mixed.toArrow(), "move")
@@ -72,7 +76,7 @@ def fit_stochastic_gradient(
 
 
 def _walk_shard(
-    start: np.ndarray, rate: float, batch_rows: int, seed: int, batches: Iterator[pa.RecordBatch]
+    start: np.ndarray, step: float, batch_rows: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """How far each bucket's weight moves on one walk through a shard."""
     received = list(batches)
@@ -85,6 +89,7 @@ def _walk_shard(
     offsets, rows = lists.offsets.to_numpy(), pc.list_parent_indices(lists).to_numpy()
     buckets, values = lists.flatten().to_numpy(), pc.list_flatten(shard["values"]).to_numpy()
     targets = shard["target"].to_numpy()
+    steps = step / (1 + step * np.bincount(rows, values**2, len(targets)) / 4)
 
     weights = start.copy()
     for first in range(0, len(targets), batch_rows):
@@ -93,6 +98,6 @@ def _walk_shard(
         row, bucket, value = rows[entries] - first, buckets[entries], values[entries]
         margins = np.bincount(row, weights[bucket] * value, len(labels))
         errors = (1 + np.tanh(margins / 2)) / 2 - labels
-        np.subtract.at(weights, bucket, rate / batch_rows * errors[row] * value)
+        np.subtract.at(weights, bucket, steps[first + row] * errors[row] * value)
     seen = np.unique(buckets)
     yield pa.record_batch({"bucket": seen, "move": (weights - start)[seen]})

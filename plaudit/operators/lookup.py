@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import accumulate
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +85,17 @@ class Lookup:
         """The rows, marked for broadcast if they fit: for joins in which no key is frequent."""
         return self.rows.hint("broadcast" if self.fits else "merge")
 
+    @cached_property
+    def collected(self) -> pa.Table:
+        """The rows as an Arrow table, for Python tasks to carry. The table has to fit."""
+        if not self.fits:
+            raise ValueError(f"A table of {self.n_bytes} bytes is too large to collect")
+        return self.rows.toArrow().combine_chunks()
+
     def select(self, *expressions: str) -> Lookup:
         """The same table with other columns, which together are about as wide or narrower."""
         return Lookup(self.rows.selectExpr(*expressions), self.n_rows, self.n_bytes)
 
-    def extended(self, numbers: DataFrame, key: str) -> Lookup:
-        """Store this table with the columns of ``numbers``, which are 0 where it lacks the key."""
-        added = [name for name in numbers.columns if name != key]
-        rows = checkpoint(self.rows.join(numbers, key, "left").fillna(0, added))
-        return Lookup(rows, self.n_rows, self.n_bytes + self.n_rows * FIELD_BYTES * len(added))
-
     def attach(
         self, facts: DataFrame, keys: Sequence[str], keep_unknown: bool = False
     ) -> DataFrame:

@@ -67,9 +67,9 @@ def quality(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
         **{name: f"sum({name})" for name in sums},
         right_pairs=f"sum(right_pairs + {popular} * others_below)",
     )
-    parent = [*by, "coarse", "fine", "prob"]
-    while len(parent) > len(by):
-        member = parent.pop()
+    levels = ["prob", "fine", "coarse"]
+    for depth, member in enumerate(levels, start=1):
+        parent = [*levels[depth:], *by]
         running = f"sum({other}) OVER (PARTITION BY {', '.join(parent)} ORDER BY {member})"
         cells = cells.selectExpr("*", f"{running} - {other} AS others_below")
         cells = cells.groupBy(*parent).agg(*merged)

@@ -1,28 +1,25 @@
-"""Named features: words and word pairs, scaled metadata and subreddits, each under its own name.
-
-The vocabulary has no size cap and keeps growing with the corpus, so it stays a table. All three
-groups of features share one dictionary, and a comment is encoded by a single lookup in it.
-"""
+"""Named features: words and word pairs, scaled metadata and subreddits, each under its own name."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.comments import SUBREDDIT_NAME
-from plaudit.functions.sql import double, named
-from plaudit.functions.text import term_counts
+from plaudit.functions.sql import double
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.sampling import COUNT_CLASSES, ClassCounts
-from plaudit.runtime.parallel import run_together
-from plaudit.runtime.workspace import checkpoint
-
-# A term is kept if it is in at least MIN_DF training rows and at most MAX_DF_SHARE of them.
-MIN_DF = 5
-MAX_DF_SHARE = 0.8
+from plaudit.operators.vocabulary import (
+    MAX_DF_SHARE,
+    MIN_DF,
+    learn_vocabulary,
+    tfidf_rows,
+    unit_tfidf,
+)
+from plaudit.runtime.parallel import map_together, run_together
+from plaudit.sources.tables import small_table, write_tables
 
 # The numeric features before scaling, in the order of their indices. Here Monday is 0.
 NUMERIC = {
@@ -34,43 +31,10 @@ NUMERIC = {
     "weekday": "greatest(weekday - 1D, 0D)",
 }
 
-# What the name of a feature starts with, by group.
-NUMERIC_PREFIX = "num__"
-CATEGORY_PREFIX = "cat__subreddit_"
-TEXT_PREFIX = "txt__"
-
-CATEGORY_FEATURE = f"concat('{CATEGORY_PREFIX}', {SUBREDDIT_NAME})"
-
-# Over a comment's raw values: the square of the length that its text values are divided by.
-SQUARED_TEXT_LENGTH = "sum(if(is_text, raw * raw, NULL))"
-
-
-def with_terms(comments: DataFrame) -> DataFrame:
-    """Add ``terms``, the comment's words and word pairs with their counts, unless it is there."""
-    if "terms" in comments.columns:
-        return comments
-    return comments.withColumn("terms", term_counts("body"))
-
-
-def term_rows(comments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per comment and distinct ``term``, with ``n_words`` in it and its count ``tf``."""
-    entries = "inline(arrays_zip(terms.term, terms.tf)) AS (term, tf)"
-    rows = with_terms(comments).selectExpr(*keep, entries)
-    return rows.selectExpr(*keep, "term", "if(contains(term, ' '), 2, 1) AS n_words", "tf")
-
-
-def vocabulary(
-    train: DataFrame, n_train: int, min_df: int = MIN_DF, max_df_share: float = MAX_DF_SHARE
-) -> DataFrame:
-    """``(term, df, idf)`` for the terms that are neither too rare nor too common."""
-    return (
-        with_terms(train)
-        .selectExpr("explode(terms.term) AS term")
-        .groupBy("term")
-        .agg(*named(df="count(*)"))
-        .where(f"df BETWEEN {min_df:d} AND {double(max_df_share * n_train)}")
-        .selectExpr("term", "df", f"ln({n_train + 1} / (df + 1)) + 1 AS idf")
-    )
+# How the features of each group are named.
+NUMERIC_FEATURES = tuple(f"num__{name}" for name in NUMERIC)
+CATEGORY_FEATURE = f"concat('cat__subreddit_', {SUBREDDIT_NAME})"
+TEXT_FEATURE = "concat('txt__', term)"
 
 
 def categories(train: DataFrame) -> DataFrame:
@@ -78,12 +42,10 @@ def categories(train: DataFrame) -> DataFrame:
     return train.selectExpr(f"{CATEGORY_FEATURE} AS feature").distinct()
 
 
-def unit_tfidf(comments: DataFrame, terms: Lookup, key: str) -> DataFrame:
-    """``(key, term, value)`` for the known ``terms`` of each comment, scaled to unit length."""
-    known = terms.attach(term_rows(tokenized_for(terms, comments), [key]), ["term"])
-    raw = known.selectExpr(key, "term", f"{_damped('tf')} * idf AS raw")
-    length = f"sqrt(sum(raw * raw) OVER (PARTITION BY {key}))"
-    return raw.selectExpr(key, "term", f"raw / {length} AS value")
+def with_category(comments: DataFrame, known: Lookup) -> DataFrame:
+    """Add the ``feature`` name of each comment's subreddit, and its ``index`` if it is known."""
+    wanted = comments.selectExpr("*", f"{CATEGORY_FEATURE} AS feature")
+    return known.attach(wanted, ["feature"], keep_unknown=True)
 
 
 @dataclass(frozen=True)
@@ -97,128 +59,122 @@ class NumericScales:
     def fit(cls, train: DataFrame) -> NumericScales:
         # Comparing the extremes finds a constant column exactly; its deviation may be only near 0.
         spreads = [f"if(min({x}) < max({x}), stddev_pop({x}), 1D)" for x in NUMERIC.values()]
-        other, popular, *divisors = train.selectExpr(*COUNT_CLASSES, *spreads).first()
+        return cls.from_table(train.selectExpr(*COUNT_CLASSES, *spreads))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> NumericScales:
+        other, popular, *divisors = table.first()
         return cls(ClassCounts(other, popular), dict(zip(NUMERIC, divisors)))
 
-    def transform(self, comments: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the scaled features. They are not centred, so 0 stays 0."""
-        scaled = [f"{x} / {double(self.divisors[name])} AS {name}" for name, x in NUMERIC.items()]
-        return comments.selectExpr(*keep, *scaled)
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        schema = ", ".join(["n_other bigint", "n_popular bigint", *map("{} double".format, NUMERIC)])
+        return small_table(spark, [(*self.classes, *self.divisors.values())], schema)
+
+    def scaled(self) -> dict[str, str]:
+        """The scaled features by name. They are not centred, so 0 stays 0."""
+        return {name: f"{x} / {double(self.divisors[name])}" for name, x in NUMERIC.items()}
 
 
 @dataclass(frozen=True)
 class NamedFeatures:
-    """The fitted features. Their indices run over numbers, then categories, then terms."""
+    """The fitted features. Their indices run over terms, then numbers, then categories."""
 
     scales: NumericScales
-    categories: Lookup
     terms: Lookup
+    categories: Lookup
 
     @classmethod
     def fit(
         cls, train: DataFrame, min_df: int = MIN_DF, max_df_share: float = MAX_DF_SHARE
     ) -> NamedFeatures:
-        scales = NumericScales.fit(train)
+        def fit_scales_and_terms() -> tuple[NumericScales, Lookup]:
+            scales = NumericScales.fit(train)
+            terms = learn_vocabulary(train, scales.classes.total, min_df, max_df_share)
+            return scales, Lookup.numbered(terms.drop("df"), "index")
 
         def fit_categories() -> Lookup:
-            return Lookup.numbered(categories(train).selectExpr("feature", "1D AS factor"), "index")
+            return Lookup.numbered(categories(train), "index")
 
-        def fit_terms() -> Lookup:
-            terms = vocabulary(train, scales.classes.total, min_df, max_df_share)
-            features = terms.selectExpr(f"'{TEXT_PREFIX}' || term AS feature", "idf AS factor")
-            return Lookup.numbered(features, "index")
-
-        return cls(scales, *run_together(train.sparkSession, fit_categories, fit_terms))
+        first, subreddits = run_together(train.sparkSession, fit_scales_and_terms, fit_categories)
+        return cls(*first, subreddits)
 
     @property
-    def metadata_indices(self) -> range:
-        return range(len(NUMERIC) + self.categories.n_rows)
+    def spark(self) -> SparkSession:
+        return self.terms.rows.sparkSession
 
     @property
     def text_indices(self) -> range:
-        return range(self.metadata_indices.stop, self.metadata_indices.stop + self.terms.n_rows)
+        return range(self.terms.n_rows)
 
     @property
-    def n_features(self) -> int:
-        return self.text_indices.stop
-
-    @cached_property
-    def dictionary(self) -> Lookup:
-        """``(feature, factor, index)``: a factor is a reciprocal spread, 1, or an IDF."""
-        numbers = ", ".join(
-            f"('{NUMERIC_PREFIX}{name}', {double(1 / divisor)}, {index}L)"
-            for index, (name, divisor) in enumerate(self.scales.divisors.items())
-        )
-        rows = self.terms.rows.sparkSession.sql(
-            f"SELECT /*+ COALESCE(1) */ * FROM VALUES {numbers} AS numbers(feature, factor, index)"
-        )
-        for group, first in (self.categories, len(NUMERIC)), (self.terms, self.text_indices.start):
-            rows = rows.union(group.rows.selectExpr("feature", "factor", f"index + {first}"))
-        return Lookup(rows, self.n_features, self.categories.n_bytes + self.terms.n_bytes)
-
-    def vectors(self, comments: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns with each comment's feature ``indices`` and their ``values``."""
-        lists = named(
-            indices="collect_list(index)",
-            raws="collect_list(raw)",
-            text_length=f"sqrt({SQUARED_TEXT_LENGTH})",
-        )
-        value = f"if(index >= {self.text_indices.start}, raw / text_length, raw)"
-        return (
-            raw_values(comments, self.dictionary, [key, *keep])
-            .groupBy(key, *keep)
-            .agg(*lists)
-            .selectExpr(*keep, "indices", f"zip_with(indices, raws, (index, raw) -> {value}) values")
-        )
+    def numeric_indices(self) -> range:
+        return range(self.text_indices.stop, self.text_indices.stop + len(NUMERIC))
 
+    @property
+    def category_indices(self) -> range:
+        return range(self.numeric_indices.stop, self.numeric_indices.stop + self.categories.n_rows)
 
-def tokenized_for(table: Lookup, comments: DataFrame) -> DataFrame:
-    """Comments with their terms, stored first if a lookup in ``table`` would read them again."""
-    if table.fits or "terms" in comments.columns:
-        return with_terms(comments)
-    return checkpoint(with_terms(comments))
-
+    @property
+    def n_features(self) -> int:
+        return self.category_indices.stop
 
-def mentions(comments: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per comment and candidate ``feature``, with its ``amount`` and ``is_text``.
+    def names(self) -> DataFrame:
+        """``(index, feature)`` for every feature."""
+        numbers = list(zip(self.numeric_indices, NUMERIC_FEATURES))
+        first_category = self.category_indices.start
+        return (
+            self.terms.rows.selectExpr("index", f"{TEXT_FEATURE} AS feature")
+            .union(small_table(self.spark, numbers, "index bigint, feature string"))
+            .union(self.categories.rows.selectExpr(f"{first_category} + index", "feature"))
+        )
 
-    Every comment mentions all numeric features, so none is lost when unknown features are dropped.
-    """
-    names = ", ".join([*(f"'{NUMERIC_PREFIX}{name}'" for name in NUMERIC), CATEGORY_FEATURE])
-    amounts = ", ".join([*NUMERIC.values(), "1D"])
-    is_text = f"_position > {len(NUMERIC)}"
-    return (
-        with_terms(comments)
-        .selectExpr("*", f"concat(array({amounts}), cast(terms.tf AS array<double>)) AS _amounts")
-        .selectExpr(
-            *keep, "_amounts", f"posexplode(concat(array({names}), terms.term)) (_position, _name)"
+    def vectors(self, comments: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The unique ``key`` and the ``keep`` columns with feature ``indices`` and ``values``.
+
+        The numeric features are listed even when they are 0, so no comment is without entries.
+        """
+        numbers, once_if_known = self.numeric_indices, "int(index IS NOT NULL)"
+        rows = with_category(comments, self.categories).selectExpr(
+            "*",
+            f"""concat(sequence({numbers[0]}L, {numbers[-1]}L),
+                       array_repeat({numbers.stop} + index, {once_if_known})) AS _indices""",
+            f"""concat(array({", ".join(self.scales.scaled().values())}),
+                       array_repeat(1D, {once_if_known})) AS _values""",
         )
-        .selectExpr(
-            *keep,
-            f"if({is_text}, '{TEXT_PREFIX}' || _name, _name) AS feature",
-            "_amounts[_position] AS amount",
-            f"{is_text} AS is_text",
+        weighed = unit_tfidf(rows, self.terms, "index", key, [*keep, "_indices", "_values"])
+        return weighed.selectExpr(
+            key, *keep, "concat(labels, _indices) AS indices", "concat(values, _values) AS values"
         )
-    )
-
-
-def raw_values(comments: DataFrame, dictionary: Lookup, keep: Sequence[str]) -> DataFrame:
-    """The known features of each comment, with the dictionary's columns and a ``raw`` value.
 
-    Raw text values are not yet scaled to unit length.
-    """
-    known = dictionary.attach(mentions(tokenized_for(dictionary, comments), keep), ["feature"])
-    return known.selectExpr("*", f"if(is_text, {_damped('amount')}, amount) * factor AS raw")
-
-
-def feature_values(comments: DataFrame, dictionary: Lookup, key: str) -> DataFrame:
-    """One row per comment and known feature, with the dictionary's columns and the ``value``."""
-    length = f"sqrt({SQUARED_TEXT_LENGTH} OVER (PARTITION BY {key}))"
-    return raw_values(comments, dictionary, [key]).selectExpr(
-        key, *dictionary.rows.columns, f"if(is_text, raw / {length}, raw) AS value"
-    )
+    def rows(self, comments: DataFrame, key: str) -> DataFrame:
+        """One ``(key, feature, value)`` row per comment and feature whose value is not 0."""
+        text = tfidf_rows(comments, self.terms, key).selectExpr(key, TEXT_FEATURE, "value")
+        entries = [f"'{n}', {x}" for n, x in zip(NUMERIC_FEATURES, self.scales.scaled().values())]
+        entries.append("feature, double(index IS NOT NULL)")
+        metadata = with_category(comments, self.categories).selectExpr(
+            key, f"stack({len(entries)}, {', '.join(entries)}) AS (feature, value)"
+        )
+        return metadata.where("value <> 0").union(text)
 
+    def save(self, folder: str) -> None:
+        """Store the features as Parquet tables in ``folder``."""
+        tables = {
+            "scales": lambda: self.scales.to_table(self.spark),
+            "terms": lambda: self.terms.rows,
+            "categories": lambda: self.categories.rows,
+        }
+        write_tables(self.spark, tables, folder)
 
-def _damped(tf: str) -> str:
-    """A count on a scale where each repeat of a term matters less than the one before."""
-    return f"if({tf} = 1, 1D, 1 + ln({tf}))"
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NamedFeatures:
+        """Read features that :meth:`save` stored."""
+        readers = {
+            "scales": NumericScales.from_table,
+            "terms": Lookup.of_stored,
+            "categories": Lookup.of_stored,
+        }
+
+        def read(name: str) -> NumericScales | Lookup:
+            return readers[name](spark.read.parquet(f"{folder}/{name}"))
+
+        return cls(*map_together(spark, read, readers))

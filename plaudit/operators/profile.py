@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import comments as comment
 from plaudit.functions.sql import named
-from plaudit.functions.text import ascii_words
+from plaudit.functions.text import ascii_words, normalized_words, term_counts
 from plaudit.operators.hashed_features import token_counts
-from plaudit.operators.named_features import (
-    MIN_DF,
-    NamedFeatures,
-    mentions,
-    term_rows,
-    tokenized_for,
-)
+from plaudit.operators.named_features import NamedFeatures, with_category
 from plaudit.operators.prepare import conform
 from plaudit.operators.sampling import is_training
+from plaudit.operators.vocabulary import MIN_DF
+from plaudit.runtime.workspace import checkpoint
 
 # Distinct terms are counted in sketches of 2**13 registers, good to about 1.2%.
 SKETCH_BITS = 13
@@ -115,42 +111,54 @@ def estimate_vocabulary_size(comments: DataFrame) -> DataFrame:
 
     Only sketches are shuffled. The overall figures merge those of the subreddits.
     """
-    terms = term_rows(comments, ["subreddit"])
-    sketches = terms.groupBy("subreddit", "n_words").agg(
-        *named(sketch=f"hll_sketch_agg(term, {SKETCH_BITS})")
+    # Spark sorts a partition that has many sketches; sorting comments first is cheaper than words.
+    texts = comments.selectExpr("subreddit", "body").sortWithinPartitions("subreddit")
+    # The null after a comment's last word has no pair either, and counts the comment.
+    entries = "inline(arrays_zip(array_append(words, NULL), slice(words, 2, size(words))))"
+    sketches = checkpoint(
+        texts.withColumn("words", normalized_words("body"))
+        .selectExpr("subreddit", f"{entries} AS (word, next)")
+        .selectExpr(
+            "subreddit",
+            "if(word IS NULL, NULL, xxhash64(word)) AS word",
+            "if(next IS NULL, NULL, xxhash64(word, next)) AS pair",
+        )
+        .groupBy("subreddit")
+        .agg(
+            *named(
+                n_rows="count_if(word IS NULL)",
+                words=f"hll_sketch_agg(word, {SKETCH_BITS})",
+                pairs=f"hll_sketch_agg(pair, {SKETCH_BITS})",
+            )
+        )
     )
-    sizes = comments.groupBy("subreddit").count()
-
-    def estimate(n_words: int) -> str:
-        return f"hll_sketch_estimate(hll_union_agg(if(n_words = {n_words}, sketch, NULL)))"
-
-    figures = named(
-        scope="if(grouping(subreddit) = 1, 'all', 'subreddit')",
-        n_rows="sum(count)",
-        est_words=estimate(1),
-        est_pairs=estimate(2),
-    )
-    return (
-        sketches.unionByName(sizes, allowMissingColumns=True)
-        .unionByName(comments.sparkSession.sql("SELECT 0L AS count"), allowMissingColumns=True)
-        .rollup("subreddit")
-        .agg(*figures)
-        .where("scope = 'all' OR subreddit IS NOT NULL")
-        .selectExpr("scope", "nvl(subreddit, '') AS subreddit", "n_rows", "est_words", "est_pairs")
+    overall = sketches.selectExpr(
+        "'all' AS scope",
+        "'' AS subreddit",
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        "hll_sketch_estimate(hll_union_agg(words)) AS est_words",
+        "hll_sketch_estimate(hll_union_agg(pairs)) AS est_pairs",
     )
+    estimates = ("hll_sketch_estimate(words)", "hll_sketch_estimate(pairs)")
+    each = sketches.selectExpr("'subreddit' AS scope", "subreddit", "n_rows", *estimates)
+    return overall.union(each.where("subreddit IS NOT NULL"))
 
 
 def vocabulary_coverage(
     comments: DataFrame, features: NamedFeatures, key: str, by: str
 ) -> DataFrame:
     """Per value of ``by``, how much of new comments the fitted terms and subreddits still cover."""
-    dictionary = features.dictionary.select("feature", "true AS known")
-    mentioned = mentions(tokenized_for(dictionary, comments), [key, by])
-    per_comment = named(
-        n_terms="sum(if(is_text, bigint(amount), 0))",
-        n_known="sum(if(is_text AND known, bigint(amount), 0))",
-        unseen_subreddit="any(NOT is_text AND known IS NULL)",
+    terms = (
+        with_category(comments, features.categories)
+        .withColumn("terms", term_counts("body"))
+        .selectExpr(
+            key,
+            by,
+            "index IS NULL AS unseen_subreddit",
+            "inline_outer(arrays_zip(terms.term, terms.tf)) AS (term, tf)",
+        )
     )
+    per_comment = named(n_terms="coalesce(sum(tf), 0)", n_known="sum(if(idf IS NULL, 0, tf))")
     figures = named(
         n_messages="count(*)",
         n_terms="sum(n_terms)",
@@ -159,5 +167,10 @@ def vocabulary_coverage(
         n_featureless="count_if(n_known = 0)",
         n_unseen_subreddit="count_if(unseen_subreddit)",
     )
-    looked_up = dictionary.attach(mentioned, ["feature"], keep_unknown=True)
-    return looked_up.groupBy(key, by).agg(*per_comment).groupBy(by).agg(*figures)
+    return (
+        features.terms.attach(terms, ["term"], keep_unknown=True)
+        .groupBy(key, by, "unseen_subreddit")
+        .agg(*per_comment)
+        .groupBy(by)
+        .agg(*figures)
+    )

@@ -1,6 +1,6 @@
 """Fitting a family of models on training comments and scoring the held-out ones.
 
-Each family tokenises its training text once and shares it among its models.
+Each family encodes the comments once and shares them among its models.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from plaudit.operators.hashed_features import (
     fit_subreddit_slots,
     with_word_counts,
 )
-from plaudit.operators.named_features import with_terms
 from plaudit.operators.sampling import ClassCounts
 from plaudit.runtime.parallel import map_together, run_together
 from plaudit.runtime.workspace import cached, checkpoint
@@ -74,22 +73,24 @@ def hashed_holdout(train: DataFrame, test: DataFrame, names: Sequence[str]) -> H
 def named_holdout(train: DataFrame, test: DataFrame) -> Holdout:
     """Fit and evaluate both models on named features."""
     spark = train.sparkSession
-    training, held_out = encode_split(train, with_context(test))
+    training, held_out = encode_split(train, with_context(test), ["target", *CONTEXT])
     fitters = {BALANCED_LOGISTIC: fit_balanced_logistic, NAMED_NAIVE_BAYES: fit_named_naive_bayes}
     models = dict(zip(fitters, map_together(spark, lambda fit: fit(training), fitters.values())))
-    keep = ["target", *CONTEXT]
-    scores = {name: model.score(held_out, KEY, keep) for name, model in models.items()}
+    scores = {name: model.score_vectors(held_out) for name, model in models.items()}
     return Holdout(models, training.classes, held_out, _evaluation(scores))
 
 
-def encode_split(train: DataFrame, test: DataFrame) -> tuple[TrainingSet, DataFrame]:
-    """The encoded training set, and the test comments stored with their terms."""
-    training, held_out = run_together(
+def encode_split(
+    train: DataFrame, test: DataFrame, keep: Sequence[str] = ("target",)
+) -> tuple[TrainingSet, DataFrame]:
+    """Fit named features on ``train`` and store both sides as vectors, for several models."""
+    training = TrainingSet.encode(train, KEY)
+    stored, held_out = run_together(
         train.sparkSession,
-        lambda: TrainingSet.encode(train, KEY),
-        lambda: checkpoint(with_terms(test).drop("body")),
+        training.stored,
+        lambda: checkpoint(training.features.vectors(test, KEY, keep)),
     )
-    return training, held_out
+    return stored, held_out
 
 
 def stacked(tables: Mapping[object, DataFrame], label: str) -> DataFrame:

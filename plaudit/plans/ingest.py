@@ -60,7 +60,7 @@ def require_dump_columns(spark: SparkSession, dump: str, multiline: bool | None
 
 def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """Count each file's lines by verdict, and copy malformed ones to ``<output>/quarantine``."""
-    parsed = dumps.read_text(spark, dump).selectExpr("*", f"{dumps.parse_line('text')} AS record")
+    parsed = dumps.read_lines(spark, dump).selectExpr("*", f"{dumps.parse_line('text')} AS record")
     fields = parsed.selectExpr("file_name", "text", "record IS NOT NULL AS complete", "record.*")
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in VERDICTS.items())
     verdicts = dumps.typed_records(fields).selectExpr(
@@ -87,7 +87,7 @@ def conform_exports(
     does not read empty files, so pass a ``manifest`` of ``file_name`` to have them reported too.
     """
     keys = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
-    files = dumps.read_text(spark, exports, whole_files=True)
+    files = dumps.read_exports(spark, exports)
     records = files.selectExpr("file_name", f"explode_outer({dumps.parse_file('text')}) AS record")
     flags = [f"record.{key} IS NOT NULL AS has_{key}" for key in keys]
     flagged = records.selectExpr("file_name", "record IS NOT NULL AS is_record", *flags, "record.*")

@@ -126,14 +126,14 @@ def _score_tables(scores: DataFrame) -> Tables:
 
 def _diagnostic_tables(holdout: Holdout) -> Tables:
     """What the balanced model has learned and where it errs, the slowest tables first."""
-    model, test = holdout.models[BALANCED_LOGISTIC], holdout.test
+    model, test = holdout.models[BALANCED_LOGISTIC], holdout.test.drop(*diagnostics.CONTEXT)
     rows = holdout.evaluation.where(f"model = '{BALANCED_LOGISTIC}'")
     return {
         "error_by_subreddit": lambda: diagnostics.error_by_subreddit(rows),
-        "feature_attribution": lambda: explain.feature_attribution(model, test, KEY),
+        "feature_attribution": lambda: explain.feature_attribution(model, test),
         "residual_histogram": lambda: diagnostics.residual_histogram(rows),
         "residual_density": lambda: diagnostics.residual_density(rows),
-        "comment_attributions": lambda: explain.comment_attributions(model, test, KEY, ["target"]),
+        "comment_attributions": lambda: explain.comment_attributions(model, test),
         "top_coefficients": lambda: explain.top_coefficients(model),
         "evaluation_rows": lambda: rows,
         "rmse_r2": lambda: metrics.rmse_r2(rows),

@@ -27,7 +27,7 @@ def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving message's score by the named Naive Bayes model of the archive."""
     train, _ = train_test_split(corpus(spark, data_dir))
     model_folder = new_folder(spark, "model")
-    fit_named_naive_bayes(TrainingSet.encode(train, "record_id")).save(spark, model_folder)
+    fit_named_naive_bayes(TrainingSet.encode(train, "record_id")).save(model_folder)
     job = ScoredFeed(spark, new_folder(spark, "scored-feed"), model_folder)
     return _replayed(spark, data_dir, "comment_feed", job)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.functions.sql import named
 from plaudit.functions.text import normalized_words
 from plaudit.functions.times import utc_date
 from plaudit.models import explain
@@ -13,9 +14,9 @@ from plaudit.models.named import (
     fit_balanced_logistic,
     fit_named_naive_bayes,
 )
-from plaudit.operators import named_features as features
-from plaudit.operators import profile
+from plaudit.operators import profile, vocabulary
 from plaudit.operators.lookup import Lookup
+from plaudit.operators.named_features import NamedFeatures, NumericScales, categories, with_category
 from plaudit.operators.sampling import train_test_split
 from plaudit.queries.inputs import comments, corpus, new_messages
 from plaudit.runtime.workspace import checkpoint
@@ -29,7 +30,7 @@ def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each comment uses each word and each pair of adjacent words."""
-    return features.term_rows(corpus(spark, data_dir), ["record_id"])
+    return vocabulary.term_rows(corpus(spark, data_dir), ["record_id"])
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,32 +41,32 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def pruned_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that are neither too rare nor too common, numbered in code point order."""
     train, _ = train_test_split(corpus(spark, data_dir))
-    terms = checkpoint(features.vocabulary(train, train.count()))
+    terms = checkpoint(vocabulary.learn_vocabulary(train, train.count()))
     numbered = Lookup.numbered(terms.orderBy("term"), "term_index")
     return numbered.rows.selectExpr("term", "term_index", "df", "idf")
 
 
 def sublinear_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's unit-length TF-IDF weights, with damped counts."""
-    rows = _tokenized_corpus(spark, data_dir)
+    rows = corpus(spark, data_dir)
     train, _ = train_test_split(rows)
-    terms = Lookup.of(features.vocabulary(train, train.count()))
-    return features.unit_tfidf(rows, terms, "record_id")
+    terms = Lookup.of(vocabulary.learn_vocabulary(train, train.count()))
+    return vocabulary.tfidf_rows(rows, terms, "record_id")
 
 
 def scale_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's six metadata values, divided by their spread."""
     rows = comments(spark, data_dir)
-    return features.NumericScales.fit(train_test_split(rows)[0]).transform(rows, ["record_id"])
+    scales = NumericScales.fit(train_test_split(rows)[0])
+    return rows.select("record_id", *named(**scales.scaled()))
 
 
 def one_hot_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator column of each comment's subreddit; null for a new subreddit."""
     rows = comments(spark, data_dir)
     train, _ = train_test_split(rows)
-    known = Lookup.numbered(features.categories(train).orderBy("feature"), "index")
-    wanted = rows.selectExpr("record_id", f"{features.CATEGORY_FEATURE} AS feature")
-    return known.attach(wanted, ["feature"], keep_unknown=True).selectExpr(
+    known = Lookup.numbered(categories(train).orderBy("feature"), "index")
+    return with_category(rows, known).selectExpr(
         "record_id",
         "if(index IS NULL, NULL, feature) AS feature",
         "int(index) AS category_index",
@@ -75,15 +76,13 @@ def one_hot_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_named_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's non-zero text, numeric and subreddit features, by name."""
-    rows = _tokenized_corpus(spark, data_dir)
-    fitted = features.NamedFeatures.fit(train_test_split(rows)[0])
-    values = features.feature_values(rows, fitted.dictionary, "record_id")
-    return values.where("value <> 0").selectExpr("record_id", "feature", "value")
+    rows = corpus(spark, data_dir)
+    return NamedFeatures.fit(train_test_split(rows)[0]).rows(rows, "record_id")
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how much of the feed the archive's vocabulary and subreddits still cover."""
-    fitted = features.NamedFeatures.fit(train_test_split(corpus(spark, data_dir))[0])
+    fitted = NamedFeatures.fit(train_test_split(corpus(spark, data_dir))[0])
     day = f"{utc_date('unix_seconds(sent_at)')} AS date"
     messages = new_messages(spark, data_dir).selectExpr("*", day)
     return profile.vocabulary_coverage(messages, fitted, "message_id", "date")
@@ -99,36 +98,32 @@ def named_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out comments' scores by a class-balanced, L2-penalised logistic regression."""
     model, test = _balanced_model(spark, data_dir)
-    return model.score(test, "record_id", ["target"]).drop("log_odds")
+    return model.score_vectors(test).drop("log_odds")
 
 
 def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that most lower and most raise a comment's odds in the balanced model."""
-    model, _ = _balanced_model(spark, data_dir)
-    return explain.top_coefficients(model)
+    train, _ = train_test_split(corpus(spark, data_dir))
+    return explain.top_coefficients(fit_balanced_logistic(TrainingSet.encode(train, "record_id")))
 
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's mean absolute Shapley contribution over the held-out comments."""
-    return explain.feature_attribution(*_balanced_model(spark, data_dir), "record_id")
+    return explain.feature_attribution(*_balanced_model(spark, data_dir))
 
 
 def attribution_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the contributions of the twenty most important features vary with their values."""
-    return explain.attribution_beeswarm(*_balanced_model(spark, data_dir), "record_id")
+    return explain.attribution_beeswarm(*_balanced_model(spark, data_dir))
 
 
 def comment_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out comment's score, split among its text, subreddit and metadata."""
-    return explain.comment_attributions(*_balanced_model(spark, data_dir), "record_id", ["target"])
-
-
-def _tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All comments, stored with their terms in place of their text."""
-    return checkpoint(features.with_terms(corpus(spark, data_dir)).drop("body"))
+    return explain.comment_attributions(*_balanced_model(spark, data_dir))
 
 
 def _balanced_model(spark: SparkSession, data_dir: str) -> tuple[NamedModel, DataFrame]:
-    """The balanced model and the comments held out from it."""
+    """The balanced model and the vectors of the comments held out from it."""
     train, test = train_test_split(corpus(spark, data_dir))
-    return fit_balanced_logistic(TrainingSet.encode(train, "record_id")), test
+    model = fit_balanced_logistic(TrainingSet.encode(train, "record_id"))
+    return model, model.features.vectors(test, "record_id", ["target"])

@@ -33,10 +33,7 @@ def map_together(
     return run_together(spark, *(partial(job, item) for item in items))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores; a larger one is not shuffled.
-
-    ``key`` identifies a row, so later work per row can reuse the partitioning.
-    """
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan that would leave most cores idle over all of them; leave any other alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if 0 < scan.rdd.getNumPartitions() < cores / 2 else scan

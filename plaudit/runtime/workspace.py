@@ -45,12 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, unless: bool = False) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them repeatedly. An existing cache is left alone.
 
     Cached rows keep their lineage, so those of a lost executor are simply computed again.
     """
-    if unless or rows.is_cached:
+    if rows.is_cached:
         yield rows
         return
     try:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.json_fields import json_epoch_seconds, json_flag, json_integer, json_string
+from plaudit.runtime.parallel import spread
 
 # The keys of a comment record, and how each is typed.
 FIELD_READERS = {
@@ -35,7 +36,8 @@ RECORD_SCHEMA = f"struct<{', '.join(f'{key}: variant' for key in FIELD_READERS)}
 
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-IS_WHOLE_FILE = "endswith(_metadata.file_name, '.json')"
+# Spark applies a filter on file names to the listing, so other files are never opened.
+IS_EXPORT = "endswith(_metadata.file_name, '.json')"
 
 
 def read_dump(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
@@ -49,38 +51,48 @@ def read_dump(spark: SparkSession, path: str, multiline: bool | None = None) ->
 
 def read_records(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Like :func:`read_dump`, but each field is a variant, null only if its key is absent."""
-    if multiline is None:
-        # Spark applies a filter on file names to the listing, so no file is read twice.
-        lines = named_text(_scan(spark, path, whole_files=False).where(f"NOT {IS_WHOLE_FILE}"))
-        files = named_text(_scan(spark, path, whole_files=True).where(IS_WHOLE_FILE))
-        return line_records(lines).unionByName(file_records(files))
-    text = read_text(spark, path, whole_files=multiline)
-    return file_records(text) if multiline else line_records(text)
+    if multiline:
+        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        return file_records(named_text(whole))
+    if multiline is not None:
+        return line_records(read_lines(spark, path))
+    lines = read_lines(spark, path, files=f"NOT {IS_EXPORT}")
+    return line_records(lines).unionByName(file_records(read_exports(spark, path)))
 
 
-def read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """Every line or every file under ``path``, unparsed, as ``(file_name, text)``."""
-    return named_text(_scan(spark, path, whole_files))
+def read_lines(spark: SparkSession, path: str, files: str = "true") -> DataFrame:
+    """``(file_name, text)`` for every line of the ``files`` under ``path``.
+
+    A compressed file cannot be split, so the lines of a few files are dealt out for parsing.
+    """
+    return spread(named_text(spark.read.text(path, recursiveFileLookup=True).where(files)))
+
+
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, text)`` for every ``.json`` file under ``path``."""
+    # Opening a small file costs this source a fraction of what it costs the text source.
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(IS_EXPORT)
+    return named_text(files, "string(content)")
 
 
-def named_text(scan: DataFrame) -> DataFrame:
-    """``(file_name, text)`` from a batch or streaming text scan."""
+def named_text(scan: DataFrame, text: str = "value") -> DataFrame:
+    """``(file_name, text)`` from a batch or streaming file scan."""
     # The name comes percent-encoded, with any plus sign standing for itself.
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return scan.selectExpr(f"{name} AS file_name", "value AS text")
+    return scan.selectExpr(f"{name} AS file_name", f"{text} AS text")
 
 
 def parse_file(text: str) -> str:
-    """The records of a text's first JSON value, or null unless that is an object or objects."""
-    return f"from_json({text}, 'array<{RECORD_SCHEMA}>', {STRICT_JSON})"
+    """The records of a text's first JSON value; none unless that is an object or objects."""
+    return _parse(text, "forall(found, record -> record IS NOT NULL)")
 
 
 def parse_line(line: str) -> str:
     """The record on a line, or null unless the line is exactly one complete JSON object."""
     # The parser ignores what follows a complete value. As the first of two array elements, the
     # line has to parse right to its end.
-    elements = parse_file(f"concat('[', {line}, ',{{}}]')")
-    return f"get(flatten(filter(array({elements}), found -> size(found) = 2)), 0)"
+    elements = _parse(f"concat('[', {line}, ',{{}}]')", "size(found) = 2")
+    return f"get({elements}, 0)"
 
 
 def line_records(lines: DataFrame) -> DataFrame:
@@ -102,5 +114,7 @@ def typed_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(*others, *typed)
 
 
-def _scan(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    return spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
+def _parse(text: str, condition: str) -> str:
+    """The array of records ``found`` in ``text`` if it meets ``condition``, else an empty one."""
+    found = f"from_json({text}, 'array<{RECORD_SCHEMA}>', {STRICT_JSON})"
+    return f"flatten(filter(array({found}), found -> {condition}))"
