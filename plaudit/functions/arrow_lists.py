@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def lists_by_row(rows: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarray) -> pa.StructArray:
-    """A struct with one list per field. Entry ``i`` of each field goes to the rising ``rows[i]``."""
+    """A struct with one list per field. Entry ``i`` goes to row ``rows[i]``; rows must rise."""
     offsets = pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, entries) for entries in fields.values()]
     return pa.StructArray.from_arrays(lists, list(fields))

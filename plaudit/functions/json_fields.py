@@ -29,4 +29,4 @@ def json_flag(field: str) -> str:
 
 def parse_flag(text: str) -> str:
     """The flag that ``text`` spells exactly, else null."""
-    return f"CASE WHEN {text} IN ('false', '0') THEN false WHEN {text} IN ('true', '1') THEN true END"
+    return f"if({text} IN ('false', '0'), false, if({text} IN ('true', '1'), true, NULL))"

@@ -10,18 +10,19 @@ CUTOFF = 0.5
 # Smaller probabilities are reported as 0, which keeps subnormal numbers out of results.
 SMALLEST_PROBABILITY = 1e-300
 
-# The grid, about 1e-12 wide, that summed log-odds are snapped to.
-LOG_ODDS_STEP = 2.0**-40
+# The grid, about 1e-12 wide, that settled numbers lie on.
+SETTLED_STEP = 2.0**-40
 
 
 def sigmoid(log_odds: str) -> str:
     """The probability that belongs to ``log_odds``."""
-    return f"if(({log_odds}) < ln({double(SMALLEST_PROBABILITY)}), 0D, 1 / (1 + exp(-({log_odds}))))"
+    vanishes = f"({log_odds}) < ln({double(SMALLEST_PROBABILITY)})"
+    return f"if({vanishes}, 0D, 1 / (1 + exp(-({log_odds}))))"
 
 
-def settled(log_odds: str) -> str:
-    """Drop the last bits of a sum, which depend on the order of adding, so equal rows tie."""
-    return f"rint(({log_odds}) / {double(LOG_ODDS_STEP)}) * {double(LOG_ODDS_STEP)}"
+def settled(number: str) -> str:
+    """Drop the last bits of a sum, which depend on the order of adding, so equal sums tie."""
+    return f"rint(({number}) / {double(SETTLED_STEP)}) * {double(SETTLED_STEP)}"
 
 
 def log_loss(log_odds: str, target: str = "target") -> str:

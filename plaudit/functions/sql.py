@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
+def aliased(**expressions: str) -> list[Column]:
     """One Column per SQL expression, named by its keyword."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.probability import log_loss, sigmoid
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.models.hashed import HashedModel
 from plaudit.operators.hashed_features import (
     BUCKETS,
@@ -46,7 +46,8 @@ def mean_gradient(train: DataFrame, text: TextStatistics, weights: np.ndarray) -
     if weights.any():
         margins = with_weighted_sum(train, text.idf * weights, "margin")
         errors = margins.selectExpr("word_counts", f"{sigmoid('margin')} - target AS error")
-        sums = bucket_rows(errors, ["error"]).groupBy("bucket").agg(*named(pull="sum(error * tf)"))
+        entries = bucket_rows(errors, ["error"])
+        sums = entries.groupBy("bucket").agg(*aliased(pull="sum(error * tf)"))
         pull = by_bucket(sums.toArrow(), "pull")
     else:
         # At zero weights every probability is 1/2, so the class counts already hold the answer.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.probability import predicted_class, settled, sigmoid
-from plaudit.functions.sql import double, named
+from plaudit.functions.sql import aliased, double
 from plaudit.models.logistic import LogisticProblem
 from plaudit.models.weights import Weights, weights_from
 from plaudit.operators.lookup import Lookup
@@ -135,7 +135,7 @@ def fit_named_naive_bayes(training: TrainingSet) -> NamedModel:
 def fit_naive_bayes_per_label(
     training: TrainingSet, labels: Sequence[str]
 ) -> list[tuple[NamedModel, ClassCounts]]:
-    """In one pass, a Naive Bayes model and the class counts for each 0/1 expression in ``labels``."""
+    """A Naive Bayes model and its class counts per 0/1 expression in ``labels``, in one pass."""
     sums, totals = {}, {}
     for i, label in enumerate(labels):
         sums[f"other_{i}"] = f"1 + sum(greatest(value, 0D) * (1 - {label}))"
@@ -145,7 +145,7 @@ def fit_naive_bayes_per_label(
         # Every comment lists the numeric features, so the largest count is that of the comments.
         totals[f"n_popular_{i}"] = f"coalesce(max(n_popular_{i}), 0)"
     entries = training.vectors.selectExpr("*", "inline(arrays_zip(indices, values)) (index, value)")
-    table = Lookup.of(entries.groupBy("index").agg(*named(**sums)), **totals)
+    table = Lookup.of(entries.groupBy("index").agg(*aliased(**sums)), **totals)
 
     def model(i: int) -> tuple[NamedModel, ClassCounts]:
         weight = f"ln(popular_{i} / other_{i}) + {double(table.totals[f'offset_{i}'])} AS weight"

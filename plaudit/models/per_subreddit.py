@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.probability import sigmoid
-from plaudit.functions.sql import double, named
+from plaudit.functions.sql import aliased, double
 from plaudit.functions.text import ascii_words
 from plaudit.operators.lookup import Lookup
 from plaudit.runtime.parallel import run_together
@@ -35,16 +35,16 @@ class SubredditModels:
         counts = checkpoint(
             train.select(F.col("subreddit").alias("scope"), "target", tokens)
             .groupBy("scope", "token")
-            .agg(*named(popular="sum(target)", other="sum(1 - target)"))
+            .agg(*aliased(popular="sum(target)", other="sum(1 - target)"))
         )
-        pooled = counts.groupBy("token").agg(*named(popular="sum(popular)", other="sum(other)"))
+        pooled = counts.groupBy("token").agg(*aliased(popular="sum(popular)", other="sum(other)"))
         shared = checkpoint(pooled).selectExpr("*", "string(NULL) AS scope")
         scoped = counts.where("scope IS NOT NULL").unionByName(shared)
 
         evidence = "ln((popular + 1) / (other + 1))"
         words = "FILTER (WHERE token <> '')"
         scopes = scoped.groupBy("scope").agg(
-            *named(
+            *aliased(
                 own_model="any(token = '' AND popular > 0 AND other > 0 AND scope IS NOT NULL)",
                 prior=f"max(if(token = '', {evidence}, NULL))",
                 per_token=f"ln(sum(other + 1) {words} / sum(popular + 1) {words})",
@@ -76,6 +76,6 @@ class SubredditModels:
         return (
             self.tokens.attach(words, ["scope", "token"], keep_unknown=True)
             .groupBy(key, *keep, "own_model")
-            .agg(*named(log_odds="min(prior) + coalesce(sum(evidence + per_token), 0D)"))
+            .agg(*aliased(log_odds="min(prior) + coalesce(sum(evidence + per_token), 0D)"))
             .selectExpr(key, *keep, "own_model", f"{sigmoid('log_odds')} AS prob")
         )

@@ -13,15 +13,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.models.hashed import HashedModel
 from plaudit.operators.hashed_features import (
     BUCKETS,
@@ -30,7 +28,7 @@ from plaudit.operators.hashed_features import (
     with_weighted_counts,
 )
 from plaudit.operators.sampling import SEED, draw
-from plaudit.runtime.workspace import checkpoint
+from plaudit.runtime.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -58,31 +56,35 @@ def fit_stochastic_gradient(
     n_shards = max(MIN_SHARDS, math.ceil(text.classes.total / SHARD_ROWS))
     step = rate / math.sqrt(max(text.classes.total / n_shards, 1))
     rows = with_weighted_counts(train, text.idf, "tfidf").selectExpr(
-        f"int(pmod({draw('shard', key, seed)}, {n_shards})) AS shard",
+        f"pmod({draw('shard', key, seed)}, {n_shards}) AS shard",
         f"{draw('order', key, seed)} AS place",
         "target",
         "tfidf.indices",
         "tfidf.values",
     )
-    shards = checkpoint(rows.repartitionById(n_shards, "shard"))
     weights = np.zeros(BUCKETS)
-    for number in range(1, passes + 1):
-        walk = partial(_walk_shard, weights, step / number, batch_rows, seed + number)
-        moves = shards.mapInArrow(walk, "bucket int, move double")
-        mixed = moves.groupBy("bucket").agg(*named(move="avg(move)"))
-        weights = weights + by_bucket(mixed.toArrow(), "move")
-        log.info("Finished stochastic pass %d of %d", number, passes)
+    with cached(rows.repartition("shard").sortWithinPartitions("shard")) as shards:
+        for number in range(1, passes + 1):
+            weights = _one_pass(shards, weights, step / number, batch_rows, seed=number)
+            log.info("Finished stochastic pass %d of %d", number, passes)
     return HashedModel(text.idf, weights)
 
 
+def _one_pass(
+    shards: DataFrame, start: np.ndarray, step: float, batch_rows: int, seed: int
+) -> np.ndarray:
+    def walk(shard: pa.Table) -> pa.Table:
+        return _walk_shard(shard, start, step, batch_rows, seed)
+
+    moves = shards.groupBy("shard").applyInArrow(walk, "bucket int, move double")
+    mixed = moves.groupBy("bucket").agg(*aliased(move="avg(move)"))
+    return start + by_bucket(mixed.toArrow(), "move")
+
+
 def _walk_shard(
-    start: np.ndarray, step: float, batch_rows: int, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    shard: pa.Table, start: np.ndarray, step: float, batch_rows: int, seed: int
+) -> pa.Table:
     """How far each bucket's weight moves on one walk through a shard."""
-    received = list(batches)
-    if not received:
-        return
-    shard = pa.Table.from_batches(received)
     order = pc.sort_indices(shard["place"]).to_numpy()
     shard = shard.take(np.random.default_rng(seed).permutation(order))
     lists = shard["indices"].combine_chunks()
@@ -100,4 +102,4 @@ def _walk_shard(
         errors = (1 + np.tanh(margins / 2)) / 2 - labels
         np.subtract.at(weights, bucket, steps[first + row] * errors[row] * value)
     seen = np.unique(buckets)
-    yield pa.record_batch({"bucket": seen, "move": (weights - start)[seen]})
+    return pa.table({"bucket": seen, "move": (weights - start)[seen]})

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.operators.lookup import Lookup
 from plaudit.runtime.settings import MAX_DENSE_FEATURES
 
@@ -47,10 +47,8 @@ class WeightArray:
         def add_up(indices: pa.Array, values: pa.Array) -> pa.Array:
             rows, flat = pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy()
             products = weight_of(flat) * values.flatten().to_numpy()
-            sums = [
-                np.bincount(rows, products * (flat >= part.start) * (flat < part.stop), len(indices))
-                for part in parts.values()
-            ]
+            masks = ((flat >= part.start) & (flat < part.stop) for part in parts.values())
+            sums = [np.bincount(rows, products * mask, len(indices)) for mask in masks]
             return pa.StructArray.from_arrays(sums, list(parts))
 
         sums = F.arrow_udf(add_up, ", ".join(f"{name} double" for name in parts))
@@ -67,13 +65,15 @@ class WeightTable:
         return self.lookup.rows
 
     def dot(self, vectors: DataFrame, keep: Sequence[str], parts: Mapping[str, range]) -> DataFrame:
-        entries = vectors.selectExpr(*keep, "inline_outer(arrays_zip(indices, values)) (index, value)")
+        entries = vectors.selectExpr(
+            *keep, "inline_outer(arrays_zip(indices, values)) AS (index, value)"
+        )
         sums = {
             name: f"sum(if(index >= {part.start} AND index < {part.stop}, value * weight, 0D))"
             for name, part in parts.items()
         }
         weighted = self.lookup.attach(entries, ["index"], keep_unknown=True).fillna(0, ["weight"])
-        return weighted.groupBy(*keep).agg(*named(**sums))
+        return weighted.groupBy(*keep).agg(*aliased(**sums))
 
 
 def by_index(

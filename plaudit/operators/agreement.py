@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plaudit.functions.probability import CUTOFF
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.operators.diagnostics import IS_PROBABILITY
 
 _TALLY_SCHEMA = (
@@ -19,7 +19,7 @@ _TALLY_SCHEMA = (
 
 
 def model_agreement(log: DataFrame, comments: DataFrame) -> DataFrame:
-    """Per pair of models: how often they agree, which is right otherwise, and how far apart they are.
+    """Per pair of models: how often they agree, which is right otherwise, and their mean gap.
 
     Only a model's latest score of a record counts. Tasks lay their records out as a matrix with one
     column per model and compare columns, so a record never becomes a row per pair of models.
@@ -27,13 +27,13 @@ def model_agreement(log: DataFrame, comments: DataFrame) -> DataFrame:
     by_record = (
         log.where(IS_PROBABILITY)
         .groupBy("record_id", "model")
-        .agg(*named(prob="max_by(prob, (scored_at, score_id))"))
+        .agg(*aliased(prob="max_by(prob, (scored_at, score_id))"))
         .groupBy("record_id")
-        .agg(*named(scores="collect_list((model, prob))"))
+        .agg(*aliased(scores="collect_list((model, prob))"))
         .where("size(scores) > 1")
         .join(comments.selectExpr("record_id", "target"), "record_id")
     )
-    totals = named(
+    totals = aliased(
         n_common="sum(n_common)",
         n_agree="sum(n_common - n_only_a - n_only_b)",
         n_only_a="sum(n_only_a)",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from plaudit.functions.comments import COMMENT_LENGTH, POST_DATE
 from plaudit.functions.probability import predicted_class
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.operators.distributions import RESIDUAL_POINTS, box_plot, density_curve, histogram
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.metrics import quality
@@ -54,13 +54,13 @@ def evaluate_log(log: DataFrame, comments: DataFrame) -> DataFrame:
 def actual_vs_predicted(rows: DataFrame, buckets: int = CALIBRATION_BUCKETS) -> DataFrame:
     """Per band of probability, what was predicted and how many comments did become popular."""
     bucket = f"least(int(floor({buckets:d} * prob)), {buckets - 1:d})"
-    figures = named(
+    figures = aliased(
         n_popular="count_if(actual = 1)",
         n_other="count_if(actual = 0)",
         mean_prob="avg(prob)",
         popular_share="avg(actual)",
     )
-    return rows.groupBy("model", *named(bucket=bucket)).agg(*figures)
+    return rows.groupBy("model", *aliased(bucket=bucket)).agg(*figures)
 
 
 def residual_histogram(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def top_subreddits(rows: DataFrame, k: int = BUSIEST_SUBREDDITS) -> DataFrame:
         rows.groupBy("model", "subreddit")
         .count()
         .groupingSets([["model", "subreddit"], ["model"]], "model", "subreddit")
-        .agg(*named(n_rows="sum(count)", is_total="grouping(subreddit) = 1"))
+        .agg(*aliased(n_rows="sum(count)", is_total="grouping(subreddit) = 1"))
         .where("is_total OR subreddit IS NOT NULL")
     )
     return (
@@ -101,7 +101,7 @@ def error_by_subreddit(rows: DataFrame, k: int = BUSIEST_SUBREDDITS) -> DataFram
     group = ["model", "subreddit"]
     known = rows.where("subreddit IS NOT NULL")
     errors = checkpoint(known.selectExpr(*group, "absolute_error", "residual"))
-    sizes = errors.groupBy(*group).agg(*named(n_rows="count(*)"))
+    sizes = errors.groupBy(*group).agg(*aliased(n_rows="count(*)"))
     busiest = Lookup.of(_first_by_size(sizes, k).selectExpr(*group))
     both = "stack(2, 'class', double(absolute_error), 'prob', abs(residual)) AS (error_kind, error)"
     by_kind = busiest.attach(errors, group).selectExpr(*group, both)
@@ -124,22 +124,22 @@ def subreddit_predictability(rows: DataFrame) -> DataFrame:
 
 def error_by_length(rows: DataFrame, width: int = 1) -> DataFrame:
     """Errors per comment length, or per band of ``width`` lengths named by its first."""
-    figures = named(
+    figures = aliased(
         n_rows="count(*)",
         n_wrong="sum(absolute_error)",
         mae="avg(absolute_error)",
         prob_mae="avg(abs(residual))",
     )
-    return rows.groupBy("model", *named(length=f"length - length % {width:d}")).agg(*figures)
+    return rows.groupBy("model", *aliased(length=f"length - length % {width:d}")).agg(*figures)
 
 
 def daily_mae(rows: DataFrame) -> DataFrame:
     """Mean absolute errors per day of posting. Comments of unknown date are left out."""
-    figures = named(n_rows="count(*)", mae="avg(absolute_error)", prob_mae="avg(abs(residual))")
+    figures = aliased(n_rows="count(*)", mae="avg(absolute_error)", prob_mae="avg(abs(residual))")
     return rows.groupBy("model", "date").agg(*figures).where("date IS NOT NULL")
 
 
 def _first_by_size(sizes: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest subreddits per model. Spark cuts each partition to ``k`` before shuffling."""
+    """The ``k`` largest subreddits per model. Spark cuts to ``k`` before it shuffles, too."""
     place = "row_number() OVER (PARTITION BY model ORDER BY n_rows DESC, subreddit NULLS FIRST)"
     return sizes.selectExpr("*", f"{place} AS place").where(f"place <= {k:d}")

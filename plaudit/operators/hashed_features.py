@@ -16,7 +16,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.functions.text import ascii_words
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.sampling import ClassCounts
@@ -45,7 +45,7 @@ def with_bucket(tokens: DataFrame) -> DataFrame:
 
 
 def with_weighted_counts(comments: DataFrame, weights: np.ndarray, name: str) -> DataFrame:
-    """Add the struct ``name``: a comment's bucket ``indices``, and count times weight ``values``."""
+    """Add the struct ``name``: the buckets as ``indices``, count times weight as ``values``."""
     weigh = ElementwiseProduct(
         scalingVec=DenseVector(weights), inputCol="word_counts", outputCol="_vector"
     )
@@ -70,7 +70,7 @@ def bucket_rows(comments: DataFrame, keep: Sequence[str]) -> DataFrame:
 def token_counts(comments: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its ``n_occurrences`` and ``bucket``."""
     tokens = comments.select(F.explode(ascii_words("body")).alias("token"))
-    return with_bucket(tokens.groupBy("token").agg(*named(n_occurrences="count(*)")))
+    return with_bucket(tokens.groupBy("token").agg(*aliased(n_occurrences="count(*)")))
 
 
 def bucket_statistics(comments: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def bucket_statistics(comments: DataFrame) -> DataFrame:
     """
     buckets = f"array_append(counts.indices, {EVERY_COMMENT})"
     entries = f"inline(arrays_zip({buckets}, array_append(counts.values, 1D))) AS (bucket, tf)"
-    sums = named(
+    sums = aliased(
         df="count(*)",
         tf_popular="sum(bigint(tf) * target)",
         tf_other="sum(bigint(tf) * (1 - target))",
@@ -159,12 +159,12 @@ class HashedFeatures:
     def vectors(self, comments: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns with each comment's slot ``indices`` and their ``values``."""
         weighted = with_weighted_counts(comments, self.text.idf, "tfidf")
-        once_if_known = "int(slot IS NOT NULL)"
+        numbers, once_if_known = self.metadata_slots, "int(slot IS NOT NULL)"
         return self.subreddits.attach(weighted, ["subreddit"], keep_unknown=True).selectExpr(
             *keep,
             f"""concat(cast(tfidf.indices AS array<bigint>),
                        array_repeat({BUCKETS} + slot, {once_if_known}),
-                       sequence({self.metadata_slots[0]}L, {self.metadata_slots[-1]}L)) AS indices""",
+                       sequence({numbers[0]}L, {numbers[-1]}L)) AS indices""",
             f"""concat(tfidf.values,
                        array_repeat(1D, {once_if_known}),
                        array({", ".join(METADATA)})) AS values""",

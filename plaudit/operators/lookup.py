@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.runtime.settings import MAX_BROADCAST_BYTES
 from plaudit.runtime.workspace import checkpoint
 
@@ -63,7 +63,7 @@ class Lookup:
         partition = f"int({index} div {IDS_PER_PARTITION})"
         sizes = (
             stored.groupBy(F.expr(partition))
-            .agg(*named(n_rows="count(*)", n_bytes=f"sum({_row_bytes(stored)})"))
+            .agg(*aliased(n_rows="count(*)", n_bytes=f"sum({_row_bytes(stored)})"))
             .collect()
         )
         counts = {number: n_rows for number, n_rows, _ in sizes}
@@ -116,7 +116,7 @@ class Lookup:
         limit. The shares of the facts add up to 1, so the chosen rows cannot exceed the limit.
         """
         probe = facts.select(*keys).sample(KEY_PROBE_FRACTION, seed=0)
-        uses = Lookup.of(probe.groupBy(*keys).agg(*named(_uses="count(*)")), total="sum(_uses)")
+        uses = Lookup.of(probe.groupBy(*keys).agg(*aliased(_uses="count(*)")), total="sum(_uses)")
         bytes_per_use = MAX_BROADCAST_BYTES.of(facts.sparkSession) / (uses.totals["total"] or 1)
         known = self.join_side.selectExpr("*", "true AS _known")
         qualifies = F.col("_uses") * bytes_per_use >= F.expr(_row_bytes(self.rows))

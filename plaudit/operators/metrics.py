@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from plaudit.functions.sql import double, named, ratio_or_zero
+from plaudit.functions.sql import aliased, double, ratio_or_zero
 from plaudit.operators.distributions import SKETCH_ACCURACY
 
 CONFUSION = {
@@ -43,7 +43,7 @@ FINE_CELL = (
 
 def confusion_metrics(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """The confusion counts, accuracy, and precision, recall and F1 of the popular class."""
-    return scored.groupBy(*by).agg(*named(**CONFUSION)).select("*", *named(**RATES))
+    return scored.groupBy(*by).agg(*aliased(**CONFUSION)).select("*", *aliased(**RATES))
 
 
 def quality(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
@@ -59,11 +59,11 @@ def quality(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     # A probability of 0 has null cells, which sort first.
     cells = (
         scored.groupBy(*by, "prob")
-        .agg(*named(**sums))
+        .agg(*aliased(**sums))
         .selectExpr("*", f"{popular} * {other} / 2 AS right_pairs", f"{FINE_CELL} AS fine")
         .selectExpr("*", f"shiftright(fine, {COARSE_BITS}) AS coarse")
     )
-    merged = named(
+    merged = aliased(
         **{name: f"sum({name})" for name in sums},
         right_pairs=f"sum(right_pairs + {popular} * others_below)",
     )
@@ -112,14 +112,14 @@ def binned_roc_auc(
     others = f"count_if(position >= {n})"
     return (
         scored.groupBy(*by)
-        .agg(*named(**sizes, curve=f"concat({thinned(1)}, {thinned(0)})"))
+        .agg(*aliased(**sizes, curve=f"concat({thinned(1)}, {thinned(0)})"))
         .selectExpr(*by, *sizes, "posexplode_outer(curve) AS (position, prob)")
         .selectExpr(
             "*",
             f"{others} OVER ({group} ORDER BY prob) - {others} OVER ({group}, prob) / 2 AS beaten",
         )
         .groupBy(*by, *sizes)
-        .agg(*named(auc=f"avg(if(position < {n}, beaten, NULL)) / {n}"))
+        .agg(*aliased(auc=f"avg(if(position < {n}, beaten, NULL)) / {n}"))
     )
 
 
@@ -146,13 +146,13 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ("model",)) ->
     ]
     cells = ", ".join(cell for line in lines for cell in line)
     report = f"stack({len(lines)}, {cells}) AS (label, precision, recall, f1, support)"
-    return scored.groupBy(*by).agg(*named(**CONFUSION)).selectExpr(*by, report)
+    return scored.groupBy(*by).agg(*aliased(**CONFUSION)).selectExpr(*by, report)
 
 
 def rmse_r2(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """How close the probabilities are to the 0/1 label. R2 is null if the label is constant."""
     mean_square = "avg((actual - prob) * (actual - prob))"
-    figures = named(
+    figures = aliased(
         n_rows="count(*)",
         rmse=f"sqrt({mean_square})",
         r2=f"1 - try_divide({mean_square}, avg(actual) * avg(1 - actual))",
@@ -166,13 +166,14 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFr
     nearest = "int(rint(100 * prob))"
     highest_passed = f"{nearest} - int(prob < {nearest} / {double(100)})"
     group = f"PARTITION BY {', '.join(by)}"
+    place = f"row_number() OVER ({group} ORDER BY f1 DESC, cutoff_percent)"
     at_or_above = f"OVER ({group} ORDER BY cutoff_percent DESC)"
     return (
         scored.selectExpr(*by, "actual", f"{highest_passed} AS level")
         .groupBy(*by, "level")
-        .agg(*named(popular="count_if(actual = 1)", other="count_if(actual = 0)"))
+        .agg(*aliased(popular="count_if(actual = 1)", other="count_if(actual = 0)"))
         .groupBy(*by)
-        .agg(*named(levels="map_from_entries(collect_list((level, struct(popular, other))))"))
+        .agg(*aliased(levels="map_from_entries(collect_list((level, struct(popular, other))))"))
         .selectExpr("*", "explode(sequence(0, 100)) AS cutoff_percent")
         .selectExpr(
             *by,
@@ -198,7 +199,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFr
             f"{ratio_or_zero('fp', 'n_other')} AS false_positive_rate",
             f"{RATES['f1']} AS f1",
         )
-        .selectExpr("*", f"row_number() OVER ({group} ORDER BY f1 DESC, cutoff_percent) = 1 AS best")
+        .selectExpr("*", f"{place} = 1 AS best")
     )
 
 

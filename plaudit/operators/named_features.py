@@ -67,7 +67,7 @@ class NumericScales:
         return cls(ClassCounts(other, popular), dict(zip(NUMERIC, divisors)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        schema = ", ".join(["n_other bigint", "n_popular bigint", *map("{} double".format, NUMERIC)])
+        schema = "n_other bigint, n_popular bigint" + "".join(f", {n} double" for n in NUMERIC)
         return small_table(spark, [(*self.classes, *self.divisors.values())], schema)
 
     def scaled(self) -> dict[str, str]:

@@ -30,6 +30,11 @@ CONFORMED_TYPES = {
     "controversiality": "bigint",
 }
 
+PREPARED_SCHEMA = (
+    "id string, body string, ups bigint, subreddit string, created_utc bigint, stickied int, "
+    "controversiality bigint, gilded_flag int, edit_delay double, hour int, weekday int, target int"
+)
+
 # Fields that identify a fetch, give the label away, or are replaced by a derived feature.
 IDENTIFIERS = ("id", "link_id", "parent_id", "retrieved_on")
 NON_FEATURES = (*IDENTIFIERS, "score", "edited", "edited_at", "gilded")

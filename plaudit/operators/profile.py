@@ -1,4 +1,4 @@
-"""What a corpus looks like before any model is fitted, and how well fitted features still suit it."""
+"""What a corpus looks like without any model, and how well fitted features still suit it."""
 
 from __future__ import annotations
 
@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions import comments as comment
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.functions.text import ascii_words, normalized_words, term_counts
 from plaudit.operators.hashed_features import token_counts
 from plaudit.operators.named_features import NamedFeatures, with_category
 from plaudit.operators.prepare import conform
 from plaudit.operators.sampling import is_training
-from plaudit.operators.vocabulary import MIN_DF
 from plaudit.runtime.workspace import checkpoint
 
+# Rarer words say too little about popularity to be listed.
+MIN_ROWS_PER_WORD = 5
+
 # Distinct terms are counted in sketches of 2**13 registers, good to about 1.2%.
 SKETCH_BITS = 13
 
@@ -52,7 +54,7 @@ def row_counts(raw: DataFrame) -> DataFrame:
     return (
         conform(raw)
         .groupBy("id")
-        .agg(*named(**counts, n_popular=f"count_if({clean} AND {popular})"))
+        .agg(*aliased(**counts, n_popular=f"count_if({clean} AND {popular})"))
         .selectExpr("*", f"{is_training()} AS training")
         .selectExpr(*(f"coalesce(sum({value}), 0) AS {name}" for name, value in sums.items()))
     )
@@ -61,7 +63,7 @@ def row_counts(raw: DataFrame) -> DataFrame:
 def popularity_by_metadata(comments: DataFrame) -> DataFrame:
     """The share of popular comments, and the mean votes, for each value of each of ``PROFILED``."""
     pairs = ", ".join(f"'{name}', string({value})" for name, value in PROFILED.items())
-    figures = named(
+    figures = aliased(
         n_rows="count(*)", n_popular="sum(target)", popular_share="avg(target)", mean_ups="avg(ups)"
     )
     return (
@@ -71,10 +73,10 @@ def popularity_by_metadata(comments: DataFrame) -> DataFrame:
     )
 
 
-def term_popularity(comments: DataFrame, min_rows: int = MIN_DF) -> DataFrame:
-    """How the comments that use a word fare. ``lift`` sets their popular share against everyone's."""
+def term_popularity(comments: DataFrame, min_rows: int = MIN_ROWS_PER_WORD) -> DataFrame:
+    """How the comments that use a word fare. ``lift`` is their popular share over everyone's."""
     tokens = F.explode(F.array_distinct(ascii_words("body"))).alias("token")
-    figures = named(
+    figures = aliased(
         n_rows="count(*)",
         n_popular="sum(target)",
         n_negative="count_if(ups < 0)",
@@ -92,7 +94,7 @@ def term_popularity(comments: DataFrame, min_rows: int = MIN_DF) -> DataFrame:
 
 def bucket_words(comments: DataFrame) -> DataFrame:
     """Per hash bucket: how many words share it, how often they occur, and the most frequent one."""
-    figures = named(
+    figures = aliased(
         n_tokens="count(*)",
         n_occurrences="sum(n_occurrences)",
         top_token="min_by(token, (-n_occurrences, token))",
@@ -125,7 +127,7 @@ def estimate_vocabulary_size(comments: DataFrame) -> DataFrame:
         )
         .groupBy("subreddit")
         .agg(
-            *named(
+            *aliased(
                 n_rows="count_if(word IS NULL)",
                 words=f"hll_sketch_agg(word, {SKETCH_BITS})",
                 pairs=f"hll_sketch_agg(pair, {SKETCH_BITS})",
@@ -158,8 +160,8 @@ def vocabulary_coverage(
             "inline_outer(arrays_zip(terms.term, terms.tf)) AS (term, tf)",
         )
     )
-    per_comment = named(n_terms="coalesce(sum(tf), 0)", n_known="sum(if(idf IS NULL, 0, tf))")
-    figures = named(
+    per_comment = aliased(n_terms="coalesce(sum(tf), 0)", n_known="sum(if(idf IS NULL, 0, tf))")
+    figures = aliased(
         n_messages="count(*)",
         n_terms="sum(n_terms)",
         n_known="sum(n_known)",

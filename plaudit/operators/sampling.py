@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.sql import double, named
-from plaudit.runtime.workspace import cached
+from plaudit.functions.sql import aliased, double
+from plaudit.runtime.workspace import cached, checkpoint
 
 SEED = 42
 
@@ -60,15 +60,22 @@ class ClassCounts(NamedTuple):
         return f"double({_by_target(weights)})"
 
 
-def lot(seed: int = SEED) -> str:
-    """A number below ``LOTS`` that all fetches of a comment share."""
-    digest = f"md5(concat('{seed:d}:', coalesce(id, '')))"
+def with_row_key(rows: DataFrame, key: str = "record_id") -> DataFrame:
+    """Give rows that lack it a unique ``key``. They are stored, so that it never changes."""
+    if key in rows.columns:
+        return rows
+    return checkpoint(rows.selectExpr(f"monotonically_increasing_id() AS {key}", "*"))
+
+
+def lot(seed: int = SEED, by: str = "id") -> str:
+    """A number below ``LOTS`` that all rows with the same ``by`` share. Null is empty text."""
+    digest = f"md5(concat('{seed:d}:', coalesce(string({by}), '')))"
     return f"(bigint(conv(left({digest}, 8), 16, 10)) % {LOTS})"
 
 
-def is_training(training_lots: int = TRAINING_LOTS, seed: int = SEED) -> str:
+def is_training(training_lots: int = TRAINING_LOTS, seed: int = SEED, by: str = "id") -> str:
     """True for about 85% of comments. No comment has fetches on both sides."""
-    return f"({lot(seed)} < {training_lots:d})"
+    return f"({lot(seed, by)} < {training_lots:d})"
 
 
 def with_split(rows: DataFrame, training: str | None = None) -> DataFrame:
@@ -77,10 +84,10 @@ def with_split(rows: DataFrame, training: str | None = None) -> DataFrame:
 
 
 def train_test_split(
-    comments: DataFrame, training_lots: int = TRAINING_LOTS, seed: int = SEED
+    comments: DataFrame, training_lots: int = TRAINING_LOTS, seed: int = SEED, by: str = "id"
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows."""
-    training = is_training(training_lots, seed)
+    training = is_training(training_lots, seed, by)
     return comments.where(training), comments.where(f"NOT {training}")
 
 
@@ -144,7 +151,7 @@ def _nth_lowest_draws(draws: DataFrame, quotas: ClassCounts) -> dict[int, int]:
         shift = max(shift - CUTOFF_STEP_BITS, 0)
         ranges = (
             candidates.groupBy("target", F.shiftright("draw", shift))
-            .agg(*named(low="min(draw)", high="max(draw)", n="count(*)"))
+            .agg(*aliased(low="min(draw)", high="max(draw)", n="count(*)"))
             .toArrow()
             .sort_by("low")
             .to_pandas()

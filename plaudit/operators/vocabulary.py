@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrow_lists import lists_by_row
-from plaudit.functions.sql import double, named
+from plaudit.functions.sql import aliased, double
 from plaudit.functions.text import count_terms, term_counts
 from plaudit.operators.lookup import Lookup
 from plaudit.runtime.workspace import checkpoint
@@ -42,7 +42,7 @@ def learn_vocabulary(
         train.selectExpr("body")
         .mapInArrow(_document_frequencies, "term string, df bigint")
         .groupBy("term")
-        .agg(*named(df="sum(df)"))
+        .agg(*aliased(df="sum(df)"))
         .where(f"df BETWEEN {min_df:d} AND {double(max_df_share * n_train)}")
         .selectExpr("term", "df", f"ln({n_train + 1} / (df + 1)) + 1 AS idf")
     )
@@ -103,7 +103,7 @@ def _places(terms: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
 
 def _weigh_by_join(rows: DataFrame, vocabulary: Lookup, label: str, key: str) -> DataFrame:
     counted = checkpoint(rows.withColumn("terms", term_counts("_text")).drop("_text"))
-    lists = named(
+    lists = aliased(
         labels=f"collect_list({label})", raws="collect_list(raw)", _length="sqrt(sum(raw * raw))"
     )
     weighed = (

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.comments import HAS_VOTES, IS_CLEAN, IS_TOMBSTONE
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.operators.prepare import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, prepare, require_columns
 from plaudit.runtime.workspace import cached, checkpoint
 from plaudit.sources import dumps
@@ -72,7 +72,7 @@ def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     with cached(verdicts) as lines:
         malformed = lines.where("verdict = 'malformed'").selectExpr("file_name", "line")
         write_table(malformed, output, "quarantine")
-        figures = named(n_lines="count(*)", n_unknown_time="count_if(unknown_time)")
+        figures = aliased(n_lines="count(*)", n_unknown_time="count_if(unknown_time)")
         counts = checkpoint(lines.groupBy("file_name", "verdict").agg(*figures))
     share = "n_lines / sum(n_lines) OVER (PARTITION BY file_name) AS share"
     return counts.selectExpr("file_name", "verdict", "n_lines", share, "n_unknown_time")
@@ -91,7 +91,7 @@ def conform_exports(
     records = files.selectExpr("file_name", f"explode_outer({dumps.parse_file('text')}) AS record")
     flags = [f"record.{key} IS NOT NULL AS has_{key}" for key in keys]
     flagged = records.selectExpr("file_name", "record IS NOT NULL AS is_record", *flags, "record.*")
-    figures = named(
+    figures = aliased(
         n_records="count_if(is_record)",
         n_prepared=f"count_if({IS_CLEAN})",
         **{f"has_{key}": f"any(has_{key})" for key in keys},

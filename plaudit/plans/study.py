@@ -12,9 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.models import explain
-from plaudit.operators import diagnostics, distributions, metrics
+from plaudit.operators import diagnostics, distributions, metrics, sampling
 from plaudit.operators.prepare import prepare
-from plaudit.operators.sampling import bernoulli_sample, stratified_split, train_test_split
 from plaudit.plans.holdout import (
     BALANCED_LOGISTIC,
     GRADIENT_DESCENT,
@@ -37,11 +36,15 @@ SCORE_COLUMNS = ("model", "actual", "prob", "pred")
 
 
 def popularity_study(
-    spark: SparkSession, dump: str, output: str, multiline: bool | None = None
+    spark: SparkSession, dump: str, output: str, multiline: bool | None = None, split_by: str = "id"
 ) -> DataFrame:
-    """Load a JSON dump, compare all five classifiers on one split, and store their diagnostics."""
+    """Load a JSON dump, compare all five classifiers on one split, and store their diagnostics.
+
+    Rows with the same ``split_by`` stay on one side. For a dump without ids, split by ``body``.
+    """
     require_dump_columns(spark, dump, multiline)
-    train, test = train_test_split(ingest_dump(spark, dump, output, multiline).comments)
+    loaded = ingest_dump(spark, dump, output, multiline)
+    train, test = sampling.train_test_split(loaded.comments, by=split_by)
     hashed, named = run_together(
         spark,
         lambda: hashed_holdout(train, test, [LOGISTIC_REGRESSION, NAIVE_BAYES, GRADIENT_DESCENT]),
@@ -61,17 +64,18 @@ def popularity_study(
 
 def hashed_models_report(archive: DataFrame, output: str) -> DataFrame:
     """Compare logistic regression and Naive Bayes on hashed text and metadata."""
-    train, test = train_test_split(prepare(archive))
+    train, test = sampling.train_test_split(prepare(archive))
     holdout = hashed_holdout(train, test, [LOGISTIC_REGRESSION, NAIVE_BAYES])
     log.info("Used %d clean comments", holdout.train_classes.total + holdout.test.count())
     return write_table(_metric_table(holdout), output, "metrics")
 
 
 def gradient_descent_report(
-    spark: SparkSession, dump: str, output: str, multiline: bool | None = None
+    spark: SparkSession, dump: str, output: str, multiline: bool | None = None, split_by: str = "id"
 ) -> DataFrame:
     """Load a JSON dump, and sum up the text-only model's quality and scores in one row."""
-    train, test = train_test_split(ingest_dump(spark, dump, output, multiline).comments)
+    loaded = ingest_dump(spark, dump, output, multiline)
+    train, test = sampling.train_test_split(loaded.comments, by=split_by)
     holdout = hashed_holdout(train, test, [GRADIENT_DESCENT])
     tables = {**_score_tables(holdout.evaluation), "metrics": lambda: _metric_table(holdout)}
     stored = write_tables(spark, tables, output)
@@ -84,12 +88,12 @@ def named_models_report(
 ) -> DataFrame:
     """Report both explainable models per class on a stratified split, and store diagnostics.
 
-    ``archive`` needs a unique ``record_id``. All comments are used unless a fraction is given.
+    All comments are used unless a fraction is given. A ``record_id``, if present, must be unique.
     """
-    comments = prepare(archive, [KEY])
+    comments = prepare(sampling.with_row_key(archive), [KEY])
     if sample_fraction is not None:
-        comments = bernoulli_sample(comments, KEY, sample_fraction)
-    comments = stratified_split(comments, KEY)
+        comments = sampling.bernoulli_sample(comments, KEY, sample_fraction)
+    comments = sampling.stratified_split(comments, KEY)
     holdout = named_holdout(comments.where("split = 'train'"), comments.where("split = 'test'"))
     tables = {
         **_diagnostic_tables(holdout),

@@ -1,4 +1,4 @@
-"""Queries that judge deployed models by their score log. Each reports per model."""
+"""Queries that evaluate deployed models by their score log. Each reports per model."""
 
 from __future__ import annotations
 

@@ -59,7 +59,8 @@ def _vectors(source: str) -> str:
 
 def _naive_bayes(source: str) -> str:
     def theta(total: str) -> str:
-        mass = f"(SELECT coalesce(sum({total}), 0) FROM sums) + 262150 + (SELECT count(*) FROM slots)"
+        n_slots = "262144 + (SELECT count(*) FROM slots) + 6"
+        mass = f"(SELECT coalesce(sum({total}), 0) FROM sums) + {n_slots}"
         return f"ln((coalesce({total}, 0) + 1) / ({mass}))"
 
     return f"""{_vectors(source)},
@@ -69,8 +70,8 @@ def _naive_bayes(source: str) -> str:
             FROM vectors JOIN train USING (record_id) GROUP BY slot),
         predictions AS (
             SELECT record_id,
-                   (SELECT ln((count(*) FILTER (target = 1) + 1) / (count(*) FILTER (target = 0) + 1))
-                    FROM train)
+                   (SELECT ln((count(*) FILTER (target = 1) + 1)
+                              / (count(*) FILTER (target = 0) + 1)) FROM train)
                    + sum(greatest(value, 0) * ({theta("popular")} - {theta("other")})) AS log_odds
             FROM vectors LEFT JOIN sums USING (slot) GROUP BY record_id)"""
 
@@ -81,7 +82,8 @@ DESCENT = f"""{_tfidf("comments")},
     {", ".join(map(_step, range(1, STEPS + 1)))}"""
 
 REGEX_TOKENIZE = f"""
-    WITH {ARCHIVE} SELECT record_id, {WORDS} AS tokens, len(tokens)::INT AS n_tokens FROM comments"""
+    WITH {ARCHIVE}
+    SELECT record_id, {WORDS} AS tokens, len(tokens)::INT AS n_tokens FROM comments"""
 
 TERM_POPULARITY = f"""
     WITH {ARCHIVE}
@@ -173,7 +175,8 @@ TOP_HASHED_WEIGHTS = f"""
         GROUP BY bucket)
     SELECT side,
            row_number() OVER (PARTITION BY side
-                              ORDER BY round(weight, 9) * if(side = 'low', 1, -1), bucket)::INT rank,
+                              ORDER BY round(weight, 9) * if(side = 'low', 1, -1), bucket)::INT
+               AS rank,
            bucket, weight, top_token, n_tokens
     FROM sides JOIN behind USING (bucket) QUALIFY rank <= 15"""
 

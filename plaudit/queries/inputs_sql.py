@@ -46,7 +46,8 @@ def hashed(source: str, key: str) -> str:
     return f"""
         words AS (SELECT {key}, unnest({WORDS}) AS token FROM {source}),
         blocks AS (
-            SELECT token, [{scrambled("b")} FOR b IN [{block} FOR i IN range(len(token) // 4 + 1)]] b
+            SELECT token,
+                   [{scrambled("b")} FOR b IN [{block} FOR i IN range(len(token) // 4 + 1)]] AS b
             FROM (SELECT DISTINCT token FROM words)),
         buckets AS (
             SELECT token,
@@ -57,7 +58,8 @@ def hashed(source: str, key: str) -> str:
                    (xor(h3, h3 >> 16) % 262144)::INT AS bucket
             FROM blocks),
         tokens AS MATERIALIZED (SELECT {key}, token, bucket FROM words JOIN buckets USING (token)),
-        counts AS MATERIALIZED (SELECT {key}, bucket, count(*)::INT AS tf FROM tokens GROUP BY ALL)"""
+        counts AS MATERIALIZED (
+            SELECT {key}, bucket, count(*)::INT AS tf FROM tokens GROUP BY ALL)"""
 
 
 PREPARED_COLUMNS = """id, body, ups, subreddit, created_utc, stickied, controversiality,

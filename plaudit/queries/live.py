@@ -13,8 +13,8 @@ from plaudit.queries.inputs import comments, corpus
 from plaudit.runtime.workspace import new_folder
 from plaudit.sources.tables import read_table
 from plaudit.streaming.feed import PreparedFeed, ScoredFeed, SubredditPopularity, TokenStatistics
+from plaudit.streaming.jobs import StreamJob, replay
 from plaudit.streaming.monitor import DailyError
-from plaudit.streaming.sources import StreamJob, replay
 
 
 def stream_prepare_comments(spark: SparkSession, data_dir: str) -> DataFrame:

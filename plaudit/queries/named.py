@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.functions.text import normalized_words
 from plaudit.functions.times import utc_date
 from plaudit.models import explain
@@ -58,7 +58,7 @@ def scale_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's six metadata values, divided by their spread."""
     rows = comments(spark, data_dir)
     scales = NumericScales.fit(train_test_split(rows)[0])
-    return rows.select("record_id", *named(**scales.scaled()))
+    return rows.select("record_id", *aliased(**scales.scaled()))
 
 
 def one_hot_named(spark: SparkSession, data_dir: str) -> DataFrame:

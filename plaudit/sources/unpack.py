@@ -27,7 +27,7 @@ def unpack_lines(lines: DataFrame, folder: str) -> int:
     """Write ``(line_id, file_name, line)`` rows as files, gzipped if named ``.gz``.
 
     A file too large for one task comes out as consecutive pieces of the same name in different
-    subfolders, which also lets it be read in parallel when compressed. Returns the number of pieces.
+    subfolders, so it can be read in parallel even if compressed. Returns the number of pieces.
     """
     ordered = lines.orderBy("file_name", "line_id")
     return _unpack(ordered.select("file_name", F.concat("line", F.lit("\n")).alias("text")), folder)

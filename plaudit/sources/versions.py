@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.runtime.workspace import checkpoint
 from plaudit.sources.filesystem import matching
 
 # A keyed table is stored whole in every version with a multiple of this number.
@@ -92,7 +93,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Insert or replace the rows of ``changes``, which holds each key once."""
         if number and number % SNAPSHOT_INTERVAL == 0:
-            changes = self._apply(self.read(number - 1), changes)
+            changes = self._apply(self.read(number - 1), checkpoint(changes))
         self.versions.write(changes, number)
 
     def add(self, increments: DataFrame, number: int) -> None:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.functions.sql import named
-from plaudit.operators.prepare import prepare
+from plaudit.functions.sql import aliased
+from plaudit.operators.prepare import PREPARED_SCHEMA, prepare
 from plaudit.sources.dumps import line_records, named_text, typed_records
-from plaudit.streaming.sources import MAX_BATCH_BYTES, start
+from plaudit.streaming.jobs import MAX_BATCH_BYTES, start
 
 # Spark would skip files a week older than the newest, but a copied dump may keep its old date.
 MAX_FILE_AGE = "36500d"
@@ -21,6 +21,8 @@ class DumpLoader:
     only the output of finished batches. Whatever a stopped batch left behind is never read.
     """
 
+    SCHEMA = f"file_name string, {PREPARED_SCHEMA}"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -39,11 +41,11 @@ class DumpLoader:
 
     def read(self) -> DataFrame:
         """The prepared comments, each with its ``file_name``."""
-        return self.spark.read.parquet(f"{self.folder}/prepared")
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/prepared")
 
     def describe_files(self, manifest: DataFrame) -> DataFrame:
         """What each loaded file, and each ``file_name`` in ``manifest``, gave to the table."""
-        figures = named(
+        figures = aliased(
             n_rows="count(target)",
             n_popular="count_if(target = 1)",
             sum_ups="coalesce(sum(ups), 0)",

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.functions.comments import HAS_TEXT, SUBREDDIT_NAME, popularity_label
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.models.named import NamedModel
 from plaudit.operators.fetches import FETCH_ORDER, feed_fetches, winning_fetches
 from plaudit.operators.hashed_features import EVERY_COMMENT, TextStatistics, bucket_statistics
-from plaudit.operators.prepare import prepare, prepare_unlabelled
+from plaudit.operators.prepare import PREPARED_SCHEMA, prepare, prepare_unlabelled
 from plaudit.runtime.parallel import run_together
-from plaudit.runtime.workspace import checkpoint
+from plaudit.runtime.workspace import cached, checkpoint
 from plaudit.sources.versions import KeyedTable, Versions
-from plaudit.streaming.sources import first_deliveries, start
+from plaudit.streaming.jobs import first_deliveries, start
 
 MESSAGE_KEY = "message_id"
 
@@ -27,6 +27,8 @@ MESSAGE_KEY = "message_id"
 class PreparedFeed:
     """A table of cleaned and labelled messages, free of redeliveries."""
 
+    SCHEMA = f"message_id bigint, sent_at timestamp, {PREPARED_SCHEMA}"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -37,7 +39,7 @@ class PreparedFeed:
         return start(writer, self.folder, interval)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/prepared")
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/prepared")
 
 
 class ScoredFeed:
@@ -55,7 +57,9 @@ class ScoredFeed:
         return start(messages.writeStream.foreachBatch(self.process), self.folder, interval)
 
     def process(self, messages: DataFrame, batch: int) -> None:
-        self.scores.write(self.model.score(messages, MESSAGE_KEY, ["id"]), batch)
+        # A large model reads its input more than once, which must not repeat the stateful step.
+        with cached(messages) as rows:
+            self.scores.write(self.model.score(rows, MESSAGE_KEY, ["id"]), batch)
 
     def read(self) -> DataFrame:
         return self.scores.read().drop("version")
@@ -124,7 +128,7 @@ class SubredditPopularity:
             """stack(2, 1, subreddit, target, -1, replaced.subreddit, replaced.target)
                AS (sign, subreddit, target)"""
         ).where("subreddit IS NOT NULL")
-        sums = named(
+        sums = aliased(
             n_comments="sum(sign)",
             n_labelled="sum(if(target IS NULL, 0, sign))",
             n_popular="sum(if(target = 1, sign, 0))",

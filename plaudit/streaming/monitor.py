@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.functions.probability import predicted_class
-from plaudit.functions.sql import named
+from plaudit.functions.sql import aliased
 from plaudit.functions.times import utc_date
 from plaudit.operators.diagnostics import IS_PROBABILITY
 from plaudit.operators.lookup import Lookup
 from plaudit.runtime.workspace import checkpoint
 from plaudit.sources.versions import KeyedTable
-from plaudit.streaming.sources import first_deliveries, start
+from plaudit.streaming.jobs import first_deliveries, start
 
 
 class DailyError:
@@ -21,7 +21,7 @@ class DailyError:
     SCHEMA = "model string, date date, n_rows bigint, n_wrong bigint, prob_sum double"
 
     def __init__(self, spark: SparkSession, folder: str, comments: DataFrame):
-        """Judge scores by the prepared ``comments``, whose labels are set aside once."""
+        """Check scores against the prepared ``comments``, whose labels are set aside once."""
         self.folder = folder
         self.labels = checkpoint(comments.selectExpr("record_id", "target"))
         self.totals = KeyedTable(spark, f"{folder}/totals", self.SCHEMA, ["model", "date"])
@@ -32,16 +32,16 @@ class DailyError:
 
     def process(self, scores: DataFrame, batch: int) -> None:
         # Summing before the join leaves a much-scored record one row per model and day.
-        day = named(date=utc_date("unix_seconds(scored_at)"))
-        calls = named(n="count(*)", n_predicted=f"sum({predicted_class()})", prob_sum="sum(prob)")
+        day = aliased(date=utc_date("unix_seconds(scored_at)"))
+        calls = aliased(n="count(*)", n_predicted=f"sum({predicted_class()})", prob_sum="sum(prob)")
         by_record = Lookup.of(scores.groupBy("record_id", "model", *day).agg(*calls))
-        sums = named(
+        sums = aliased(
             n_rows="sum(n)",
             n_wrong="sum(if(target = 1, n - n_predicted, n_predicted))",
             prob_sum="sum(prob_sum)",
         )
-        judged = self.labels.join(by_record.join_side, "record_id")
-        self.totals.add(judged.groupBy("model", "date").agg(*sums), batch)
+        labelled = self.labels.join(by_record.join_side, "record_id")
+        self.totals.add(labelled.groupBy("model", "date").agg(*sums), batch)
 
     def read(self) -> DataFrame:
         rates = ("n_wrong / n_rows AS mae", "prob_sum / n_rows AS mean_prob")

@@ -95,12 +95,12 @@ def comment(rng, number):
 
 
 def _feed(rng):
-    start = datetime(2012, 2, 1, tzinfo=UTC)
+    start, gap = datetime(2012, 2, 1, tzinfo=UTC), timedelta(minutes=45)
     messages = [
-        {"message_id": n, "sent_at": start + timedelta(minutes=45 * n), **comment(rng, 650 + n // 2)}
+        {"message_id": n, "sent_at": start + n * gap, **comment(rng, 650 + n // 2)}
         for n in range(200)
     ]
-    hot = next(message for message in messages if message["ups"] and "the" in (message["body"] or ""))
+    hot = next(row for row in messages if row["ups"] and "the" in (row["body"] or ""))
     delivered = messages + rng.choices(messages, k=20) + [hot] * 110
     rng.shuffle(delivered)
     return delivered
@@ -147,7 +147,9 @@ def _dump_lines(rng):
     lines = [json.dumps(_record(rng, n), ensure_ascii=n % 2 == 0) for n in range(500)]
     placed = [(rng.choice(FILE_NAMES[:3]), line) for line in (*lines, *lines[:9], *DAMAGED_LINES)]
     placed.append((FILE_NAMES[3], ""))
-    return [{"line_id": n, "file_name": name, "line": line} for n, (name, line) in enumerate(placed)]
+    return [
+        {"line_id": n, "file_name": name, "line": line} for n, (name, line) in enumerate(placed)
+    ]
 
 
 def _dump_files(rng):

@@ -147,7 +147,8 @@ class Linear:
     """A linear model over :class:`Features`."""
 
     def __init__(self, features, weights, intercept, floor=-math.inf):
-        self.features, self.weights, self.intercept, self.floor = features, weights, intercept, floor
+        self.features, self.weights = features, weights
+        self.intercept, self.floor = intercept, floor
 
     def log_odds(self, row):
         values = self.features(row).items()
@@ -210,7 +211,8 @@ def newton(vectors, targets, row_weights, width, penalty):
             bent = backward(p * (1 - p) * forward(direction)) + ridge * direction
             step = size / (direction @ bent)
             w, residual = w + step * direction, residual - step * bent
-            direction, size = residual + direction * (residual @ residual) / size, residual @ residual
+            direction = residual + direction * (residual @ residual) / size
+            size = residual @ residual
     raise AssertionError("Newton's method did not converge")
 
 

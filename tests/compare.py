@@ -33,4 +33,4 @@ def _close(a, b, rel, absolute):
 
 
 def _order(row):
-    return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    return [(x is None, round(x, 7) if isinstance(x, float) else x) for x in row]

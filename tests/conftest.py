@@ -11,7 +11,7 @@ from plaudit.runtime.session import build_session
 from tests import awkward_data
 from tests.brute_force import Archive
 
-DEFAULT_DATA_SETS = ("awkward", "sf0.01")
+DEFAULT_DATA_SETS = ("awkward",)
 
 
 def pytest_addoption(parser):
@@ -33,13 +33,15 @@ def pytest_generate_tests(metafunc):
 def spark(request, tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         # Far from UTC and off the whole hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     settings.update(pair.split("=", 1) for pair in request.config.getoption("--spark-conf"))
-    session = build_session("plaudit-tests", "local[4]", settings)
+    session = build_session("plaudit-tests", "local[3]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

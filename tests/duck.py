@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 
 import duckdb
 
 from plaudit.sources.tables import SCHEMAS
 from tests.compare import assert_rows
 
-QUERY_MODULES = ("loading", "preparation", "hashed", "named", "evaluation", "live", "studies")
 
-
-def all_queries():
-    """Every query with its SQL, or with None if it has none."""
-    for name in QUERY_MODULES:
-        module = importlib.import_module(f"plaudit.queries.{name}")
-        statements = importlib.import_module(f"plaudit.queries.{name}_sql")
-        for label, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not label.startswith("_"):
-                yield query, getattr(statements, label.upper(), None)
+def sql_of(query):
+    """The constant named after a query in the SQL module beside its own, if there is one."""
+    statements = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), None)
 
 
 def run_sql(sql, data_dir):

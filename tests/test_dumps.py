@@ -19,7 +19,8 @@ from tests import brute_force as brute
 from tests.compare import assert_rows, final_plan
 
 RECORDS = [
-    {"id": "a", "body": "Great post, thanks!", "ups": 5, "created_utc": 1293840000, "edited": False},
+    {"id": "a", "body": "Great post, thanks!", "ups": 5, "created_utc": 1293840000}
+    | {"edited": False, "gilded": 0, "stickied": False, "controversiality": 0},
     {"id": "b", "body": "Café déjà vu", "ups": 4, "created_utc": "1294012799"}
     | {"edited": 1294013099.0, "gilded": 2, "stickied": True, "controversiality": 1},
     {"id": "c", "body": "no", "ups": -3, "created_utc": 1294012800, "edited": True},
@@ -86,7 +87,7 @@ def test_a_line_is_parsed_once_however_many_filters_follow(spark, tmp_path):
     assert final_plan(comments).count("from_json") == 1
 
 
-def test_unpacked_pieces_join_up_to_the_original_files(spark, awkward_dir, tmp_path, many_partitions):
+def test_unpacked_pieces_join_up_to_the_files(spark, awkward_dir, tmp_path, many_partitions):
     folder = tmp_path / "with space"
     unpack_lines(read_table(spark, awkward_dir, "dump_lines"), str(folder))
     files = brute.grouped(brute.table(awkward_dir, "dump_lines"), lambda row: row["file_name"])
@@ -139,7 +140,8 @@ def test_conformed_exports_share_one_schema(spark, tmp_path):
     (exports / "bare.json").write_text('[{"body": "hello", "ups": 6}]')
     (exports / "refused.json").write_text('[{"body": "hello"}]')
     report = ingest.conform_exports(spark, str(exports), str(tmp_path))
-    assert_rows(report.select("file_name", "accepted"), [("bare.json", True), ("refused.json", False)])
+    decisions = report.select("file_name", "accepted")
+    assert_rows(decisions, [("bare.json", True), ("refused.json", False)])
     assert_rows(
         spark.read.parquet(str(tmp_path / "prepared")),
         [("bare.json", None, "hello", 6, None, None, 0, 0, 0, 0.0, 0, 0, 1)],

@@ -32,7 +32,7 @@ def counted(spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def noisy_examples():
+def noisy_rows():
     """Rows that no line separates. Index 0 is in every row, but is not among those to be fitted."""
     rng = random.Random(3)
     vectors = [{j: rng.gauss(0, 1) for j in [*rng.sample([1, 2, 3], 2), 0]} for _ in range(300)]
@@ -42,10 +42,10 @@ def noisy_examples():
 
 @pytest.mark.parametrize("form, limit", [(WeightArray, 100), (WeightTable, 1)])
 @pytest.mark.parametrize("c, balanced", [(0.1, True), (None, False)])
-def test_both_solvers_find_the_minimiser(spark, configure, noisy_examples, form, limit, c, balanced):
+def test_both_solvers_find_the_minimiser(spark, configure, noisy_rows, form, limit, c, balanced):
     configure({MAX_DENSE_FEATURES.key: limit})
-    vectors, targets = noisy_examples
-    rows = [(i, int(y), list(v), list(v.values())) for i, (v, y) in enumerate(zip(vectors, targets))]
+    vectors, targets = noisy_rows
+    rows = [(i, int(targets[i]), list(v), list(v.values())) for i, v in enumerate(vectors)]
     frame = small_table(spark, rows, EXAMPLES)
     problem = LogisticProblem(frame, range(1, 4), ClassCounts.of(frame), balanced)
     weights, intercept = problem.solve(c, max_iterations=100)

@@ -50,7 +50,8 @@ def test_conform_schema(spark, data_dir):
 
 
 def test_bernoulli_sample_takes_a_tenth_of_every_group(spark, data_dir, archive):
-    sampled = {r.record_id: r.sampled for r in preparation.bernoulli_sample(spark, data_dir).collect()}
+    marked = preparation.bernoulli_sample(spark, data_dir)
+    sampled = {row.record_id: row.sampled for row in marked.collect()}
     assert len(sampled) == len(archive.comments)
     groupings = (
         lambda row: None,
@@ -95,7 +96,7 @@ def test_stochastic_gradient_beats_five_full_steps_on_held_out_rows(spark, data_
 
     def held_out_loss(weights):
         margins = [
-            sum(weights.get(entry["bucket"], 0) * entry["value"] for entry in entries[r["record_id"]])
+            sum(weights.get(e["bucket"], 0) * e["value"] for e in entries[r["record_id"]])
             for r in archive.test
         ]
         return np.mean(np.logaddexp(0, margins) - np.array(margins) * targets)
@@ -132,8 +133,8 @@ def test_approx_vocabulary_size(spark, data_dir, archive):
         rows = groups[estimate["scope"], estimate["subreddit"]]
         sizes = Counter(" " in term for term in {t for r in rows for t in brute.terms(r["body"])})
         assert estimate["n_rows"] == len(rows)
-        for found, true in (estimate["est_words"], sizes[False]), (estimate["est_pairs"], sizes[True]):
-            assert abs(found - true) <= (max(0.1 * true, 3) if true else 0)
+        for name, true in ("est_words", sizes[False]), ("est_pairs", sizes[True]):
+            assert abs(estimate[name] - true) <= (max(0.1 * true, 3) if true else 0)
 
 
 def test_pruned_vocabulary(spark, data_dir, archive):
@@ -178,7 +179,8 @@ def scored(model, row):
 
 
 def test_named_naive_bayes(spark, data_dir, archive):
-    expected = [(r["record_id"], r["target"], *scored(archive.naive_bayes, r)) for r in archive.test]
+    model = archive.naive_bayes
+    expected = [(row["record_id"], row["target"], *scored(model, row)) for row in archive.test]
     assert_rows(named.named_naive_bayes(spark, data_dir), expected)
 
 

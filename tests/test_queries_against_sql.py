@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.duck import all_queries, assert_matches_sql
+from plaudit.queries.catalog import all_queries
+from tests.duck import assert_matches_sql, sql_of
 
-CASES = [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql]
+QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("query, sql", CASES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)

@@ -12,7 +12,8 @@ from tests.compare import assert_rows, final_plan
 
 
 def labelled(spark, n):
-    return spark.range(n).selectExpr("id AS record_id", "string(id) AS id", "int(id % 4 = 0) target")
+    columns = ("id AS record_id", "string(id) AS id", "int(id % 4 = 0) AS target")
+    return spark.range(n).selectExpr(*columns)
 
 
 @given(st.integers(0, 10**12), st.integers(0, 10**12))
@@ -31,7 +32,8 @@ def test_a_tied_place_goes_to_the_other_class():
 
 @pytest.mark.parametrize("n, fraction", [(0, 0.2), (1, 0.2), (8, 1.0), (8, 0.0), (400_000, 0.2)])
 def test_a_stratified_split_is_exact(spark, n, fraction):
-    test = sampling.stratified_split(labelled(spark, n), "record_id", fraction).where("split = 'test'")
+    rows = sampling.stratified_split(labelled(spark, n), "record_id", fraction)
+    test = rows.where("split = 'test'")
     places = math.ceil(n * fraction)
     assert ClassCounts.of(test) == (places * 3 // 4, math.ceil(places / 4))
 

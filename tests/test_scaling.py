@@ -18,7 +18,7 @@ def skewed_facts(spark):
     """A third of the keys are 'k0', a sixth null, a sixth 'unknown', and the rest distinct."""
     key = """CASE WHEN id % 3 = 0 THEN 'k0' WHEN id % 6 = 1 THEN NULL
                   WHEN id % 6 = 4 THEN 'unknown' ELSE concat('k', id) END"""
-    return spark.range(30_000).selectExpr("id", f"{key} AS key")
+    return spark.range(30_000, numPartitions=4).selectExpr("id", f"{key} AS key")
 
 
 @pytest.fixture

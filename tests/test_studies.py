@@ -56,7 +56,8 @@ def test_the_whole_study(spark, data_root, tmp_path, caplog):
 
 
 def test_hashed_models_report(spark, awkward_dir):
-    report = {row["model"]: row for row in rows_of(studies.hashed_models_report(spark, awkward_dir))}
+    result = studies.hashed_models_report(spark, awkward_dir)
+    report = {row["model"]: row for row in rows_of(result)}
     scores = run_sql(hashed_sql.NAIVE_BAYES, awkward_dir).to_pandas()
     assert report["naive_bayes"]["auc"] == pytest.approx(brute.auc(scores.target, scores.prob))
     assert report["naive_bayes"]["accuracy"] == pytest.approx((scores.target == scores.pred).mean())
@@ -93,7 +94,7 @@ def test_named_models_report_on_a_sample(spark, awkward_dir, tmp_path):
     assert_rows(report.where("label = '1'"), expected)
 
 
-def test_studies_refuse_an_input_without_votes_before_writing_anything(spark, awkward_dir, tmp_path):
+def test_studies_refuse_an_input_without_votes_before_writing(spark, awkward_dir, tmp_path):
     dump, output = tmp_path / "dump.jsonl", tmp_path / "out"
     dump.write_text('{"body": "no votes here"}')
     with pytest.raises(MissingColumnsError, match="ups"):

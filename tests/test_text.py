@@ -52,7 +52,8 @@ def test_words_fall_into_their_standard_murmur_buckets(spark):
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES.default, 0], ids=["broadcast", "joined"])
 def test_tfidf_drops_rare_and_common_terms_but_no_comment(spark, configure, limit):
     configure({MAX_BROADCAST_BYTES.key: limit})
-    rows = texts(spark, "the good good post", "the good post", "the bad post", "the bad cafe", "the")
+    bodies = ("the good good post", "the good post", "the bad post", "the bad cafe", "the")
+    rows = texts(spark, *bodies)
     terms = Lookup.of(learn_vocabulary(rows, n_train=5, min_df=2))
     assert_rows(
         terms.rows.select("term", "df"),
