@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("plaudit").setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options).show()
+    options.pop("command")(build_session(), **options).show(truncate=40)
 
 
 def run_study(

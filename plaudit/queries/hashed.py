@@ -51,8 +51,8 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's hashed word counts, weighted by inverse document frequency."""
-    rows = _counted_corpus(spark, data_dir)
-    return TextStatistics.fit(rows.where("split = 'train'")).tfidf(rows, ["record_id"])
+    rows = corpus(spark, data_dir)
+    return TextStatistics.fit(train_test_split(rows)[0]).tfidf(rows, ["record_id"])
 
 
 def one_hot_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def one_hot_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero slots of each comment's vector of text, subreddit and metadata."""
-    rows = _counted_corpus(spark, data_dir)
-    vectors = HashedFeatures.fit(rows.where("split = 'train'")).vectors(rows, ["record_id"])
+    rows = corpus(spark, data_dir)
+    vectors = HashedFeatures.fit(train_test_split(rows)[0]).vectors(rows, ["record_id"])
     slots = vectors.selectExpr("record_id", "inline(arrays_zip(indices, values)) AS (slot, value)")
     return slots.where("value <> 0").selectExpr("record_id", "int(slot) AS slot", "value")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,8 +29,16 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str = "plaudit", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Results do not depend on these settings, only costs do."""
-    builder = SparkSession.builder.appName(name)
+    """Start or join a session. Settings given here or to ``spark-submit`` beat the recommended.
+
+    Results do not depend on the recommended settings, only costs do.
+    """
+    chosen = dict(settings or {})
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        chosen["spark.master"] = master
+    # What spark-submit was told becomes visible only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    conf = SparkConf().setAppName(name).setAll(chosen.items())
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
