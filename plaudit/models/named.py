@@ -18,7 +18,7 @@ from plaudit.operators.named_features import NamedFeatures
 from plaudit.operators.sampling import ClassCounts
 from plaudit.runtime.parallel import map_together, run_together
 from plaudit.runtime.workspace import checkpoint
-from plaudit.sources.tables import small_table, write_table
+from plaudit.sources.tables import small_table
 
 # The weight of the loss against the penalty: the larger, the weaker the penalty.
 DEFAULT_C = 1.0
@@ -60,16 +60,16 @@ class NamedModel:
         return self.features.names().join(self.weights.table(), "index", "left").fillna(0)
 
     def save(self, folder: str) -> None:
-        """Store the model as Parquet tables in ``folder``; ``parameters`` is written last."""
+        """Store the model as Parquet tables in ``folder``, which must not hold one yet."""
         spark = self.features.spark
         run_together(
             spark,
             lambda: self.features.save(folder),
-            lambda: write_table(self.weights.table(), folder, "weights"),
+            lambda: self.weights.table().write.parquet(f"{folder}/weights"),
         )
         parameters = [(self.intercept, self.nonnegative)]
         schema = "intercept double, nonnegative boolean"
-        write_table(small_table(spark, parameters, schema), folder, "parameters")
+        small_table(spark, parameters, schema).write.parquet(f"{folder}/parameters")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NamedModel:

@@ -19,7 +19,7 @@ from plaudit.operators.vocabulary import (
     unit_tfidf,
 )
 from plaudit.runtime.parallel import map_together, run_together
-from plaudit.sources.tables import small_table, write_tables
+from plaudit.sources.tables import small_table
 
 # The numeric features before scaling, in the order of their indices. Here Monday is 0.
 NUMERIC = {
@@ -159,11 +159,11 @@ class NamedFeatures:
     def save(self, folder: str) -> None:
         """Store the features as Parquet tables in ``folder``."""
         tables = {
-            "scales": lambda: self.scales.to_table(self.spark),
-            "terms": lambda: self.terms.rows,
-            "categories": lambda: self.categories.rows,
+            "scales": self.scales.to_table(self.spark),
+            "terms": self.terms.rows,
+            "categories": self.categories.rows,
         }
-        write_tables(self.spark, tables, folder)
+        map_together(self.spark, lambda key: tables[key].write.parquet(f"{folder}/{key}"), tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NamedFeatures:

@@ -38,9 +38,10 @@ class LoadedDump(NamedTuple):
 def ingest_dump(
     spark: SparkSession, dump: str, output: str, multiline: bool | None = None
 ) -> LoadedDump:
-    """Prepare the comments of ``dump`` and store them as ``<output>/prepared``, replacing that.
+    """Prepare the comments of ``dump`` and store them as the table ``prepared`` in ``output``.
 
-    Ids in a dump can be absent or repeated, so each stored row gets a unique ``record_id``.
+    A rerun replaces the table. Ids in a dump can be absent or repeated, so each stored row gets a
+    unique ``record_id``.
     """
     prepared = prepare(dumps.read_dump(spark, dump, multiline))
     numbered = prepared.selectExpr("monotonically_increasing_id() AS record_id", "*")
@@ -59,7 +60,7 @@ def require_dump_columns(spark: SparkSession, dump: str, multiline: bool | None
 
 
 def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
-    """Count each file's lines by verdict, and copy malformed ones to ``<output>/quarantine``."""
+    """Count each file's lines by verdict, and keep malformed ones in the table ``quarantine``."""
     parsed = dumps.read_lines(spark, dump).selectExpr("*", f"{dumps.parse_line('text')} AS record")
     fields = parsed.selectExpr("file_name", "text", "record IS NOT NULL AS complete", "record.*")
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in VERDICTS.items())
@@ -81,7 +82,7 @@ def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
 def conform_exports(
     spark: SparkSession, exports: str, output: str, manifest: DataFrame | None = None
 ) -> DataFrame:
-    """Report each export's missing columns and store the usable comments as ``<output>/prepared``.
+    """Report each export's missing columns and store the usable comments as ``prepared``.
 
     A file without ``body`` or ``ups`` is refused; by the same token it has no usable comment. Spark
     does not read empty files, so pass a ``manifest`` of ``file_name`` to have them reported too.

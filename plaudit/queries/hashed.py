@@ -74,7 +74,7 @@ def assemble_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's score by an unpenalised logistic regression on the hashed features."""
-    rows = _counted_corpus(spark, data_dir)
+    rows = checkpoint(_counted_corpus(spark, data_dir))
     train = rows.where("split = 'train'")
     model = fit_logistic_regression(train, HashedFeatures.fit(train))
     return model.score(rows, ["record_id", "split", "target"]).drop("log_odds")
@@ -123,10 +123,11 @@ def top_hashed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradient_descent_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and weight size after each step of a run that is stopped midway and resumed."""
-    rows, folder = _counted_corpus(spark, data_dir), new_folder(spark, "descent")
-    TrainingRun(rows, folder).advance_to(PAUSE_STEP)
-    resumed = TrainingRun(rows, folder)
-    resumed.advance_to(STEPS)
+    folder = new_folder(spark, "descent")
+    with cached(_counted_corpus(spark, data_dir)) as rows:
+        TrainingRun(rows, folder).advance_to(PAUSE_STEP)
+        resumed = TrainingRun(rows, folder)
+        resumed.advance_to(STEPS)
     return resumed.loss_curve()
 
 
@@ -139,8 +140,8 @@ def stochastic_gradient_lr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counted_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All comments with their split, stored with word counts in place of their text."""
-    return checkpoint(with_word_counts(with_split(corpus(spark, data_dir))).drop("id", "body"))
+    """All comments with their split, and with word counts in place of their text."""
+    return with_word_counts(with_split(corpus(spark, data_dir))).drop("id", "body")
 
 
 def _descend(train: DataFrame) -> tuple[HashedModel, TextStatistics]:

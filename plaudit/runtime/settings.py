@@ -21,4 +21,4 @@ class Limit(NamedTuple):
 MAX_BROADCAST_BYTES = Limit("spark.plaudit.maxBroadcastBytes", 128 << 20)
 
 # The widest model given to MLlib, whose solver holds dense vectors of that length in memory.
-MAX_DENSE_FEATURES = Limit("spark.plaudit.maxDenseFeatures", 4 << 20)
+MAX_DENSE_FEATURES = Limit("spark.plaudit.maxDenseFeatures", 16 << 20)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plaudit.runtime.parallel import map_together
+from plaudit.sources.versions import complete_versions, write_next_version
 
 # A comment as fetched. Times and flags are text because they come in several spellings.
 COMMENT_FIELDS = (
@@ -46,13 +47,21 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``rows`` as the table ``name`` in ``folder`` and return the stored copy.
+    """Store ``rows`` as the result table ``name`` in ``folder`` and return the stored copy.
 
-    An earlier table of that name is replaced; nothing else in the folder is touched.
+    It replaces an earlier table of that name by becoming its newest version, once it is complete.
     """
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    stored = write_next_version(spark, rows.write.format("parquet"), f"{folder}/{name}")
+    return spark.read.schema(rows.schema).parquet(stored)
+
+
+def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The result table ``name`` in ``folder``, as the latest finished run left it."""
+    versions = complete_versions(spark, f"{folder}/{name}")
+    if not versions:
+        raise FileNotFoundError(f"{folder} holds no finished table {name}")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def write_tables(

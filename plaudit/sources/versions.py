@@ -1,8 +1,8 @@
-"""Parquet tables that change in numbered steps, each of which happens entirely or not at all.
+"""Tables that change in numbered steps, each of which happens entirely or not at all.
 
 Every write goes to a new folder and counts only once Spark has put its ``_SUCCESS`` marker there.
-Nothing is overwritten, so a job may stop at any moment and repeat a step. One job writes a table
-at a time.
+Nothing is overwritten or deleted, so a job may stop at any moment and repeat a step. One job writes
+a table at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.runtime.workspace import checkpoint
@@ -24,43 +24,59 @@ SNAPSHOT_INTERVAL = 16
 _VERSION_OF_FILE = r"/v([0-9]{10})-[0-9a-f]{32}/[^/]*$"
 
 
+def complete_versions(spark: SparkSession, path: str, pattern: str = "*") -> dict[int, str]:
+    """The folder of each complete version under ``path``, by rising number.
+
+    If a version was written twice, one of the attempts stands for it.
+    """
+    return {
+        int(found[1]): marker.removesuffix("/_SUCCESS")
+        for marker in matching(spark, f"{path}/v{pattern}-*/_SUCCESS")
+        if (found := re.search(_VERSION_OF_FILE, marker))
+    }
+
+
+def write_version(writer: DataFrameWriter, path: str, number: int) -> str:
+    """Save as version ``number`` under ``path``, and return its folder."""
+    folder = f"{path}/v{number:010d}-{uuid.uuid4().hex}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+    return folder
+
+
+def write_next_version(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
+    """Save as the version after the newest one under ``path``, and return its folder."""
+    return write_version(writer, path, max(complete_versions(spark, path), default=-1) + 1)
+
+
 @dataclass(frozen=True)
 class Versions:
-    """Numbered sets of rows with one schema, stored under ``path``."""
+    """Numbered sets of rows with one schema, stored as Parquet under ``path``."""
 
     spark: SparkSession
     path: str
     schema: str
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Store version ``number``. If it is written twice, readers see one of the attempts."""
-        folder = f"{self.path}/v{number:010d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        """Store version ``number``."""
+        write_version(rows.write.format("parquet"), self.path, number)
 
     def last(self) -> int:
         """The number of the newest complete version, or -1."""
-        return max(self._complete("*"), default=-1)
+        return max(complete_versions(self.spark, self.path), default=-1)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all, each with its ``version``."""
         if numbers is None:
-            folders = self._complete("*")
+            folders = complete_versions(self.spark, self.path)
         else:
             wanted = ",".join(f"{number:010d}" for number in numbers)
-            folders = self._complete(f"{{{wanted}}}") if numbers else {}
+            folders = complete_versions(self.spark, self.path, f"{{{wanted}}}") if numbers else {}
             if missing := sorted(set(numbers) - set(folders)):
                 raise FileNotFoundError(f"{self.path} lacks the versions {missing}")
         rows = self.spark.read.schema(self.schema).parquet(*folders.values())
         version = F.regexp_extract("_metadata.file_path", _VERSION_OF_FILE, 1)
         return rows.withColumn("version", version.cast("long"))
 
-    def _complete(self, numbers: str) -> dict[int, str]:
-        markers = matching(self.spark, f"{self.path}/v{numbers}-*/_SUCCESS")
-        return {
-            int(re.search(_VERSION_OF_FILE, marker)[1]): marker.removesuffix("/_SUCCESS")
-            for marker in markers
-        }
-
 
 class KeyedTable:
     """A table with one row per key, changed by upserts that are numbered from 0 without gaps.

@@ -41,7 +41,8 @@ def spark(request, tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     settings.update(pair.split("=", 1) for pair in request.config.getoption("--spark-conf"))
-    session = build_session("plaudit-tests", "local[3]", settings)
+    # Three cores, and a second attempt for a task that fails.
+    session = build_session("plaudit-tests", "local[3,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from plaudit import cli
+from plaudit.sources.tables import read_result
 from tests import brute_force as brute
 from tests.compare import assert_rows
 
@@ -34,14 +35,14 @@ def test_train_then_score(spark, awkward_dir, tmp_path):
     raw = brute.table(awkward_dir, "forum_comments")
     exact = brute.naive_bayes(brute.prepared(raw))
     assert_rows(
-        spark.read.parquet(str(tmp_path / "scores")).select("record_id", "prob"),
+        read_result(spark, str(tmp_path), "scores").select("record_id", "prob"),
         [(row["record_id"], exact.prob(row)) for row in brute.prepared(raw, labelled=False)],
     )
 
 
 def test_a_query_is_stored_and_shown(spark, awkward_dir, tmp_path, capsys):
     cli.main(["query", "row_counts", awkward_dir, str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path / "row_counts")).first().n_raw == 700
+    assert read_result(spark, str(tmp_path), "row_counts").first().n_raw == 700
     assert "n_tombstone" in capsys.readouterr().out
 
 

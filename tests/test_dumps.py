@@ -7,12 +7,13 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from plaudit.operators.diagnostics import with_context
 from plaudit.operators.prepare import MissingColumnsError, prepare
 from plaudit.plans import ingest
 from plaudit.sources.dumps import read_dump
-from plaudit.sources.tables import SCHEMAS, read_table, small_table
+from plaudit.sources.tables import SCHEMAS, read_result, read_table, small_table
 from plaudit.sources.unpack import unpack_files, unpack_lines
 from plaudit.streaming.dump_loader import DumpLoader
 from tests import brute_force as brute
@@ -106,17 +107,32 @@ def test_unpacking_refuses_a_name_that_leaves_the_folder(spark, tmp_path):
         unpack_files(files, str(tmp_path))
 
 
-def test_a_second_ingest_replaces_the_table_and_nothing_else(spark, tmp_path, caplog):
+def test_a_retried_task_leaves_each_file_once_and_whole(spark, tmp_path, configure):
+    def fail_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 30 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    files = spark.range(40, numPartitions=1).selectExpr(
+        "concat(id, '.json') AS file_name", "repeat('x', 100000) AS content"
+    )
+    assert unpack_files(files.mapInArrow(fail_on_first_attempt, files.schema), str(tmp_path)) == 40
+    assert [path.stat().st_size for path in tmp_path.rglob("*.json")] == [100_000] * 40
+
+
+def test_a_second_ingest_replaces_the_table_but_deletes_nothing(spark, tmp_path, caplog):
     dump, output = tmp_path / "dump.jsonl", tmp_path / "out"
     dump.write_text(LINES)
     ingest.ingest_dump(spark, str(dump), str(output))
-    (output / "notes.txt").write_text("keep me")
+    before = set(output.rglob("*"))
     dump.write_text(json.dumps(RECORDS[0]))
     with caplog.at_level(logging.INFO, "plaudit"):
         loaded = ingest.ingest_dump(spark, str(dump), str(output))
-    assert loaded.n_rows == spark.read.parquet(str(output / "prepared")).count() == 1
+    assert loaded.n_rows == read_result(spark, str(output), "prepared").count() == 1
     assert "Loaded 1 comments" in caplog.text
-    assert (output / "notes.txt").exists()
+    assert before < set(output.rglob("*"))
 
 
 def test_a_dump_is_refused_only_if_no_record_has_a_required_key(spark, tmp_path):
@@ -130,7 +146,7 @@ def test_a_dump_is_refused_only_if_no_record_has_a_required_key(spark, tmp_path)
 def test_malformed_lines_are_quarantined_unchanged(spark, tmp_path):
     (tmp_path / "dump.jsonl").write_text(f"{LINES}\n\n{CUT_OFF}\n  null ")
     ingest.validate_dump(spark, str(tmp_path / "dump.jsonl"), str(tmp_path / "out"))
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    quarantine = read_result(spark, str(tmp_path / "out"), "quarantine")
     assert_rows(quarantine, [("dump.jsonl", line) for line in (CUT_OFF, CUT_OFF, "  null ")])
 
 
@@ -143,7 +159,7 @@ def test_conformed_exports_share_one_schema(spark, tmp_path):
     decisions = report.select("file_name", "accepted")
     assert_rows(decisions, [("bare.json", True), ("refused.json", False)])
     assert_rows(
-        spark.read.parquet(str(tmp_path / "prepared")),
+        read_result(spark, str(tmp_path), "prepared"),
         [("bare.json", None, "hello", 6, None, None, 0, 0, 0, 0.0, 0, 0, 1)],
     )
 

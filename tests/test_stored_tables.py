@@ -1,18 +1,17 @@
-"""Tables that jobs change in place: upserts, merges and monthly extracts."""
+"""Tables that change from run to run: upserts, merges and monthly extracts."""
 
-import json
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from plaudit.plans.archive import CurrentComments, extract_period
+from plaudit.plans.archive import CurrentComments, extract_period, read_extract
 from plaudit.queries import loading_sql
 from plaudit.sources import versions
 from plaudit.sources.tables import read_table, small_table
 from plaudit.sources.versions import KeyedTable
 from tests import brute_force as brute
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.duck import assert_matches_sql
 
 TOTALS = "name string, n bigint"
@@ -59,14 +58,15 @@ def test_merges_can_come_in_any_order_and_be_repeated(spark, awkward_dir, tmp_pa
 
 def test_an_extract_replaces_only_the_months_it_writes(spark, awkward_dir, tmp_path):
     def stored(month):
-        files = (tmp_path / f"month={month}").glob("part-*")
-        lines = (line for file in files for line in file.read_bytes().splitlines())
-        return sorted(map(json.loads, lines), key=lambda row: row["record_id"])
+        rows = read_extract(spark, str(tmp_path)).where(f"month = '{month}'")
+        return rows_of(rows.drop("month").orderBy("record_id"))
 
     archive = read_table(spark, awkward_dir, "forum_comments")
     extract_period(archive, str(tmp_path), date(2010, 12, 1), date(2011, 2, 1))
+    folders = {file.parent.name for file in tmp_path.rglob("part-*.json")}
+    assert folders == {"month=2010-12", "month=2011-01"}
     december = [
-        {key: value for key, value in row.items() if value is not None}
+        row
         for row in brute.table(awkward_dir, "forum_comments")
         if 1291161600 <= (brute.seconds(row["created_utc"]) or 0) < 1293840000
     ]
@@ -75,4 +75,4 @@ def test_an_extract_replaces_only_the_months_it_writes(spark, awkward_dir, tmp_p
 
     extract_period(archive.where("ups >= 5"), str(tmp_path), date(2011, 1, 1), date(2011, 2, 1))
     assert stored("2010-12") == december
-    assert stored("2011-01") == [row for row in january if row.get("ups", 0) >= 5] != january
+    assert stored("2011-01") == [row for row in january if (row["ups"] or 0) >= 5] != january
