@@ -155,7 +155,8 @@ class Linear:
         return self.intercept + math.fsum(self.weights[f] * max(x, self.floor) for f, x in values)
 
     def prob(self, row):
-        return sigmoid(self.log_odds(row))
+        # Scores that are equal on paper can differ in their last bit, which would break their tie.
+        return sigmoid(round(self.log_odds(row), 11))
 
 
 def naive_bayes(train):
