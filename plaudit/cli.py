@@ -20,6 +20,7 @@ from plaudit.operators.sampling import with_row_key
 from plaudit.plans import archive, ingest, study
 from plaudit.queries.catalog import all_queries
 from plaudit.runtime.session import build_session
+from plaudit.sources.filesystem import matching
 from plaudit.sources.tables import write_table
 from plaudit.streaming import feed
 from plaudit.streaming.dump_loader import DumpLoader
@@ -77,7 +78,9 @@ def run_merge(spark: SparkSession, fetches: str, output: str) -> DataFrame:
 
 
 def run_train(spark: SparkSession, comments: str, output: str, kind: str) -> DataFrame:
-    """Fit an explainable model on a whole archive and store it."""
+    """Fit an explainable model on a whole archive and store it in a new folder."""
+    if matching(spark, f"{output}/*"):
+        raise FileExistsError(f"{output} is not empty")
     train = prepare(with_row_key(spark.read.parquet(comments)), ["record_id"])
     model = MODELS[kind](TrainingSet.encode(train, "record_id"))
     model.save(output)

@@ -35,7 +35,6 @@ def spark(request, tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         # Far from UTC and off the whole hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -44,6 +43,8 @@ def spark(request, tmp_path_factory):
     # Three cores, and a second attempt for a task that fails.
     session = build_session("plaudit-tests", "local[3,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

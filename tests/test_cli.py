@@ -31,6 +31,8 @@ def test_a_command_receives_exactly_its_parameters(name):
 def test_train_then_score(spark, awkward_dir, tmp_path):
     table, model = f"{awkward_dir}/forum_comments.parquet", str(tmp_path / "model")
     cli.main(["train", table, model, "--kind", "naive-bayes"])
+    with pytest.raises(FileExistsError):
+        cli.main(["train", table, model])
     cli.main(["score", model, table, str(tmp_path)])
     raw = brute.table(awkward_dir, "forum_comments")
     exact = brute.naive_bayes(brute.prepared(raw))

@@ -99,16 +99,28 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = new_folder(spark, "job"), new_folder(spark, "job")
-    assert first != second
-    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING))
+def stand_in_session(master, settings):
+    """Just enough of a session to choose a shared folder."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_scratch_folders_and_checkpoints_lie_in_the_configured_folder():
+    session = stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
+    first, second = new_folder(session, "job"), new_folder(session, "job")
+    assert first != second and first.startswith("hdfs:///shared/job-")
+    assert session.sparkContext.getCheckpointDir() == "hdfs:///shared"
 
 
-def test_a_cluster_gets_no_machine_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_machine_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = stand_in_session("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) == str(next(tmp_path.iterdir()))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(stand_in_session("yarn", {}))
 
 
 def test_a_cache_ends_with_its_block_unless_the_caller_owns_it(spark):
