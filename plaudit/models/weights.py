@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.sql import aliased
 from plaudit.operators.lookup import Lookup
 from plaudit.runtime.settings import MAX_DENSE_FEATURES
+from plaudit.runtime.workspace import checkpoint
 
 
 class Weights(Protocol):
@@ -65,6 +66,9 @@ class WeightTable:
         return self.lookup.rows
 
     def dot(self, vectors: DataFrame, keep: Sequence[str], parts: Mapping[str, range]) -> DataFrame:
+        if not self.lookup.fits:
+            # A lookup in so large a table reads its input several times.
+            vectors = checkpoint(vectors)
         entries = vectors.selectExpr(
             *keep, "inline_outer(arrays_zip(indices, values)) AS (index, value)"
         )
