@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +38,27 @@ def sliding_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def row_hashes(matrix: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row."""
+    return mix(matrix.astype(np.uint64) @ (mix(np.arange(matrix.shape[1])) | 1))
+
+
+def octets(values: np.ndarray) -> np.ndarray:
+    """A matrix with the bytes of one value, or of one row of values, in each row."""
+    width = values.itemsize * math.prod(values.shape[1:])
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), width)
+
+
+def strings(matrix: np.ndarray) -> np.ndarray:
+    """Each row of a byte matrix as one string, so that rows can be sorted and compared."""
+    return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}")[:, 0]
+
+
+def stretches(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` symbols from each start, with zeros beyond both ends."""
+    return sliding_window_view(np.pad(symbols, width), width)[starts + width]
+
+
 def sliding_minimum(numbers: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive numbers, in ``log(width)`` passes."""
     covered = 1

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from plaudit.llm.arrays import mix, sliding_hashes
-from plaudit.llm.texts import ASCII_CASELESS, split_words
+from plaudit.llm.texts import ASCII_CASELESS, Words
 
 BIN_BITS = 8
 N_BINS = 1 << BIN_BITS
@@ -52,7 +52,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
     A text with fewer words than a shingle has its whole word sequence as its only shingle.
     """
-    words = split_words(texts, ASCII_CASELESS)
+    words = Words(texts, ASCII_CASELESS)
     hashes = sliding_hashes(words.hashes, shingle_words)
     sets = []
     for start, count in zip(words.bounds.tolist(), words.counts.tolist()):

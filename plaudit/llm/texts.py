@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plaudit.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges, sliding_hashes
+from plaudit.llm.arrays import mix, owners, portions, ranges, sliding_hashes
 
 # What separates words: the space and the controls from tab to carriage return.
 WHITESPACE = " \t\n\v\f\r"
@@ -29,25 +29,46 @@ ASCII_CASELESS = VERBATIM.lower()
 ALPHANUMERIC = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", ASCII_CASELESS)
 
 _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
-_UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+
+# The first bytes of kana and Chinese characters, which take three bytes each in UTF-8.
+_UNSPACED_LEADS = range(0xE3, 0xEA)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-class Words(NamedTuple):
-    """The words of some texts in reading order. Text ``i`` has ``bounds[i]:bounds[i + 1]``.
+class Words:
+    """The words of a batch of texts in reading order. Text ``i`` has ``bounds[i]:bounds[i + 1]``.
 
-    ``starts`` are byte positions in the texts laid end to end.
+    A word is a run of bytes that the table ``spelling`` does not turn into spaces. ``starts`` and
+    ``ends`` are positions in ``data``, the texts laid end to end. A null text has no words.
     """
 
-    hashes: np.ndarray
-    starts: np.ndarray
-    bounds: np.ndarray
-
-    @property
-    def counts(self) -> np.ndarray:
-        """The number of words in each text."""
-        return np.diff(self.bounds)
+    def __init__(self, texts: pa.Array, spelling: bytes = VERBATIM, split_unspaced: bool = False):
+        data, self.text_bounds = flatten(texts)
+        padded = b" " + data.translate(spelling) + b" " * 8
+        self.data = np.frombuffer(padded, np.uint8, len(data), offset=1)
+        self._octets = np.ndarray(len(data), "<u8", padded, offset=1, strides=(1,))
+
+        in_word = np.frombuffer(padded, np.uint8, len(data) + 2) != ord(" ")
+        is_edge = in_word[1:] != in_word[:-1]
+        is_edge[self.text_bounds] = True
+        if split_unspaced:
+            leads = np.flatnonzero(self.data - _UNSPACED_LEADS.start < len(_UNSPACED_LEADS))
+            is_edge[leads] = is_edge[leads + 3] = True
+        self.starts = np.flatnonzero(is_edge & in_word[1:])
+        self.ends = np.flatnonzero(is_edge & in_word[:-1])
+        self.bounds = np.searchsorted(self.starts, self.text_bounds)
+        self.counts = np.diff(self.bounds)
+        self.hashes = self._hash_words()
+
+    @classmethod
+    def plain(cls, texts: pa.Array) -> Words:
+        """The words of valid strings without regard to case or punctuation, in any script.
+
+        In Chinese and Japanese, which are written without spaces, each character is a word.
+        """
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
+        return cls(spaced, ALPHANUMERIC, split_unspaced=True)
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the first word and the hash of every ``n`` consecutive words of one text."""
@@ -56,6 +77,39 @@ class Words(NamedTuple):
         rows = np.repeat(np.arange(len(counts)), counts)
         return rows, firsts, sliding_hashes(self.hashes, n)[firsts]
 
+    def stems(self, n_bytes: int) -> np.ndarray:
+        """A hash of each word's first ``n_bytes``, at most 8. It never equals a word's own hash."""
+        return mix(self._read(self.starts, np.minimum(self.ends, self.starts + n_bytes)))
+
+    def char_spans(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words ``firsts[i]:ends[i]`` lie in their own text, in code points."""
+        continuations = np.flatnonzero(self.data >> 6 == 2)
+        origins = self.text_bounds[owners(self.bounds, firsts)]
+        places = np.stack([origins, self.starts[firsts], self.ends[ends - 1]])
+        origins, starts, stops = places - np.searchsorted(continuations, places)
+        return starts - origins, stops - origins
+
+    def _read(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Up to eight bytes from each start, as a number."""
+        return self._octets[starts] & _LOW_BYTES.take(ends - starts, mode="clip")
+
+    def _hash_words(self) -> np.ndarray:
+        lengths = self.ends - self.starts
+        hashes = mix(self._read(self.starts, self.ends)) + lengths.view(np.uint64)
+        long = np.flatnonzero(lengths > 8)
+        n_reads = (lengths[long] - 1) // 8
+        words, skips = np.repeat(long, n_reads), 8 * ranges(np.ones_like(long), n_reads)
+        rest = self._read(self.starts[words] + skips, self.ends[words])
+        np.add.at(hashes, words, mix(rest + mix(skips)))
+        return mix(hashes)
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lower-cased and all other characters unchanged."""
+    # lower() is much faster than translate(), but beyond ASCII it changes more than A-Z.
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
+
 
 def flatten(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts laid end to end, and their bounds. A null text is empty."""
@@ -65,25 +119,9 @@ def flatten(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, spelling: bytes = VERBATIM) -> Words:
-    """The runs of bytes that the table ``spelling`` does not turn into spaces."""
-    data, bounds = flatten(texts)
-    data = data.translate(spelling)
-    in_word = np.frombuffer(b" " + data + b" ", np.uint8) != ord(" ")
-    is_edge = in_word[1:] != in_word[:-1]
-    is_edge[bounds] = True
-    edges = np.flatnonzero(is_edge)
-    starts, ends = edges[in_word[edges + 1]], edges[in_word[edges]]
-    return Words(_hash_spans(data, starts, ends - starts), starts, np.searchsorted(starts, bounds))
-
-
-def plain_words(texts: pa.Array) -> Words:
-    """The words of valid strings without regard to case or punctuation, in any script.
-
-    In Chinese and Japanese, which are written without spaces, each character is a word.
-    """
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
-    return split_words(pc.replace_substring_regex(spaced, _UNSPACED_SCRIPT, r" \0 "), ALPHANUMERIC)
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """Each text as UTF-8 bytes. A null text is empty."""
+    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
 def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +145,11 @@ def struct_of(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, PORTION_BYTES)
+def structs_by_row(rows: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list of structs per row. Entry ``i`` goes to row ``rows[i]``; rows must rise."""
+    offsets = pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, struct_of(**fields))
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash non-empty spans, reading eight bytes at a time. Most words need a single read."""
-    octets = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
-    long = np.flatnonzero(lengths > 8)
-    n_reads = (lengths[long] - 1) // 8
-    spans, skips = np.repeat(long, n_reads), 8 * ranges(np.ones_like(long), n_reads)
-    rest = octets[starts[spans] + skips] & _LOW_BYTES[np.minimum(lengths[spans] - skips, 8)]
-    placed = mix(mix(rest) + skips.view(np.uint64) * GOLDEN)
-    hashes[long] += np.add.reduceat(placed, bounds_of(n_reads)[:-1])
-    return mix(hashes)
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, PORTION_BYTES)
