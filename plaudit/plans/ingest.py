@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.functions.comments import HAS_VOTES, IS_CLEAN, IS_TOMBSTONE
+from plaudit.functions.comments import HAS_VOTES, IS_CLEAN, IS_TOMBSTONE, POPULAR_UPS
 from plaudit.functions.sql import aliased
 from plaudit.operators.prepare import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, prepare, require_columns
 from plaudit.runtime.workspace import cached, checkpoint
@@ -36,14 +36,18 @@ class LoadedDump(NamedTuple):
 
 
 def ingest_dump(
-    spark: SparkSession, dump: str, output: str, multiline: bool | None = None
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    multiline: bool | None = None,
+    min_ups: int = POPULAR_UPS,
 ) -> LoadedDump:
     """Prepare the comments of ``dump`` and store them as the table ``prepared`` in ``output``.
 
     A rerun replaces the table. Ids in a dump can be absent or repeated, so each stored row gets a
-    unique ``record_id``.
+    unique ``record_id``. A comment is popular from ``min_ups`` up-votes.
     """
-    prepared = prepare(dumps.read_dump(spark, dump, multiline))
+    prepared = prepare(dumps.read_dump(spark, dump, multiline), min_ups=min_ups)
     numbered = prepared.selectExpr("monotonically_increasing_id() AS record_id", "*")
     comments = write_table(numbered, output, "prepared")
     n_rows = comments.count()
@@ -61,6 +65,7 @@ def require_dump_columns(spark: SparkSession, dump: str, multiline: bool | None
 
 def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """Count each file's lines by verdict, and keep malformed ones in the table ``quarantine``."""
+    dumps.require_visible(spark, dump)
     parsed = dumps.read_lines(spark, dump).selectExpr("*", f"{dumps.parse_line('text')} AS record")
     fields = parsed.selectExpr("file_name", "text", "record IS NOT NULL AS complete", "record.*")
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in VERDICTS.items())

@@ -7,10 +7,13 @@ value loses just its own field, and an absent key can be told from a null one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.json_fields import json_epoch_seconds, json_flag, json_integer, json_string
 from plaudit.runtime.parallel import spread
+from plaudit.sources.file_names import hidden_dumps, original_name
 
 # The keys of a comment record, and how each is typed.
 FIELD_READERS = {
@@ -39,6 +42,13 @@ STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fals
 # Spark applies a filter on file names to the listing, so other files are never opened.
 IS_EXPORT = "endswith(_metadata.file_name, '.json')"
 
+# An id that no dump holds.
+_END_MARK = uuid.uuid4().hex
+
+
+class HiddenFilesError(ValueError):
+    """A dump has files that Spark would pass over in silence."""
+
 
 def read_dump(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """One typed row per record of a file, folder or glob, with the name of its file.
@@ -51,6 +61,7 @@ def read_dump(spark: SparkSession, path: str, multiline: bool | None = None) ->
 
 def read_records(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Like :func:`read_dump`, but each field is a variant, null only if its key is absent."""
+    require_visible(spark, path)
     if multiline:
         whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         return file_records(named_text(whole))
@@ -60,6 +71,12 @@ def read_records(spark: SparkSession, path: str, multiline: bool | None = None)
     return line_records(lines).unionByName(file_records(read_exports(spark, path)))
 
 
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Refuse a dump with files that start with ``_`` or ``.``, rather than read part of it."""
+    if hidden := hidden_dumps(spark, path):
+        raise HiddenFilesError(f"Rename the {len(hidden)} files that Spark hides, like {hidden[0]}")
+
+
 def read_lines(spark: SparkSession, path: str, files: str = "true") -> DataFrame:
     """``(file_name, text)`` for every line of the ``files`` under ``path``.
 
@@ -79,7 +96,7 @@ def named_text(scan: DataFrame, text: str = "value") -> DataFrame:
     """``(file_name, text)`` from a batch or streaming file scan."""
     # The name comes percent-encoded, with any plus sign standing for itself.
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return scan.selectExpr(f"{name} AS file_name", f"{text} AS text")
+    return scan.selectExpr(f"{original_name(name)} AS file_name", f"{text} AS text")
 
 
 def parse_file(text: str) -> str:
@@ -89,9 +106,10 @@ def parse_file(text: str) -> str:
 
 def parse_line(line: str) -> str:
     """The record on a line, or null unless the line is exactly one complete JSON object."""
-    # The parser ignores what follows a complete value. As the first of two array elements, the
-    # line has to parse right to its end.
-    elements = _parse(f"concat('[', {line}, ',{{}}]')", "size(found) = 2")
+    # The parser ignores what follows a complete value. If it gets to a marked record behind the
+    # line as the second element of an array, it has read the line right to its end.
+    marked = f"""concat('[', {line}, ',{{"id":"{_END_MARK}"}}]')"""
+    elements = _parse(marked, f"size(found) = 2 AND string(get(found, 1).id) = '{_END_MARK}'")
     return f"get({elements}, 0)"
 
 

@@ -17,6 +17,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,8 +1,9 @@
 """Restoring landed dumps to files under their own names.
 
 Spark's writers choose their own file names, so tasks write these files through Arrow's file
-systems. Each is written under a hidden name and then moved into place: a task that is lost and run
-again leaves neither half a file nor a second copy. Every call writes into a subfolder of its own.
+systems. Each is written under a hidden name and then moved into place, and its path follows from
+its rows alone. So whatever is run again, a task or a whole call, leaves neither half a file nor a
+second copy.
 """
 
 from __future__ import annotations
@@ -11,63 +12,96 @@ import gzip
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
+from posixpath import dirname
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.sources.file_names import stored_name
 from plaudit.sources.filesystem import qualified
 
+# A piece of a file holds the lines of one stretch of this many line ids.
+IDS_PER_PIECE = 500_000
 
-def unpack_lines(lines: DataFrame, folder: str) -> int:
+# Whole files are dealt over this many subfolders.
+N_SUBFOLDERS = 16
+
+
+def unpack_lines(lines: DataFrame, folder: str, ids_per_piece: int = IDS_PER_PIECE) -> int:
     """Write ``(line_id, file_name, line)`` rows as files, gzipped if named ``.gz``.
 
-    A file too large for one task comes out as consecutive pieces of the same name in different
-    subfolders, so it can be read in parallel even if compressed. Returns the number of pieces.
+    A large file comes out as consecutive pieces of the same name in different subfolders, so it can
+    be read in parallel even if compressed. Returns the number of pieces.
     """
-    ordered = lines.orderBy("file_name", "line_id")
-    return _unpack(ordered.select("file_name", F.concat("line", F.lit("\n")).alias("text")), folder)
+    piece = f"(line_id - pmod(line_id, {ids_per_piece:d})) div {ids_per_piece:d}"
+    pieces = lines.selectExpr("*", f"format_string('lines-%015d', {piece}) AS subfolder")
+    key = ("subfolder", "file_name")
+    ordered = pieces.repartition(*key).sortWithinPartitions(*key, "line_id")
+    return _unpack(ordered.withColumn("text", F.concat("line", F.lit("\n"))), folder)
 
 
 def unpack_files(files: DataFrame, folder: str) -> int:
     """Write ``(file_name, content)`` rows as one file each. Returns the number of files."""
-    return _unpack(files.select("file_name", F.col("content").alias("text")), folder)
+    subfolder = f"concat('files-', pmod(xxhash64(file_name), {N_SUBFOLDERS})) AS subfolder"
+    return _unpack(files.selectExpr(subfolder, "file_name", "content AS text"), folder)
 
 
 def _unpack(texts: DataFrame, folder: str) -> int:
     # Arrow knows Hadoop's "s3a" scheme as "s3".
-    uri = qualified(texts.sparkSession, f"{folder}/{uuid.uuid4().hex}").replace("s3a:", "s3:", 1)
+    uri = qualified(texts.sparkSession, folder).replace("s3a:", "s3:", 1)
     filesystem, root = FileSystem.from_uri(uri)
     filesystem.create_dir(root)
-    chunks = texts.withColumn("text", F.col("text").cast("binary"))
+    chunks = texts.selectExpr("concat(subfolder, '/', file_name) AS file", "binary(text) AS text")
     written = chunks.mapInArrow(partial(_write_partition, uri), "n_files bigint")
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = FileSystem.from_uri(uri)
-    folder = f"{root}/part-{TaskContext.get().partitionId():05d}"
-    filesystem.create_dir(folder)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     n_files = 0
-    for name, chunks in groupby(rows, key=itemgetter(0)):
-        _write_file(filesystem, folder, name, map(itemgetter(1), chunks))
+    for file, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+        subfolder, name = file.split("/", 1)
+        path = f"{root}/{subfolder}/{stored_name(name)}"
+        _write_file(filesystem, path, map(itemgetter(1), chunks))
         n_files += 1
     yield pa.record_batch({"n_files": [n_files]})
 
 
-def _write_file(filesystem: FileSystem, folder: str, name: str, chunks: Iterable[bytes]) -> None:
-    if "/" in name or name.startswith((".", "_")):
-        raise ValueError(f"{name!r} is a path, or a name that Spark's readers would skip")
-    draft = f"{folder}/.{uuid.uuid4().hex}"
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The texts of consecutive rows of one file, as the single buffer that they are in Arrow."""
+    for batch in batches:
+        texts, files = batch["text"].cast(pa.large_binary()), pc.run_end_encode(batch["file"])
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset + np.append(0, files.run_ends)]
+        yield from zip(files.values.to_pylist(), (data[a:b] for a, b in pairwise(ends)))
+
+
+def _write_file(filesystem: FileSystem, path: str, chunks: Iterable[pa.Buffer]) -> None:
+    """Write a file unless it is there. It is an error if one of another size is."""
+    filesystem.create_dir(dirname(path))
+    draft = f"{dirname(path)}/.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
-        if name.endswith(".gz"):
-            with gzip.GzipFile(name, "wb", compresslevel=1, fileobj=file) as packed:
+        if path.endswith(".gz"):
+            with gzip.GzipFile("", "wb", compresslevel=1, fileobj=file, mtime=0) as packed:
                 packed.writelines(chunks)
         else:
             file.writelines(chunks)
-    filesystem.move(draft, f"{folder}/{name}")
+    if not filesystem.get_file_info(path).is_file:
+        filesystem.move(draft, path)
+        return
+    is_same = _summary(filesystem, draft, path) == _summary(filesystem, path, path)
+    filesystem.delete_file(draft)
+    if not is_same:
+        raise FileExistsError(f"{path} is there already, with other content")
+
+
+def _summary(filesystem: FileSystem, path: str, name: str) -> int | bytes:
+    """A file's size or, for gzip, its trailer: the checksum and the size of what it holds."""
+    with filesystem.open_input_file(path) as file:
+        return file.read_at(8, file.size() - 8) if name.endswith(".gz") else file.size()

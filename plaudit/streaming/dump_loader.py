@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.functions.sql import aliased
 from plaudit.operators.prepare import PREPARED_SCHEMA, prepare
 from plaudit.sources.dumps import line_records, named_text, typed_records
-from plaudit.streaming.jobs import MAX_BATCH_BYTES, start
+from plaudit.sources.file_names import hidden_dumps
+from plaudit.streaming.jobs import MAX_BATCH_BYTES, arriving_files, start
 
-# Spark would skip files a week older than the newest, but a copied dump may keep its old date.
-MAX_FILE_AGE = "36500d"
+log = logging.getLogger(__name__)
 
 
 class DumpLoader:
@@ -31,9 +33,9 @@ class DumpLoader:
         self, inbox: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> StreamingQuery:
         """Load the files under ``inbox`` that no earlier run has finished."""
-        reader = self.spark.readStream.options(
-            maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE
-        )
+        for path in hidden_dumps(self.spark, inbox):
+            log.warning("%s is not loaded for as long as its name starts with _ or .", path)
+        reader = arriving_files(self.spark, max_batch_bytes)
         lines = named_text(reader.text(inbox, recursiveFileLookup=True))
         comments = prepare(typed_records(line_records(lines)), ["file_name"])
         writer = comments.writeStream.format("parquet").option("path", f"{self.folder}/prepared")

@@ -9,7 +9,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from plaudit.operators.sampling import SEED
 from plaudit.sources.tables import SCHEMAS
@@ -17,6 +17,9 @@ from plaudit.sources.tables import SCHEMAS
 # A backlog is worked off in batches of at most about this size.
 MAX_BATCH_BYTES = 64 << 30
 
+# Spark would skip files a week older than the newest, but a late file may keep its old date.
+MAX_FILE_AGE = "36500d"
+
 REPLAY_DELIVERIES = 3
 
 
@@ -30,12 +33,16 @@ class StreamJob(Protocol):
         """The table as of the last finished batch."""
 
 
+def arriving_files(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file, whatever its date."""
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
+
+
 def read_stream(
     spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files arriving in ``inbox``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(inbox)
+    return arriving_files(spark, max_batch_bytes).schema(SCHEMAS[table]).parquet(inbox)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

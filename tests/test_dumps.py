@@ -7,12 +7,14 @@ import shutil
 from datetime import date
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from plaudit.operators.diagnostics import with_context
 from plaudit.operators.prepare import MissingColumnsError, prepare
 from plaudit.plans import ingest
-from plaudit.sources.dumps import read_dump
+from plaudit.sources.dumps import HiddenFilesError, line_records, read_dump
 from plaudit.sources.tables import SCHEMAS, read_result, read_table, small_table
 from plaudit.sources.unpack import unpack_files, unpack_lines
 from plaudit.streaming.dump_loader import DumpLoader
@@ -34,6 +36,14 @@ RECORDS = [
 ]
 CUT_OFF = '{"id":"j","body":'
 LINES = "\n".join([*map(json.dumps, RECORDS), CUT_OFF])
+ARRAY_TAILS = [
+    '{"id":"a","body":"x","ups":9},{"id":"b","body":"y","ups":1}]',
+    '{"id":"c","body":"x","ups":9},null] junk',
+]
+
+WHOLE = st.sampled_from([*map(json.dumps, RECORDS[2:5]), '{"a":[{}]}', *"[]{}, ", "null", "{}"])
+CUT = st.builds(lambda text, part: text[part], WHOLE, st.slices(30))
+SPLICED = st.lists(WHOLE | CUT, max_size=5).map("".join)
 
 
 @pytest.mark.parametrize(
@@ -82,6 +92,54 @@ def test_unusual_numbers_and_repeated_keys_cost_only_their_own_field(spark, tmp_
     )
 
 
+@given(st.lists(SPLICED, min_size=60, max_size=60))
+@example(ARRAY_TAILS)
+@settings(max_examples=15, deadline=None)
+def test_a_line_is_a_record_exactly_if_it_is_one_json_object(spark, lines):
+    texts = small_table(spark, [(line, line) for line in lines], "file_name string, text string")
+    accepted = [row.file_name for row in line_records(texts).select("file_name").collect()]
+    assert accepted == [line for line in lines if list(brute.line_objects([line]))]
+
+
+def test_awkward_file_names_come_back_unchanged(spark, tmp_path, tmp_path_factory):
+    stems = ["_a", ".a", "a:b", "RC 2010-01T00:00", "[a]*{b}?\\", "_%3A+é", "escaped~%41", "a+%41"]
+    names = [stem + ending for stem in stems for ending in (".jsonl", ".jsonl.gz")]
+    lines = [(i, name, json.dumps(RECORDS[0] | {"id": name})) for i, name in enumerate(names)]
+    exports = [(f"{stem}.json", json.dumps({"id": f"{stem}.json"})) for stem in stems]
+    unpack_lines(small_table(spark, lines, SCHEMAS["dump_lines"]), str(tmp_path))
+    loader = DumpLoader(spark, str(tmp_path_factory.mktemp("load")))
+    loader.start(str(tmp_path)).awaitTermination()
+    assert_rows(loader.read().select("file_name", "id"), [(name, name) for name in names])
+    unpack_files(small_table(spark, exports, SCHEMAS["dump_files"]), str(tmp_path))
+    records = read_dump(spark, str(tmp_path)).select("file_name", "id")
+    assert_rows(records, [(name, name) for name in [*names, *dict(exports)]])
+
+
+@pytest.mark.parametrize("hidden", ["_b.jsonl", "2010/01/.b.json"])
+def test_a_folder_with_hidden_dump_files_is_refused(spark, tmp_path, hidden):
+    for name in ("a.jsonl", "_SUCCESS", ".draft", "_temporary/_c.json", "2010/01/notes.jsonl"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(LINES)
+    assert read_dump(spark, str(tmp_path)).count() == 2 * len(RECORDS)
+    (tmp_path / hidden).write_text(LINES)
+    for path in tmp_path, tmp_path / hidden:
+        with pytest.raises(HiddenFilesError, match=hidden):
+            read_dump(spark, str(path))
+
+
+def test_laying_files_out_again_loads_nothing_twice(spark, tmp_path):
+    rows = [(i, f"{i % 2}.jsonl{'.gz' * (i % 2)}", json.dumps(RECORDS[0])) for i in range(30)]
+    lines, inbox = small_table(spark, rows, SCHEMAS["dump_lines"]), str(tmp_path / "inbox")
+    loader = DumpLoader(spark, str(tmp_path / "load"))
+    # The first layout stops after two of its six pieces.
+    for laid_out, n_rows in (lines.where("line_id < 10"), 10), (lines, 30), (lines.coalesce(1), 30):
+        unpack_lines(laid_out, inbox, ids_per_piece=10)
+        loader.start(inbox).awaitTermination()
+        assert loader.read().count() == n_rows
+    with pytest.raises(Exception, match="with other content"):
+        unpack_lines(lines.where("line_id < 5"), inbox, ids_per_piece=10)
+
+
 def test_a_line_is_parsed_once_however_many_filters_follow(spark, tmp_path):
     (tmp_path / "dump.jsonl").write_text(LINES)
     comments = prepare(read_dump(spark, str(tmp_path), multiline=False))
@@ -90,9 +148,9 @@ def test_a_line_is_parsed_once_however_many_filters_follow(spark, tmp_path):
 
 def test_unpacked_pieces_join_up_to_the_files(spark, awkward_dir, tmp_path, many_partitions):
     folder = tmp_path / "with space"
-    unpack_lines(read_table(spark, awkward_dir, "dump_lines"), str(folder))
+    unpack_lines(read_table(spark, awkward_dir, "dump_lines"), str(folder), ids_per_piece=70)
     files = brute.grouped(brute.table(awkward_dir, "dump_lines"), lambda row: row["file_name"])
-    pieces = brute.grouped(sorted(folder.glob("*/*/*")), lambda path: path.name)
+    pieces = brute.grouped(sorted(folder.glob("*/*")), lambda path: path.name)
     assert pieces.keys() == files.keys()
     assert max(map(len, pieces.values())) > 1
     for name, rows in files.items():
@@ -144,10 +202,11 @@ def test_a_dump_is_refused_only_if_no_record_has_a_required_key(spark, tmp_path)
 
 
 def test_malformed_lines_are_quarantined_unchanged(spark, tmp_path):
-    (tmp_path / "dump.jsonl").write_text(f"{LINES}\n\n{CUT_OFF}\n  null ")
+    broken = [CUT_OFF, "  null ", *ARRAY_TAILS]
+    (tmp_path / "dump.jsonl").write_text("\n".join([LINES, "", *broken]))
     ingest.validate_dump(spark, str(tmp_path / "dump.jsonl"), str(tmp_path / "out"))
     quarantine = read_result(spark, str(tmp_path / "out"), "quarantine")
-    assert_rows(quarantine, [("dump.jsonl", line) for line in (CUT_OFF, CUT_OFF, "  null ")])
+    assert_rows(quarantine, [("dump.jsonl", line) for line in (CUT_OFF, *broken)])
 
 
 def test_conformed_exports_share_one_schema(spark, tmp_path):
