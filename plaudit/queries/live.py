@@ -46,7 +46,7 @@ def stream_token_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's error by the day on which it scored."""
-    job = DailyError(spark, new_folder(spark, "daily-error"), comments(spark, data_dir))
+    job = DailyError(spark, new_folder(spark, "daily-error"), lambda: comments(spark, data_dir))
     return _replayed(spark, data_dir, "score_log", job)
 
 

@@ -12,16 +12,16 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.runtime.workspace import checkpoint
-from plaudit.sources.filesystem import matching
+from plaudit.sources.filesystem import matching, stored_bytes
 
-# A keyed table is stored whole in every version with a multiple of this number.
-SNAPSHOT_INTERVAL = 16
+# A keyed table merges its newest versions once a read would take more than this many.
+MAX_LIVE_VERSIONS = 16
 
-_VERSION_OF_FILE = r"/v([0-9]{10})-[0-9a-f]{32}/[^/]*$"
+_VERSION_OF_FILE = r"/v([0-9]{10})-[0-9a-f]{32}(?:-from[0-9]+)?/[^/]*$"
 
 
 def complete_versions(spark: SparkSession, path: str, pattern: str = "*") -> dict[int, str]:
@@ -36,9 +36,12 @@ def complete_versions(spark: SparkSession, path: str, pattern: str = "*") -> dic
     }
 
 
-def write_version(writer: DataFrameWriter, path: str, number: int) -> str:
-    """Save as version ``number`` under ``path``, and return its folder."""
-    folder = f"{path}/v{number:010d}-{uuid.uuid4().hex}"
+def write_version(writer: DataFrameWriter, path: str, number: int, first: int | None = None) -> str:
+    """Save as version ``number`` under ``path``, and return its folder.
+
+    With ``first``, its name says that it takes the place of all versions from that one on.
+    """
+    folder = f"{path}/v{number:010d}-{uuid.uuid4().hex}{'' if first is None else f'-from{first}'}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
     return folder
 
@@ -56,9 +59,9 @@ class Versions:
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store version ``number``."""
-        write_version(rows.write.format("parquet"), self.path, number)
+    def write(self, rows: DataFrame, number: int, first: int | None = None) -> None:
+        """Store version ``number``, as :func:`write_version` does."""
+        write_version(rows.write.format("parquet"), self.path, number, first)
 
     def last(self) -> int:
         """The number of the newest complete version, or -1."""
@@ -81,36 +84,45 @@ class Versions:
 class KeyedTable:
     """A table with one row per key, changed by upserts that are numbered from 0 without gaps.
 
-    An upsert stores only the rows that change. A periodic snapshot keeps reads short; versions
-    before the newest snapshot are no longer needed once its writer has moved on. Keys are not null.
+    An upsert stores only the rows that change, sorted by key, so that a read of some key ranges
+    skips the others. Now and then it takes in the versions before it, but only those that are about
+    as small: a large table is rewritten when as much again has changed. Keys are not null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.versions = Versions(spark, path, schema)
         self.keys = list(keys)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after upsert ``as_of``, by default the newest; empty before the first."""
-        number = self.versions.last() if as_of is None else as_of
-        if number < 0:
-            return self.versions.read([]).drop("version")
-        start = number - number % SNAPSHOT_INTERVAL
-        snapshot = self.versions.read([start]).drop("version")
-        if number == start:
-            return snapshot
-        changes = (
-            self.versions.read(range(start + 1, number + 1))
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*snapshot.columns), "version").alias("row"))
-            .select("row.*")
-        )
-        return self._apply(snapshot, changes)
+    def read(self, as_of: int | None = None, within: Column | str = "true") -> DataFrame:
+        """The table after upsert ``as_of``, by default the newest; empty before the first.
+
+        ``within`` is a condition on the keys, and is applied in the scans.
+        """
+        live = self.live_versions(self.versions.last() if as_of is None else as_of)
+        return self._combined(list(live), within)
+
+    def live_versions(self, as_of: int) -> dict[int, str]:
+        """The folders that make up the table after an upsert, newest first. Others may expire."""
+        complete, live = complete_versions(self.versions.spark, self.versions.path), {}
+        while as_of >= 0:
+            if as_of not in complete:
+                raise FileNotFoundError(f"{self.versions.path} lacks version {as_of}")
+            live[as_of] = complete[as_of]
+            merged = re.search("-from([0-9]+)$", complete[as_of])
+            as_of = (int(merged[1]) if merged else as_of) - 1
+        return live
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Insert or replace the rows of ``changes``, which holds each key once."""
-        if number and number % SNAPSHOT_INTERVAL == 0:
-            changes = self._apply(self.read(number - 1), checkpoint(changes))
-        self.versions.write(changes, number)
+        live = self.live_versions(number - 1)
+        if len(live) < MAX_LIVE_VERSIONS:
+            self.versions.write(changes.sortWithinPartitions(*self.keys), number)
+            return
+        sizes = [stored_bytes(self.versions.spark, folder) for folder in live.values()]
+        outgrown = (n + 1 for n in range(len(sizes)) if sizes[n] <= sum(sizes[:n]))
+        n_merged, numbers = max(outgrown, default=1), [*live, -1]
+        merged = self._apply(self._combined(numbers[:n_merged]), checkpoint(changes))
+        self.versions.write(merged.orderBy(*self.keys), number, first=numbers[n_merged] + 1)
 
     def add(self, increments: DataFrame, number: int) -> None:
         """Add ``increments`` to a table of totals, as upsert ``number``."""
@@ -124,5 +136,18 @@ class KeyedTable:
         )
         self.upsert(changes.where("changed").drop("changed"), number)
 
+    def _combined(self, newest_first: list[int], within: Column | str = "true") -> DataFrame:
+        oldest = self.versions.read(newest_first[-1:]).where(within).drop("version")
+        if len(newest_first) < 2:
+            return oldest
+        changes = (
+            self.versions.read(newest_first[:-1])
+            .where(within)
+            .groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*oldest.columns), "version").alias("row"))
+            .select("row.*")
+        )
+        return self._apply(oldest, changes)
+
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.keys, "left_anti").unionByName(changes).select(*rows.columns)

@@ -123,7 +123,8 @@ class SubredditPopularity:
         return start(fetches.writeStream.foreachBatch(self.process), self.folder, interval)
 
     def process(self, fetches: DataFrame, batch: int) -> None:
-        winners = checkpoint(winning_fetches(fetches, self.fetches.read(batch - 1)))
+        counted_by = ["subreddit", "target"]
+        winners = checkpoint(winning_fetches(fetches, self.fetches, batch - 1, counted_by))
         movements = winners.selectExpr(
             """stack(2, 1, subreddit, target, -1, replaced.subreddit, replaced.target)
                AS (sign, subreddit, target)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,21 +11,35 @@ from plaudit.functions.probability import predicted_class
 from plaudit.functions.sql import aliased
 from plaudit.functions.times import utc_date
 from plaudit.operators.diagnostics import IS_PROBABILITY
+from plaudit.operators.key_ranges import ranges_around
 from plaudit.operators.lookup import Lookup
-from plaudit.runtime.workspace import checkpoint
-from plaudit.sources.versions import KeyedTable
+from plaudit.sources.versions import KeyedTable, Versions
 from plaudit.streaming.jobs import first_deliveries, start
 
+_SUMS = {
+    "n_rows": "sum(n)",
+    "n_wrong": "sum(if(target = 1, n - n_predicted, n_predicted))",
+    "prob_sum": "sum(prob_sum)",
+}
+
 
 class DailyError:
-    """Each model's error per UTC day of scoring. A late score corrects its own day."""
+    """Each model's error per UTC day of scoring.
+
+    A late score corrects its own day. A score whose comment has no label yet waits for it.
+    """
 
     SCHEMA = "model string, date date, n_rows bigint, n_wrong bigint, prob_sum double"
+    CALL_SCHEMA = (
+        "record_id bigint, model string, date date, n bigint, n_predicted bigint, "
+        "prob_sum double, target int"
+    )
 
-    def __init__(self, spark: SparkSession, folder: str, comments: DataFrame):
-        """Check scores against the prepared ``comments``, whose labels are set aside once."""
+    def __init__(self, spark: SparkSession, folder: str, comments: Callable[[], DataFrame]):
+        """``comments`` gives the prepared comments as they are at the time of the call."""
         self.folder = folder
-        self.labels = checkpoint(comments.selectExpr("record_id", "target"))
+        self.comments = comments
+        self.calls = Versions(spark, f"{folder}/calls", self.CALL_SCHEMA)
         self.totals = KeyedTable(spark, f"{folder}/totals", self.SCHEMA, ["model", "date"])
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -31,18 +47,34 @@ class DailyError:
         return start(scores.writeStream.foreachBatch(self.process), self.folder, interval)
 
     def process(self, scores: DataFrame, batch: int) -> None:
+        day = f"{utc_date('unix_seconds(scored_at)')} AS date"
+        arrived = scores.selectExpr("record_id", "model", day, "1L", predicted_class(), "prob")
         # Summing before the join leaves a much-scored record one row per model and day.
-        day = aliased(date=utc_date("unix_seconds(scored_at)"))
-        calls = aliased(n="count(*)", n_predicted=f"sum({predicted_class()})", prob_sum="sum(prob)")
-        by_record = Lookup.of(scores.groupBy("record_id", "model", *day).agg(*calls))
-        sums = aliased(
-            n_rows="sum(n)",
-            n_wrong="sum(if(target = 1, n - n_predicted, n_predicted))",
-            prob_sum="sum(prob_sum)",
-        )
-        labelled = self.labels.join(by_record.join_side, "record_id")
-        self.totals.add(labelled.groupBy("model", "date").agg(*sums), batch)
+        sums = aliased(**{name: f"sum({name})" for name in ("n", "n_predicted", "prob_sum")})
+        by_record = self._waiting(batch - 1).union(arrived).groupBy("record_id", "model", "date")
+        calls = Lookup.of(by_record.agg(*sums))
+        # A repeated batch may see newer labels, so its first complete attempt stands.
+        if self.calls.last() < batch:
+            self.calls.write(self._labelled(calls), batch)
+        self.totals.add(_daily_sums(self.calls.read([batch])), batch)
 
     def read(self) -> DataFrame:
+        batch = self.totals.versions.last()
+        since_labelled = _daily_sums(self._labelled(Lookup.of_stored(self._waiting(batch))))
+        sums = aliased(**{name: f"sum({name})" for name in _SUMS})
+        totals = self.totals.read(batch).union(since_labelled).groupBy("model", "date").agg(*sums)
         rates = ("n_wrong / n_rows AS mae", "prob_sum / n_rows AS mean_prob")
-        return self.totals.read().selectExpr("model", "date", "n_rows", "n_wrong", *rates)
+        return totals.selectExpr("model", "date", "n_rows", "n_wrong", *rates)
+
+    def _waiting(self, batch: int) -> DataFrame:
+        calls = self.calls.read([batch] if batch >= 0 else [])
+        return calls.where("target IS NULL").drop("target", "version")
+
+    def _labelled(self, calls: Lookup) -> DataFrame:
+        touched = self.comments().where(ranges_around(calls.rows, "record_id"))
+        labels = touched.select("record_id", "target").join(calls.join_side, "record_id", "semi")
+        return calls.rows.join(labels, "record_id", "left")
+
+
+def _daily_sums(calls: DataFrame) -> DataFrame:
+    return calls.where("target IS NOT NULL").groupBy("model", "date").agg(*aliased(**_SUMS))

@@ -26,6 +26,24 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame):
+    """How many rows the file scans deliver when the frame runs, before any filter of Spark's."""
+    frame.collect()
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            total += node.metrics().apply("numOutputRows").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def _close(a, b, rel, absolute):
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=rel, abs_tol=absolute)

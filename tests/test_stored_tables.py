@@ -5,21 +5,23 @@ from datetime import date
 
 import pytest
 
+from plaudit.operators.fetches import winning_fetches
+from plaudit.operators.key_ranges import ranges_around
 from plaudit.plans.archive import CurrentComments, extract_period, read_extract
 from plaudit.queries import loading_sql
 from plaudit.sources import versions
 from plaudit.sources.tables import read_table, small_table
 from plaudit.sources.versions import KeyedTable
 from tests import brute_force as brute
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, rows_scanned
 from tests.duck import assert_matches_sql
 
 TOTALS = "name string, n bigint"
 MERGED = ("id", "origin", "subreddit", "body", "ups", "retrieved_on", "target")
 
 
-def test_totals_survive_snapshots_and_repeated_steps(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "SNAPSHOT_INTERVAL", 3)
+def test_totals_survive_merges_and_repeated_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 3)
     table, expected = KeyedTable(spark, str(tmp_path), TOTALS, ["name"]), Counter()
     for number, name in enumerate("abacb"):
         for _ in range(1 + number % 2):
@@ -30,6 +32,40 @@ def test_totals_survive_snapshots_and_repeated_steps(spark, tmp_path, monkeypatc
     assert_rows(table.versions.read([4]), [("b", 7, 4)])
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 3)
+    table = KeyedTable(spark, str(tmp_path), TOTALS, ["name"])
+    everything = spark.range(5_000).selectExpr("md5(string(id)) AS name", "0L AS n")
+    table.upsert(everything, 0)
+    for number in range(1, 5):
+        table.upsert(small_table(spark, [("a", number), (str(number), 1)], TOTALS), number)
+        assert 0 in table.live_versions(number) and len(table.live_versions(number)) <= 3
+    for number in range(5, 8):
+        table.upsert(everything, number)
+    assert 0 not in table.live_versions(7)
+    assert_rows(table.read().selectExpr("count(*)", "sum(n)"), [(5_005, 8)])
+
+
+def test_a_small_batch_reads_only_the_key_ranges_that_it_touches(spark, tmp_path, configure):
+    configure({"parquet.block.size": 4_096})
+    schema = "id string, retrieved_on bigint, origin string, sequence bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+    fetches = spark.range(100_000, 150_000).selectExpr(
+        "string(id) AS id", "5L AS retrieved_on", "'feed' AS origin", "id AS sequence"
+    )
+    table.upsert(fetches.repartition(3), 0)
+    batch = [("100007", 6, "feed", 0), ("149000", 4, "feed", 0), ("new", 1, "feed", 0)]
+    winners = winning_fetches(small_table(spark, batch, schema), table, 0)
+    assert 0 < rows_scanned(winners) < 5_000
+    assert_rows(winners.select("id", "replaced.sequence"), [("100007", 100_007), ("new", None)])
+
+
+@pytest.mark.parametrize("key", ["id * 100000", "xxhash64(id)", "md5(string(id))"])
+def test_scattered_keys_all_lie_in_their_ranges(spark, key):
+    keys = spark.range(200).selectExpr(f"if(id = 0, NULL, {key}) AS key")
+    assert keys.where(ranges_around(keys, "key")).count() == 199
+
+
 def test_a_failed_upsert_leaves_the_earlier_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), TOTALS, ["name"])
     table.upsert(small_table(spark, [("a", 1)], TOTALS), 0)
