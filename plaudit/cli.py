@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.functions.comments import POPULAR_UPS
 from plaudit.models.named import (
     NamedModel,
     TrainingSet,
@@ -45,15 +46,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def run_study(
-    spark: SparkSession, dump: str, output: str, multiline: bool | None, split_by: str
+    spark: SparkSession, dump: str, output: str, multiline: bool | None, split_by: str, min_ups: int
 ) -> DataFrame:
     """Train five classifiers on a JSON dump and write their metrics and diagnostics."""
-    return study.popularity_study(spark, dump, output, multiline, split_by)
+    return study.popularity_study(spark, dump, output, multiline, split_by, min_ups)
 
 
-def run_ingest(spark: SparkSession, dump: str, output: str, multiline: bool | None) -> DataFrame:
+def run_report(
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    multiline: bool | None,
+    sample_fraction: float | None,
+    min_ups: int,
+) -> DataFrame:
+    """Report the explainable models per class on a stratified split of a dump or of a sample."""
+    return study.named_models_dump_report(spark, dump, output, multiline, sample_fraction, min_ups)
+
+
+def run_ingest(
+    spark: SparkSession, dump: str, output: str, multiline: bool | None, min_ups: int
+) -> DataFrame:
     """Clean and label a JSON dump."""
-    return ingest.ingest_dump(spark, dump, output, multiline).comments
+    return ingest.ingest_dump(spark, dump, output, multiline, min_ups).comments
 
 
 def run_validate(spark: SparkSession, dump: str, output: str) -> DataFrame:
@@ -77,11 +92,13 @@ def run_merge(spark: SparkSession, fetches: str, output: str) -> DataFrame:
     return current.read()
 
 
-def run_train(spark: SparkSession, comments: str, output: str, kind: str) -> DataFrame:
+def run_train(
+    spark: SparkSession, comments: str, output: str, kind: str, min_ups: int
+) -> DataFrame:
     """Fit an explainable model on a whole archive and store it in a new folder."""
     if matching(spark, f"{output}/*"):
         raise FileExistsError(f"{output} is not empty")
-    train = prepare(with_row_key(spark.read.parquet(comments)), ["record_id"])
+    train = prepare(with_row_key(spark.read.parquet(comments)), ["record_id"], min_ups)
     model = MODELS[kind](TrainingSet.encode(train, "record_id"))
     model.save(output)
     return model.coefficients()
@@ -122,26 +139,31 @@ def score_feed(
 
 
 def watch_scores(
-    spark: SparkSession, comments: str, inbox: str, output: str, every: str | None
+    spark: SparkSession, comments: str, inbox: str, output: str, every: str | None, min_ups: int
 ) -> DataFrame:
     """Keep each deployed model's daily error up to date with its score log."""
-    job = DailyError(spark, output, prepare(spark.read.parquet(comments), ["record_id"]))
+
+    def labelled() -> DataFrame:
+        return prepare(spark.read.parquet(comments), ["record_id"], min_ups)
+
+    job = DailyError(spark, output, labelled)
     return _follow(job, read_stream(spark, inbox, "score_log"), every)
 
 
 COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
-    "study": (run_study, "dump output --multiline --split-by"),
-    "ingest": (run_ingest, "dump output --multiline"),
+    "study": (run_study, "dump output --multiline --split-by --min-ups"),
+    "report": (run_report, "dump output --multiline --sample-fraction --min-ups"),
+    "ingest": (run_ingest, "dump output --multiline --min-ups"),
     "validate": (run_validate, "dump output"),
     "extract": (run_extract, "comments output --start --end"),
     "merge": (run_merge, "fetches output"),
-    "train": (run_train, "comments output --kind"),
+    "train": (run_train, "comments output --kind --min-ups"),
     "score": (run_score, "model comments output"),
     "query": (run_query, "name data_dir output"),
     "watch-dumps": (watch_dumps, "inbox output --every"),
     "watch-feed": (watch_feed, "job inbox output --every"),
     "score-feed": (score_feed, "model inbox output --every"),
-    "watch-scores": (watch_scores, "comments inbox output --every"),
+    "watch-scores": (watch_scores, "comments inbox output --every --min-ups"),
 }
 
 ARGUMENTS = {
@@ -155,6 +177,8 @@ ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": FEED_JOBS},
     "--split-by": {"default": "id", "help": "rows equal in this column stay on one side"},
+    "--min-ups": {"type": int, "default": POPULAR_UPS, "help": "up-votes that count as popular"},
+    "--sample-fraction": {"type": float, "help": "use only this share of the comments"},
     "--kind": {"choices": MODELS, "default": "logistic"},
     "--start": {"type": date.fromisoformat, "default": archive.STUDY_START, "help": "first day"},
     "--end": {"type": date.fromisoformat, "default": archive.STUDY_END, "help": "first day after"},

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.functions.comments import POPULAR_UPS
 from plaudit.models import explain
 from plaudit.operators import diagnostics, distributions, metrics, sampling
 from plaudit.operators.prepare import prepare
@@ -36,14 +37,19 @@ SCORE_COLUMNS = ("model", "actual", "prob", "pred")
 
 
 def popularity_study(
-    spark: SparkSession, dump: str, output: str, multiline: bool | None = None, split_by: str = "id"
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    multiline: bool | None = None,
+    split_by: str = "id",
+    min_ups: int = POPULAR_UPS,
 ) -> DataFrame:
     """Load a JSON dump, compare all five classifiers on one split, and store their diagnostics.
 
     Rows with the same ``split_by`` stay on one side. For a dump without ids, split by ``body``.
     """
     require_dump_columns(spark, dump, multiline)
-    loaded = ingest_dump(spark, dump, output, multiline)
+    loaded = ingest_dump(spark, dump, output, multiline, min_ups)
     train, test = sampling.train_test_split(loaded.comments, by=split_by)
     hashed, named = run_together(
         spark,
@@ -62,19 +68,24 @@ def popularity_study(
     return write_tables(spark, tables, output)["metrics"]
 
 
-def hashed_models_report(archive: DataFrame, output: str) -> DataFrame:
+def hashed_models_report(archive: DataFrame, output: str, min_ups: int = POPULAR_UPS) -> DataFrame:
     """Compare logistic regression and Naive Bayes on hashed text and metadata."""
-    train, test = sampling.train_test_split(prepare(archive))
+    train, test = sampling.train_test_split(prepare(archive, min_ups=min_ups))
     holdout = hashed_holdout(train, test, [LOGISTIC_REGRESSION, NAIVE_BAYES])
     log.info("Used %d clean comments", holdout.train_classes.total + holdout.test.count())
     return write_table(_metric_table(holdout), output, "metrics")
 
 
 def gradient_descent_report(
-    spark: SparkSession, dump: str, output: str, multiline: bool | None = None, split_by: str = "id"
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    multiline: bool | None = None,
+    split_by: str = "id",
+    min_ups: int = POPULAR_UPS,
 ) -> DataFrame:
     """Load a JSON dump, and sum up the text-only model's quality and scores in one row."""
-    loaded = ingest_dump(spark, dump, output, multiline)
+    loaded = ingest_dump(spark, dump, output, multiline, min_ups)
     train, test = sampling.train_test_split(loaded.comments, by=split_by)
     holdout = hashed_holdout(train, test, [GRADIENT_DESCENT])
     tables = {**_score_tables(holdout.evaluation), "metrics": lambda: _metric_table(holdout)}
@@ -84,13 +95,36 @@ def gradient_descent_report(
 
 
 def named_models_report(
-    archive: DataFrame, output: str, sample_fraction: float | None = None
+    archive: DataFrame,
+    output: str,
+    sample_fraction: float | None = None,
+    min_ups: int = POPULAR_UPS,
 ) -> DataFrame:
     """Report both explainable models per class on a stratified split, and store diagnostics.
 
     All comments are used unless a fraction is given. A ``record_id``, if present, must be unique.
     """
-    comments = prepare(sampling.with_row_key(archive), [KEY])
+    comments = prepare(sampling.with_row_key(archive), [KEY], min_ups)
+    return _stratified_report(comments, output, sample_fraction)
+
+
+def named_models_dump_report(
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    multiline: bool | None = None,
+    sample_fraction: float | None = None,
+    min_ups: int = POPULAR_UPS,
+) -> DataFrame:
+    """Load a JSON dump and make the :func:`named_models_report` of it."""
+    require_dump_columns(spark, dump, multiline)
+    loaded = ingest_dump(spark, dump, output, multiline, min_ups)
+    return _stratified_report(loaded.comments, output, sample_fraction)
+
+
+def _stratified_report(
+    comments: DataFrame, output: str, sample_fraction: float | None
+) -> DataFrame:
     if sample_fraction is not None:
         comments = sampling.bernoulli_sample(comments, KEY, sample_fraction)
     comments = sampling.stratified_split(comments, KEY)
@@ -100,7 +134,7 @@ def named_models_report(
         **_score_tables(holdout.evaluation),
         "classification_report": lambda: metrics.classification_report(holdout.evaluation),
     }
-    return write_tables(archive.sparkSession, tables, output)["classification_report"]
+    return write_tables(comments.sparkSession, tables, output)["classification_report"]
 
 
 def _scores(*holdouts: Holdout) -> DataFrame:

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from plaudit import cli
+from plaudit.queries.inputs import unpacked_dump
 from plaudit.sources.tables import read_result
 from tests import brute_force as brute
 from tests.compare import assert_rows
@@ -42,6 +43,16 @@ def test_train_then_score(spark, awkward_dir, tmp_path):
     )
 
 
+def test_a_report_takes_a_threshold_and_a_sample_of_a_dump(spark, awkward_dir, tmp_path):
+    options = ["--min-ups", "3", "--sample-fraction", "0.5"]
+    cli.main(["report", unpacked_dump(spark, awkward_dir), str(tmp_path), *options])
+    prepared = read_result(spark, str(tmp_path), "prepared").collect()
+    assert all(row.target == (row.ups >= 3) for row in prepared)
+    assert any(3 <= row.ups < 5 for row in prepared)
+    n_tested = read_result(spark, str(tmp_path), "evaluation_rows").count()
+    assert 0.07 < n_tested / len(prepared) < 0.13
+
+
 def test_a_query_is_stored_and_shown(spark, awkward_dir, tmp_path, capsys):
     cli.main(["query", "row_counts", awkward_dir, str(tmp_path)])
     assert read_result(spark, str(tmp_path), "row_counts").first().n_raw == 700
