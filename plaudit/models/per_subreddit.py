@@ -72,7 +72,8 @@ class SubredditModels:
                 for name, shared in self.scopes.totals.items()
             ),
         )
-        words = routed.withColumn("token", F.explode_outer(ascii_words("_text"))).drop("_text")
+        split = self.tokens.settle(routed.withColumn("token", ascii_words("_text")).drop("_text"))
+        words = split.withColumn("token", F.explode_outer("token"))
         return (
             self.tokens.attach(words, ["scope", "token"], keep_unknown=True)
             .groupBy(key, *keep, "own_model")

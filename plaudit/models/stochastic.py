@@ -38,6 +38,9 @@ BATCH_ROWS = 16
 SHARD_ROWS = 100_000
 MIN_SHARDS = 4
 
+# Steps are sized as if a shard had this many more rows, or a tiny one would learn them by heart.
+STEADYING_ROWS = 1_000
+
 
 def fit_stochastic_gradient(
     train: DataFrame,
@@ -47,14 +50,20 @@ def fit_stochastic_gradient(
     rate: float = LEARNING_RATE,
     batch_rows: int = BATCH_ROWS,
     seed: int = SEED,
+    shard_rows: int = SHARD_ROWS,
+    min_shards: int = MIN_SHARDS,
 ) -> HashedModel:
     """Make ``passes`` over the comments, pass ``k`` with steps of ``rate / k / sqrt(shard size)``.
 
+    There are ``min_shards``, or as many more as give each at most about ``shard_rows``. Both shape
+    the result like the rate does: a pass makes one successive update per ``batch_rows`` of a shard,
+    and further shards only make their average less noisy. A shard has to fit in a task's memory.
+
     Shards and the order within them follow from ``key`` and ``seed``, so a rerun gives the same
     weights whatever the layout of the data.
     """
-    n_shards = max(MIN_SHARDS, math.ceil(text.classes.total / SHARD_ROWS))
-    step = rate / math.sqrt(max(text.classes.total / n_shards, 1))
+    n_shards = max(min_shards, math.ceil(text.classes.total / shard_rows))
+    step = rate / math.sqrt(text.classes.total / n_shards + STEADYING_ROWS)
     rows = with_weighted_counts(train, text.idf, "tfidf").selectExpr(
         f"pmod({draw('shard', key, seed)}, {n_shards}) AS shard",
         f"{draw('order', key, seed)} AS place",

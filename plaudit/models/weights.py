@@ -1,4 +1,4 @@
-"""The weights of a linear model: an array up to ``MAX_DENSE_FEATURES``, and a table beyond.
+"""The weights of a linear model: a table, and also an array if it is small enough to broadcast.
 
 Both forms apply to sparse rows that have the columns ``indices`` and ``values``.
 """
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.sql import aliased
 from plaudit.operators.lookup import Lookup
-from plaudit.runtime.settings import MAX_DENSE_FEATURES
-from plaudit.runtime.workspace import checkpoint
 
 
 class Weights(Protocol):
@@ -35,12 +33,12 @@ class Weights(Protocol):
 class WeightArray:
     """Weights that travel to the tasks, so that applying them needs no shuffle."""
 
-    spark: SparkSession
+    rows: DataFrame
     indices: np.ndarray
     weights: np.ndarray
 
     def table(self) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"index": self.indices, "weight": self.weights}))
+        return self.rows
 
     def dot(self, vectors: DataFrame, keep: Sequence[str], parts: Mapping[str, range]) -> DataFrame:
         weight_of = by_index(self.indices, self.weights, default=0)
@@ -66,10 +64,7 @@ class WeightTable:
         return self.lookup.rows
 
     def dot(self, vectors: DataFrame, keep: Sequence[str], parts: Mapping[str, range]) -> DataFrame:
-        if not self.lookup.fits:
-            # A lookup in so large a table reads its input several times.
-            vectors = checkpoint(vectors)
-        entries = vectors.selectExpr(
+        entries = self.lookup.settle(vectors).selectExpr(
             *keep, "inline_outer(arrays_zip(indices, values)) AS (index, value)"
         )
         sums = {
@@ -91,15 +86,14 @@ def by_index(
     return lambda wanted: dense.take(wanted - first + 1, mode="clip")
 
 
-def is_wide(spark: SparkSession, n_features: int) -> bool:
-    """Whether a model has too many features to hold their weights in an array."""
-    return n_features > MAX_DENSE_FEATURES.of(spark)
-
-
 def weights_from(table: Lookup) -> Weights:
-    """The form that suits an ``(index, weight)`` table with a row for every feature."""
-    spark = table.rows.sparkSession
-    if is_wide(spark, table.n_rows):
+    """The form that suits a stored ``(index, weight)`` table."""
+    if not table.fits:
         return WeightTable(table)
-    collected = table.rows.toArrow()
-    return WeightArray(spark, collected["index"].to_numpy(), collected["weight"].to_numpy())
+    return WeightArray(table.rows, *(column.to_numpy() for column in table.collected.columns))
+
+
+def weights_of(spark: SparkSession, indices: np.ndarray, weights: np.ndarray) -> Weights:
+    """The form that suits weights which a solver has returned as an array."""
+    table = Lookup.of_numbers(spark, pa.table({"index": indices, "weight": weights}))
+    return WeightArray(table.rows, indices, weights) if table.fits else WeightTable(table)

@@ -9,13 +9,13 @@ shuffled, so that no key can overload a task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.sql import aliased
@@ -53,6 +53,13 @@ class Lookup:
         n_rows, n_bytes, *values = size.first()
         return cls(table, n_rows, n_bytes or 0, dict(zip(totals, values)))
 
+    @classmethod
+    def of_numbers(cls, spark: SparkSession, numbers: pa.Table) -> Lookup:
+        """A local table of numbers. It is stored only if it is too large to travel in plans."""
+        row_bytes = ROW_OVERHEAD_BYTES + FIELD_BYTES * numbers.num_columns
+        table = cls(spark.createDataFrame(numbers), len(numbers), len(numbers) * row_bytes)
+        return table if table.fits else replace(table, rows=checkpoint(table.rows))
+
     @classmethod
     def numbered(cls, table: DataFrame, index: str) -> Lookup:
         """Store ``table`` with its rows numbered from 0, in its order if it is sorted.
@@ -96,10 +103,17 @@ class Lookup:
         """The same table with other columns, which together are about as wide or narrower."""
         return Lookup(self.rows.selectExpr(*expressions), self.n_rows, self.n_bytes)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Store rows that are costly to compute, if :meth:`attach` would read them repeatedly."""
+        return rows if self.fits else checkpoint(rows)
+
     def attach(
         self, facts: DataFrame, keys: Sequence[str], keep_unknown: bool = False
     ) -> DataFrame:
-        """Add this table's columns to ``facts``. Unknown keys are dropped, or kept with nulls."""
+        """Add this table's columns to ``facts``. Unknown keys are dropped, or kept with nulls.
+
+        A table that does not fit reads the facts three times; see :meth:`settle`.
+        """
         how = "left" if keep_unknown else "inner"
         if self.fits:
             return join_on(facts, self.join_side, keys, how)

@@ -1,4 +1,7 @@
-"""Size limits at which operators change strategy. They never change a result."""
+"""Size limits at which operators change strategy.
+
+They change no result, but for the last digits of a penalised fit, which are its solver's own.
+"""
 
 from __future__ import annotations
 
@@ -20,5 +23,5 @@ class Limit(NamedTuple):
 # The largest table that is sent whole to every executor.
 MAX_BROADCAST_BYTES = Limit("spark.plaudit.maxBroadcastBytes", 128 << 20)
 
-# The widest model given to MLlib, whose solver holds dense vectors of that length in memory.
+# The widest penalised model given to MLlib, which holds dense vectors of that length in memory.
 MAX_DENSE_FEATURES = Limit("spark.plaudit.maxDenseFeatures", 16 << 20)

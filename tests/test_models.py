@@ -2,6 +2,7 @@
 
 import logging
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,18 +11,30 @@ from pyspark.ml.linalg import Vectors
 
 from plaudit.models.gradient_descent import TrainingRun, fit_gradient_descent
 from plaudit.models.hashed import HashedModel, fit_naive_bayes
-from plaudit.models.logistic import LogisticProblem
-from plaudit.models.named import NamedModel, TrainingSet, fit_named_naive_bayes
+from plaudit.models.logistic import (
+    BALLAST_ROW_WIDTH,
+    LogisticProblem,
+    NotConvergedWarning,
+    solve_unpenalised,
+)
+from plaudit.models.named import (
+    NamedModel,
+    TrainingSet,
+    fit_balanced_logistic,
+    fit_named_naive_bayes,
+)
 from plaudit.models.stochastic import fit_stochastic_gradient
 from plaudit.models.weights import WeightArray, WeightTable
 from plaudit.operators.hashed_features import HashedFeatures, TextStatistics, with_word_counts
+from plaudit.operators.lookup import Lookup
 from plaudit.operators.sampling import ClassCounts, train_test_split, with_split
-from plaudit.queries.inputs import comments
+from plaudit.queries import hashed
+from plaudit.queries.inputs import comments, corpus
 from plaudit.runtime.settings import MAX_BROADCAST_BYTES, MAX_DENSE_FEATURES
 from plaudit.runtime.workspace import checkpoint
 from plaudit.sources.tables import small_table
 from tests import brute_force as brute
-from tests.compare import assert_rows
+from tests.compare import assert_rows, final_plan
 
 EXAMPLES = "number bigint, target int, indices array<bigint>, values array<double>"
 
@@ -40,15 +53,23 @@ def noisy_rows():
     return vectors, np.array(targets)
 
 
-@pytest.mark.parametrize("form, limit", [(WeightArray, 100), (WeightTable, 1)])
+def examples(spark, noisy_rows):
+    vectors, targets = noisy_rows
+    rows = [(i, int(targets[i]), list(v), list(v.values())) for i, v in enumerate(vectors)]
+    return small_table(spark, rows, EXAMPLES)
+
+
+@pytest.mark.parametrize("form, limit", [(WeightArray, 1_000), (WeightTable, 1)])
 @pytest.mark.parametrize("c, balanced", [(0.1, True), (None, False)])
 def test_both_solvers_find_the_minimiser(spark, configure, noisy_rows, form, limit, c, balanced):
-    configure({MAX_DENSE_FEATURES.key: limit})
+    configure({MAX_DENSE_FEATURES.key: limit, MAX_BROADCAST_BYTES.key: limit})
     vectors, targets = noisy_rows
-    rows = [(i, int(targets[i]), list(v), list(v.values())) for i, v in enumerate(vectors)]
-    frame = small_table(spark, rows, EXAMPLES)
-    problem = LogisticProblem(frame, range(1, 4), ClassCounts.of(frame), balanced)
-    weights, intercept = problem.solve(c, max_iterations=100)
+    frame = examples(spark, noisy_rows)
+    problem = frame, range(1, 4), ClassCounts.of(frame)
+    if c:
+        weights, intercept = LogisticProblem(*problem, balanced).solve(c, max_iterations=100)
+    else:
+        weights, intercept = solve_unpenalised(*problem, max_iterations=100)
 
     row_weights = 150 / np.bincount(targets)[targets] if balanced else np.ones(300)
     fitted = [{j - 1: x for j, x in vector.items() if j} for vector in vectors]
@@ -63,6 +84,44 @@ def test_both_solvers_find_the_minimiser(spark, configure, noisy_rows, form, lim
     )
 
 
+@pytest.mark.parametrize("limit", [1_000, 1])
+def test_either_solver_reports_a_fit_that_ends_too_early(spark, configure, noisy_rows, limit):
+    configure({MAX_DENSE_FEATURES.key: limit})
+    frame = examples(spark, noisy_rows)
+    with pytest.warns(NotConvergedWarning, match="C=1.0"):
+        LogisticProblem(frame, range(4), ClassCounts.of(frame)).solve(1.0, max_iterations=1)
+
+
+def test_no_training_row_is_as_wide_as_the_model(spark, noisy_rows):
+    problem = LogisticProblem(examples(spark, noisy_rows), range(5_000), ClassCounts(1, 1))
+    assert max(len(row.features.indices) for row in problem.rows.collect()) == BALLAST_ROW_WIDTH
+
+
+def test_the_unpenalised_fit_is_the_same_under_any_limit(spark, awkward_dir, configure):
+    usual = hashed.logistic_regression(spark, awkward_dir).collect()
+    configure({MAX_DENSE_FEATURES.key: 10, MAX_BROADCAST_BYTES.key: 500})
+    assert_rows(hashed.logistic_regression(spark, awkward_dir), usual)
+
+
+def test_the_wide_solver_fits_named_features_without_moving_them(
+    spark, awkward_dir, configure, monkeypatch
+):
+    configure({MAX_DENSE_FEATURES.key: 10})
+    training = TrainingSet.encode(train_test_split(corpus(spark, awkward_dir))[0], "record_id")
+    passes, store = [], Lookup.of
+
+    def note_and_store(table, **totals):
+        passes.append(table)
+        return store(table, **totals)
+
+    monkeypatch.setattr(Lookup, "of", note_and_store)
+    model = fit_balanced_logistic(training)
+    exact = brute.Archive(awkward_dir).logistic
+    assert_rows(model.coefficients().drop("index"), exact.weights.items(), absolute=1e-4)
+    blocks_stay = r"FlatMapCoGroupsInArrow.*\n(.*(Project|TableCache).*\n)*.*InMemoryTableScan"
+    assert re.search(blocks_stay, final_plan(passes[1]))
+
+
 def test_a_problem_without_features_fits_its_intercept(spark):
     frame = small_table(spark, [(i, int(i < 1), [0], [1.0]) for i in range(4)], EXAMPLES)
     weights, intercept = LogisticProblem(frame, range(0), ClassCounts(3, 1)).solve(1.0, 100)
@@ -121,10 +180,11 @@ def test_a_resumed_run_repeats_no_step_and_ends_like_an_unbroken_one(counted, tm
         TrainingRun(counted, str(tmp_path), rate=0.1).advance_to(3)
 
 
-def test_stochastic_descent_ignores_the_layout_and_stays_calm_on_long_comments(counted):
+@pytest.mark.parametrize("size", [100_000, 40], ids=["four shards", "many shards"])
+def test_stochastic_descent_ignores_the_layout_and_stays_calm_on_long_comments(counted, size):
     text = TextStatistics.fit(counted)
     first, second = (
-        fit_stochastic_gradient(rows, text, "record_id").bucket_weights
+        fit_stochastic_gradient(rows, text, "record_id", shard_rows=size).bucket_weights
         for rows in (counted, counted.repartition(3))
     )
     np.testing.assert_allclose(first, second, atol=1e-12)
