@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import comments as comment
 from plaudit.functions.sql import aliased
-from plaudit.functions.text import ascii_words, normalized_words, term_counts
+from plaudit.functions.text import ascii_words, normalized_words
 from plaudit.operators.hashed_features import token_counts
 from plaudit.operators.named_features import NamedFeatures, with_category
 from plaudit.operators.prepare import conform
 from plaudit.operators.sampling import is_training
+from plaudit.operators.vocabulary import count_known_terms
 from plaudit.runtime.workspace import checkpoint
 
 # Rarer words say too little about popularity to be listed.
@@ -146,21 +147,10 @@ def estimate_vocabulary_size(comments: DataFrame) -> DataFrame:
     return overall.union(each.where("subreddit IS NOT NULL"))
 
 
-def vocabulary_coverage(
-    comments: DataFrame, features: NamedFeatures, key: str, by: str
-) -> DataFrame:
+def vocabulary_coverage(comments: DataFrame, features: NamedFeatures, by: str) -> DataFrame:
     """Per value of ``by``, how much of new comments the fitted terms and subreddits still cover."""
-    terms = (
-        with_category(comments, features.categories)
-        .withColumn("terms", term_counts("body"))
-        .selectExpr(
-            key,
-            by,
-            "index IS NULL AS unseen_subreddit",
-            "inline_outer(arrays_zip(terms.term, terms.tf)) AS (term, tf)",
-        )
-    )
-    per_comment = aliased(n_terms="coalesce(sum(tf), 0)", n_known="sum(if(idf IS NULL, 0, tf))")
+    keep = [by, "index IS NULL AS unseen_subreddit"]
+    counted = count_known_terms(with_category(comments, features.categories), features.terms, keep)
     figures = aliased(
         n_messages="count(*)",
         n_terms="sum(n_terms)",
@@ -169,10 +159,4 @@ def vocabulary_coverage(
         n_featureless="count_if(n_known = 0)",
         n_unseen_subreddit="count_if(unseen_subreddit)",
     )
-    return (
-        features.terms.attach(terms, ["term"], keep_unknown=True)
-        .groupBy(key, by, "unseen_subreddit")
-        .agg(*per_comment)
-        .groupBy(by)
-        .agg(*figures)
-    )
+    return counted.groupBy(by).agg(*figures)

@@ -1,19 +1,22 @@
 """A vocabulary of words and word pairs, and TF-IDF over it.
 
 The vocabulary has no size cap and keeps growing with the corpus, so it is a table. While it is
-small enough to broadcast, every comment is weighed where it lies. Beyond that, the comments' terms
-are joined to it.
+small enough to broadcast, every comment is weighed where it lies. Beyond that, each batch of
+comments joins only its distinct terms to it, so a common word costs one row per batch. Either way a
+comment is cut into words once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from plaudit.functions.arrow_lists import lists_by_row
 from plaudit.functions.sql import aliased, double
@@ -28,6 +31,20 @@ MAX_DF_SHARE = 0.8
 _TERM_ROWS = "inline(arrays_zip(terms.term, terms.tf)) AS (term, tf)"
 
 
+class TermMatches(NamedTuple):
+    """The distinct terms of each of ``n_rows`` comments, held against a vocabulary.
+
+    Comment ``rows[i]`` has a term ``counts[i]`` times. That term is row ``places[i]`` of ``known``,
+    a part of the vocabulary, or is unknown and has place -1. Rows rise.
+    """
+
+    n_rows: int
+    rows: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    known: pa.StructArray
+
+
 def term_rows(comments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per comment and distinct ``term``, with ``n_words`` in it and its count ``tf``."""
     rows = comments.withColumn("terms", term_counts("body")).selectExpr(*keep, _TERM_ROWS)
@@ -56,10 +73,50 @@ def unit_tfidf(
     A term's label is its entry in the vocabulary's column ``label``. Its value is
     ``(1 + ln tf) * idf``, scaled so that the values of each comment have length 1.
     """
-    rows = comments.selectExpr(key, *keep, "body AS _text")
-    if vocabulary.fits:
-        return _weigh_in_place(rows, vocabulary, label)
-    return _weigh_by_join(rows, vocabulary, label, key)
+
+    def weigh(matches: TermMatches) -> pa.StructArray:
+        is_known = matches.places >= 0
+        rows, terms = matches.rows[is_known], matches.known.take(matches.places[is_known])
+        raw = (1 + np.log(matches.counts[is_known])) * terms.field("idf").to_numpy()
+        values = raw / np.sqrt(np.bincount(rows, raw * raw))[rows]
+        return lists_by_row(rows, matches.n_rows, labels=terms.field(label), values=values)
+
+    results = f"labels array<{dict(vocabulary.rows.dtypes)[label]}>, values array<double>"
+    return match_terms(comments, [key, *keep], vocabulary, [label, "idf"], weigh, results)
+
+
+def count_known_terms(comments: DataFrame, vocabulary: Lookup, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns with each comment's ``n_terms``, of which ``n_known`` are known."""
+
+    def count(matches: TermMatches) -> pa.StructArray:
+        both = matches.counts, matches.counts * (matches.places >= 0)
+        sums = [np.bincount(matches.rows, tf, matches.n_rows).astype(np.int64) for tf in both]
+        return pa.StructArray.from_arrays(sums, ["n_terms", "n_known"])
+
+    return match_terms(comments, keep, vocabulary, ["idf"], count, "n_terms bigint, n_known bigint")
+
+
+def match_terms(
+    comments: DataFrame,
+    keep: Sequence[str],
+    vocabulary: Lookup,
+    wanted: Sequence[str],
+    summarise: Callable[[TermMatches], pa.StructArray],
+    results: str,
+) -> DataFrame:
+    """The ``keep`` columns, and the ``results`` that ``summarise`` makes of each comment's terms.
+
+    It gets to see the vocabulary's ``wanted`` columns.
+    """
+
+    def finish(kept: pa.RecordBatch, *matches: np.ndarray | pa.StructArray) -> pa.RecordBatch:
+        summary = summarise(TermMatches(len(kept), *matches))
+        return pa.record_batch([*kept.columns, *summary.flatten()], schema.names)
+
+    rows = comments.selectExpr(*keep, "body AS _text")
+    schema = StructType([*rows.drop("_text").schema, *StructType.fromDDL(results)])
+    match = _match_in_place if vocabulary.fits else _match_by_join
+    return match(rows, vocabulary, wanted, finish, schema)
 
 
 def tfidf_rows(comments: DataFrame, vocabulary: Lookup, key: str) -> DataFrame:
@@ -74,46 +131,50 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"term": matrix.terms, "df": np.bincount(matrix.codes)})
 
 
-def _weigh_in_place(rows: DataFrame, vocabulary: Lookup, label: str) -> DataFrame:
+def _match_in_place(
+    rows: DataFrame, vocabulary: Lookup, wanted: Sequence[str], finish: Callable, schema: StructType
+) -> DataFrame:
     table = vocabulary.collected
 
-    def weigh(texts: pa.Array) -> pa.Array:
-        terms, owners, codes, counts = count_terms(texts)
-        places = _places(terms, table["term"])[codes]
-        known = places >= 0
-        owners, places = owners[known], places[known]
-        raw = (1 + np.log(counts[known])) * table["idf"].to_numpy()[places]
-        values = raw / np.sqrt(np.bincount(owners, raw * raw))[owners]
-        labels = table[label].take(places).combine_chunks()
-        return lists_by_row(owners, len(texts), labels=labels, values=values)
-
-    result = f"struct<labels: array<{dict(vocabulary.rows.dtypes)[label]}>, values: array<double>>"
-    weighed = rows.withColumn("_text", F.arrow_udf(weigh, result)("_text"))
-    return weighed.selectExpr("* EXCEPT (_text)", "_text.*")
-
-
-def _places(terms: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
-    """Where each of the distinct ``terms`` stands in ``known``, or -1."""
-    # Arrow hashes the second argument anew on every call, so that is the batch, not the vocabulary.
-    hits = pc.index_in(known, terms)
-    places = np.full(len(terms), -1)
-    places[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
-    return places
-
-
-def _weigh_by_join(rows: DataFrame, vocabulary: Lookup, label: str, key: str) -> DataFrame:
-    counted = checkpoint(rows.withColumn("terms", term_counts("_text")).drop("_text"))
-    lists = aliased(
-        labels=f"collect_list({label})", raws="collect_list(raw)", _length="sqrt(sum(raw * raw))"
-    )
-    weighed = (
-        vocabulary.attach(counted.selectExpr(key, _TERM_ROWS), ["term"])
-        .selectExpr(key, label, "(1 + ln(tf)) * idf AS raw")
-        .groupBy(key)
-        .agg(*lists)
-    )
-    return counted.join(weighed, key, "left").selectExpr(
-        *rows.drop("_text").columns,
-        "coalesce(labels, array()) AS labels",
-        "coalesce(transform(raws, raw -> raw / _length), array()) AS values",
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(table["term"].to_numpy(), dtype=object)
+        known = pa.StructArray.from_arrays([table[c].combine_chunks() for c in wanted], wanted)
+        for batch in batches:
+            terms, owners, codes, counts = count_terms(batch["_text"])
+            places = index.get_indexer(terms.to_numpy(zero_copy_only=False))
+            yield finish(batch.drop_columns("_text"), owners, counts, places[codes], known)
+
+    return rows.mapInArrow(match, schema)
+
+
+def _match_by_join(
+    rows: DataFrame, vocabulary: Lookup, wanted: Sequence[str], finish: Callable, schema: StructType
+) -> DataFrame:
+    def match(joined: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in joined for row in batch.to_struct_array()):
+            owners, codes, counts = (row[c].values.to_numpy() for c in ("rows", "codes", "counts"))
+            known, places = row["known"].values, np.full(codes.max(initial=0) + 1, -1)
+            places[known.field("code").to_numpy()] = np.arange(len(known))
+            kept = pa.RecordBatch.from_struct_array(row["kept"].values)
+            yield finish(kept, owners, counts, places[codes], known)
+
+    matrix = "terms array<string>, rows array<bigint>, codes array<bigint>, counts array<bigint>"
+    layout = StructType.fromDDL(matrix).add("kept", ArrayType(rows.drop("_text").schema))
+    counted = rows.mapInArrow(_one_row_per_batch, layout)
+    batches = checkpoint(counted.withColumn("batch", F.monotonically_increasing_id()))
+    found = (
+        batches.selectExpr("batch", "posexplode(terms) AS (code, term)")
+        .join(vocabulary.join_side, "term")
+        .groupBy("batch")
+        .agg(F.collect_list(F.struct("code", *wanted)).alias("known"))
     )
+    joined = batches.drop("terms").join(found.hint("merge"), "batch", "left")
+    return joined.withColumn("known", F.coalesce("known", F.array())).mapInArrow(match, schema)
+
+
+def _one_row_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept = batch.drop_columns("_text").to_struct_array()
+        parts = count_terms(batch["_text"])._asdict() | {"kept": kept}
+        lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts.values()]
+        yield pa.record_batch(lists, list(parts))

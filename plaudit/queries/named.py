@@ -85,7 +85,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = NamedFeatures.fit(train_test_split(corpus(spark, data_dir))[0])
     day = f"{utc_date('unix_seconds(sent_at)')} AS date"
     messages = new_messages(spark, data_dir).selectExpr("*", day)
-    return profile.vocabulary_coverage(messages, fitted, "message_id", "date")
+    return profile.vocabulary_coverage(messages, fitted, "date")
 
 
 def named_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
