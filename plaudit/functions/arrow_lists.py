@@ -1,7 +1,9 @@
-"""Turning the flat arrays that NumPy works on back into one list per row."""
+"""Between the flat arrays that NumPy works on and Arrow's rows and lists."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,3 +13,12 @@ def lists_by_row(rows: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarray)
     offsets = pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, entries) for entries in fields.values()]
     return pa.StructArray.from_arrays(lists, list(fields))
+
+
+def group_starts(batch: pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
+    """Where each run of rows begins that are equal in the columns ``by``. Nulls are equal."""
+    changes = np.arange(len(batch)) == 0
+    for name in by:
+        codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        changes[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(changes)

@@ -6,10 +6,14 @@ of the ``by`` columns. No group is ever gathered or sorted in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from plaudit.functions.arrow_lists import group_starts
 from plaudit.functions.sql import aliased, double, ratio_or_zero
 from plaudit.operators.distributions import SKETCH_ACCURACY
 
@@ -29,17 +33,6 @@ RATES = {
 
 CURVE_POINTS = 1_000
 
-# A probability's fine cell is its binary exponent and its leading MANTISSA_BITS. Its coarse cell
-# lacks the last COARSE_BITS of those. Cells rise with the probability, and none has more than
-# about two million members, however closely the scores crowd together.
-MANTISSA_BITS = 32
-COARSE_BITS = 21
-_EXPONENT = "floor(log2(prob))"
-FINE_CELL = (
-    f"shiftleft({_EXPONENT}, {MANTISSA_BITS + 2})"
-    f" + floor(prob / pow(2, {_EXPONENT}) * {1 << MANTISSA_BITS})"
-)
-
 
 def confusion_metrics(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """The confusion counts, accuracy, and precision, recall and F1 of the popular class."""
@@ -51,28 +44,25 @@ def quality(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
 
     The area is the share of (popular, other) pairs in the right order, ties counting half. That
     count is mergeable: for neighbouring ranges of scores it is their own counts, plus the popular
-    rows of each range times the other rows of the ranges below. So distinct scores are merged into
-    fine cells, those into coarse cells, and those into the group.
+    rows of each range times the other rows of the ranges below. So the distinct scores are sorted
+    into slices, and each slice passes on a single row per batch and group.
     """
     sums = {**CONFUSION, "prob_sum": "sum(prob)", "squares": "sum(pow(actual - prob, 2))"}
     popular, other = "double(tp + fn)", "(fp + tn)"
-    # A probability of 0 has null cells, which sort first.
-    cells = (
+    distinct = (
         scored.groupBy(*by, "prob")
         .agg(*aliased(**sums))
-        .selectExpr("*", f"{popular} * {other} / 2 AS right_pairs", f"{FINE_CELL} AS fine")
-        .selectExpr("*", f"shiftright(fine, {COARSE_BITS}) AS coarse")
+        .selectExpr("*", f"{popular} * {other} / 2 AS right_pairs")
+    )
+    ranges = distinct.orderBy(*by, "prob").mapInArrow(
+        lambda batches: _merge_neighbours(batches, by), distinct.schema
     )
     merged = aliased(
         **{name: f"sum({name})" for name in sums},
         right_pairs=f"sum(right_pairs + {popular} * others_below)",
     )
-    levels = ["prob", "fine", "coarse"]
-    for depth, member in enumerate(levels, start=1):
-        parent = [*levels[depth:], *by]
-        running = f"sum({other}) OVER (PARTITION BY {', '.join(parent)} ORDER BY {member})"
-        cells = cells.selectExpr("*", f"{running} - {other} AS others_below")
-        cells = cells.groupBy(*parent).agg(*merged)
+    running = F.sum(F.expr(other)).over(Window.partitionBy(*by).orderBy("prob"))
+    cells = ranges.withColumn("others_below", running - F.expr(other)).groupBy(*by).agg(*merged)
     n_rows = "(tp + fp + fn + tn)"
     return cells.selectExpr(
         *by,
@@ -203,6 +193,21 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFr
     )
 
 
+def _merge_neighbours(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Merge each group's sorted rows in a batch into one, which goes by its lowest ``prob``."""
+    for batch in batches:
+        starts, keys = group_starts(batch, by), [*by, "prob"]
+        parts = {name: batch[name].to_numpy() for name in batch.column_names if name not in keys}
+        popular, other = parts["tp"] + parts["fn"], parts["fp"] + parts["tn"]
+        below = np.cumsum(other) - other
+        below -= np.repeat(below[starts], np.diff(starts, append=len(batch)))
+        parts["right_pairs"] = parts["right_pairs"] + popular * below.astype(float)
+        sums = {name: np.add.reduceat(part, starts) for name, part in parts.items()}
+        yield pa.record_batch({key: batch[key].take(starts) for key in keys} | sums)
+
+
 def _class_rates(hits: str, false_alarms: str, misses: str) -> tuple[str, str, str]:
     return (
         ratio_or_zero(hits, f"{hits} + {false_alarms}"),

@@ -46,6 +46,25 @@ def test_no_task_of_a_large_lookup_gets_a_frequent_key(
         dictionary.collected.to_pylist()
 
 
+@pytest.mark.parametrize(
+    "query", [named.sublinear_tfidf, named.vocabulary_coverage, hashed.per_subreddit_naive_bayes]
+)
+def test_a_vocabulary_too_large_to_broadcast_makes_no_text_be_read_again(
+    spark, awkward_dir, configure, query
+):
+    usual = query(spark, awkward_dir).collect()
+    configure({MAX_BROADCAST_BYTES.key: 500})
+    joined = query(spark, awkward_dir)
+    assert_rows(joined, usual)
+    assert not re.search("FileScan|regexp_extract_all|ArrowEvalPython", final_plan(joined))
+
+
+def test_the_exact_auc_shuffles_the_distinct_scores_twice(spark):
+    scored = spark.range(100).selectExpr("id % 2 model", "id / 100 prob", "0 pred", "id % 3 actual")
+    exchanges = re.findall("Exchange .*", final_plan(metrics.roc_auc(scored)))
+    assert ["prob" in exchange for exchange in exchanges] == [False, True, True]
+
+
 def test_numbering_follows_the_order_across_partitions(spark, many_partitions):
     table = spark.range(1_000).selectExpr("-id AS value").orderBy("value")
     numbered = Lookup.numbered(table, "place")
