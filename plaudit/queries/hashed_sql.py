@@ -57,7 +57,9 @@ def _vectors(source: str) -> str:
             FROM {source})"""
 
 
-def _naive_bayes(source: str) -> str:
+def bayes_predictions(source: str) -> str:
+    """Defines ``predictions``: the Naive Bayes log-odds of each row of ``source``."""
+
     def theta(total: str) -> str:
         n_slots = "262144 + (SELECT count(*) FROM slots) + 6"
         mass = f"(SELECT coalesce(sum({total}), 0) FROM sums) + {n_slots}"
@@ -113,7 +115,7 @@ ASSEMBLE_HASHED_FEATURES = f"""
     WITH {ARCHIVE}, {_vectors("comments")} SELECT * FROM vectors WHERE value <> 0"""
 
 NAIVE_BAYES = f"""
-    WITH {ARCHIVE}, {_naive_bayes("comments")}
+    WITH {ARCHIVE}, {bayes_predictions("comments")}
     SELECT record_id, target, log_odds, {probability("log_odds")} AS prob,
            (log_odds > 0)::INT AS pred
     FROM comments JOIN predictions USING (record_id) WHERE NOT training"""
@@ -125,7 +127,7 @@ PREDICT_PROBABILITY = f"""
         SELECT *, (SELECT coalesce(max(record_id), 0) FROM train)
                   + row_number() OVER (ORDER BY message_id) AS record_id
         FROM messages WHERE {HAS_TEXT}),
-    {_naive_bayes("everything")}
+    {bayes_predictions("everything")}
     SELECT message_id, id, log_odds, {probability("log_odds")} AS prob, (log_odds > 0)::INT AS pred
     FROM everything JOIN predictions USING (record_id) WHERE message_id IS NOT NULL"""
 

@@ -1,6 +1,6 @@
-"""DuckDB SQL for the query in :mod:`plaudit.queries.studies` that SQL can state."""
+"""DuckDB SQL for the parts of :mod:`plaudit.queries.studies` that SQL can state."""
 
-from plaudit.queries.hashed_sql import DESCENT, STEPS, probability
+from plaudit.queries.hashed_sql import DESCENT, STEPS, bayes_predictions, probability
 from plaudit.queries.loading_sql import DUMP
 
 GRADIENT_DESCENT_REPORT = f"""
@@ -14,3 +14,13 @@ GRADIENT_DESCENT_REPORT = f"""
            avg(prob) AS mean_prob, median(prob) AS median_prob
     FROM (SELECT *, rank() OVER (ORDER BY prob) + (count(*) OVER (PARTITION BY prob) - 1) / 2 place
           FROM test)"""
+
+HELD_OUT_DUMP_SCORES = {
+    "gradient_descent_lr": f"""
+        WITH {DUMP}, {DESCENT}
+        SELECT target, {probability("z")} AS prob FROM margins_{STEPS} WHERE NOT training""",
+    "naive_bayes": f"""
+        WITH {DUMP}, {bayes_predictions("comments")}
+        SELECT target, {probability("log_odds")} AS prob
+        FROM comments JOIN predictions USING (record_id) WHERE NOT training""",
+}

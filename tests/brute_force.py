@@ -227,11 +227,14 @@ def auc(targets, probs):
 
 def rates(model, test):
     """Accuracy, precision, recall, F1 and AUC."""
-    targets, probs = [row["target"] for row in test], [model.prob(row) for row in test]
+    return rates_of([row["target"] for row in test], [model.prob(row) for row in test])
+
+
+def rates_of(targets, probs):
     cells = Counter((prob >= 0.5, target) for prob, target in zip(probs, targets))
     tp, fp, fn, tn = cells[1, 1], cells[1, 0], cells[0, 1], cells[0, 0]
     return {
-        "accuracy": (tp + tn) / len(test),
+        "accuracy": (tp + tn) / len(targets),
         "precision": tp and tp / (tp + fp),
         "recall": tp and tp / (tp + fn),
         "f1": tp and 2 * tp / (2 * tp + fp + fn),

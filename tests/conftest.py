@@ -76,6 +76,8 @@ def many_partitions(configure):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the data sets")
     return os.environ["TEST_DATA_DIR"]
 
 

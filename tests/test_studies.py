@@ -10,7 +10,7 @@ import pytest
 from plaudit.operators.prepare import MissingColumnsError, prepare
 from plaudit.operators.sampling import bernoulli_sample
 from plaudit.plans import study
-from plaudit.queries import hashed_sql, inputs, studies
+from plaudit.queries import hashed_sql, inputs, studies, studies_sql
 from tests import brute_force as brute
 from tests.compare import assert_rows, rows_of
 from tests.duck import run_sql
@@ -41,9 +41,12 @@ def test_the_whole_study(spark, data_root, tmp_path, caplog):
     }
     names = ("logistic_regression", "naive_bayes", "gradient_descent_lr", *exact)
     assert_rows(result.select(result.columns[:4]), [(name, *sizes) for name in names])
+    rates = {name: brute.rates(model, test) for name, model in exact.items()}
+    for name, sql in studies_sql.HELD_OUT_DUMP_SCORES.items():
+        rates[name] = brute.rates_of(*run_sql(sql, data_dir).to_pydict().values())
     assert_rows(
-        result.where(result.model.isin(*exact)),
-        [(name, *sizes, *brute.rates(model, test).values()) for name, model in exact.items()],
+        result.where(result.model.isin(*rates)),
+        [(name, *sizes, *figures.values()) for name, figures in rates.items()],
         absolute=5e-4,
     )
 
@@ -94,6 +97,13 @@ def test_named_models_report_on_a_sample(spark, awkward_dir, tmp_path):
     assert_rows(report.where("label = '1'"), expected)
 
 
+def test_the_balanced_model_recalls_both_classes_on_a_whole_archive(spark, data_root):
+    report = studies.named_models_report(spark, f"{data_root}/sf0.1")
+    macro = report.where("model = 'balanced_logistic_regression' AND label = 'macro avg'").first()
+    assert macro.recall > 0.62
+    assert macro.support == math.ceil(inputs.comments(spark, f"{data_root}/sf0.1").count() / 5)
+
+
 def test_studies_refuse_an_input_without_votes_before_writing(spark, awkward_dir, tmp_path):
     dump, output = tmp_path / "dump.jsonl", tmp_path / "out"
     dump.write_text('{"body": "no votes here"}')
