@@ -18,13 +18,14 @@ from plaudit.models.named import (
 )
 from plaudit.operators.prepare import prepare, prepare_unlabelled
 from plaudit.operators.sampling import with_row_key
-from plaudit.plans import archive, ingest, study
+from plaudit.plans import archive, ingest, promotion, study
 from plaudit.queries.catalog import all_queries
 from plaudit.runtime.session import build_session
 from plaudit.sources.filesystem import matching
 from plaudit.sources.tables import write_table
 from plaudit.streaming import feed
 from plaudit.streaming.dump_loader import DumpLoader
+from plaudit.streaming.forecasts import SettledForecasts
 from plaudit.streaming.jobs import StreamJob, read_stream
 from plaudit.streaming.monitor import DailyError
 
@@ -104,6 +105,14 @@ def run_train(
     return model.coefficients()
 
 
+def run_retrain(
+    spark: SparkSession, comments: str, messages: str, output: str, min_ups: int
+) -> DataFrame:
+    """Retrain on the archive and the feed, and put the new model in service if it is better."""
+    tables = spark.read.parquet(comments), spark.read.parquet(messages)
+    return promotion.retrain_and_promote(*tables, output, min_ups)
+
+
 def run_score(spark: SparkSession, model: str, comments: str, output: str) -> DataFrame:
     """Score an archive with a stored model."""
     rows = prepare_unlabelled(with_row_key(spark.read.parquet(comments)), ["record_id"])
@@ -138,6 +147,14 @@ def score_feed(
     return _follow(job, read_stream(spark, inbox, "comment_feed"), every)
 
 
+def settle_feed(
+    spark: SparkSession, model: str, comments: str, inbox: str, output: str, every: str | None
+) -> DataFrame:
+    """Forecast each comment that the archive lacks, and settle it when its votes come in."""
+    job = SettledForecasts(spark, output, model, spark.read.parquet(comments))
+    return _follow(job, read_stream(spark, inbox, "comment_feed"), every)
+
+
 def watch_scores(
     spark: SparkSession, comments: str, inbox: str, output: str, every: str | None, min_ups: int
 ) -> DataFrame:
@@ -158,11 +175,13 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "extract": (run_extract, "comments output --start --end"),
     "merge": (run_merge, "fetches output"),
     "train": (run_train, "comments output --kind --min-ups"),
+    "retrain": (run_retrain, "comments messages output --min-ups"),
     "score": (run_score, "model comments output"),
     "query": (run_query, "name data_dir output"),
     "watch-dumps": (watch_dumps, "inbox output --every"),
     "watch-feed": (watch_feed, "job inbox output --every"),
     "score-feed": (score_feed, "model inbox output --every"),
+    "settle-feed": (settle_feed, "model comments inbox output --every"),
     "watch-scores": (watch_scores, "comments inbox output --every --min-ups"),
 }
 
@@ -170,6 +189,7 @@ ARGUMENTS = {
     "dump": {"help": "file, folder or glob of JSON lines or .json exports"},
     "comments": {"help": "Parquet table of comments as fetched"},
     "fetches": {"help": "Parquet table of comments with a record_id or a message_id"},
+    "messages": {"help": "Parquet table of feed messages"},
     "data_dir": {"help": "folder of Parquet tables"},
     "inbox": {"help": "folder in which new files arrive"},
     "model": {"help": "folder that the train command wrote"},

@@ -10,8 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plaudit.functions.probability import CUTOFF
-from plaudit.functions.sql import aliased
+from plaudit.functions.sql import aliased, double
 from plaudit.operators.diagnostics import IS_PROBABILITY
+from plaudit.operators.lookup import Lookup
+from plaudit.operators.quantiles import running_totals
+from plaudit.runtime.workspace import checkpoint
+
+# A gap of this many standard errors comes about by chance once in twenty times.
+CRITICAL_VALUE = 1.96
+
+# Smaller gaps and standard errors are rounding.
+ROUNDING = 1e-12
 
 _TALLY_SCHEMA = (
     "model_a string, model_b string, n_common bigint, n_only_a bigint, n_only_b bigint, gap double"
@@ -24,15 +33,6 @@ def model_agreement(log: DataFrame, comments: DataFrame) -> DataFrame:
     Only a model's latest score of a record counts. Tasks lay their records out as a matrix with one
     column per model and compare columns, so a record never becomes a row per pair of models.
     """
-    by_record = (
-        log.where(IS_PROBABILITY)
-        .groupBy("record_id", "model")
-        .agg(*aliased(prob="max_by(prob, (scored_at, score_id))"))
-        .groupBy("record_id")
-        .agg(*aliased(scores="collect_list((model, prob))"))
-        .where("size(scores) > 1")
-        .join(comments.selectExpr("record_id", "target"), "record_id")
-    )
     totals = aliased(
         n_common="sum(n_common)",
         n_agree="sum(n_common - n_only_a - n_only_b)",
@@ -40,8 +40,73 @@ def model_agreement(log: DataFrame, comments: DataFrame) -> DataFrame:
         n_only_b="sum(n_only_b)",
         mean_gap="sum(gap) / sum(n_common)",
     )
-    tallies = by_record.mapInArrow(_tally, _TALLY_SCHEMA).where("n_common > 0")
-    return tallies.groupBy("model_a", "model_b").agg(*totals)
+    tallies = _latest_scores(log, comments).mapInArrow(_tally, _TALLY_SCHEMA)
+    return tallies.where("n_common > 0").groupBy("model_a", "model_b").agg(*totals)
+
+
+def auc_significance(log: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per pair of models: both AUCs on their common records, and whether the gap is significant.
+
+    This is the test of DeLong, DeLong and Clarke-Pearson (1988). A record's placement is the share
+    of the other class that a model ranks on the right side of it. The standard error of the gap
+    follows from how the two models' placements differ. No records are paired: placements come from
+    running counts over each model's distinct scores.
+    """
+    common = (
+        checkpoint(_latest_scores(log, comments))
+        .selectExpr("*", "posexplode(scores) AS (place, a)")
+        .selectExpr("target", "a", "explode(slice(scores, place + 2, size(scores))) AS b")
+        .selectExpr("a.model", "b.model", "target", "a.prob", "b.prob")
+        .toDF("model_a", "model_b", "target", "prob_a", "prob_b")
+    )
+    pair, classes = ["model_a", "model_b"], {"popular": "sum(target)", "other": "sum(1 - target)"}
+    sides = common.selectExpr("*", "stack(2, 'a', prob_a, 'b', prob_b) AS (side, prob)")
+    counts = sides.groupBy(*pair, "side", "prob").agg(*aliased(**classes))
+    # By target, how many of the other class are on the right side. Halves add up without rounding.
+    beaten = "array(popular_total - popular_below - popular / 2, other_below + other / 2)"
+    running = running_totals(counts, [*pair, "side"], "prob", list(classes))
+    ranks = Lookup.of(running.selectExpr(*pair, "side", "prob", f"{beaten} AS beaten"))
+    for side in "ab":
+        wanted = ranks.settle(common).selectExpr("*", f"'{side}' AS side", f"prob_{side} AS prob")
+        common = ranks.attach(wanted, [*pair, "side", "prob"]).selectExpr(
+            *common.columns, f"beaten[target] AS beaten_{side}"
+        )
+
+    sums = aliased(
+        n_positive="count_if(target = 1)",
+        n_negative="count_if(target = 0)",
+        **{f"mean_{side}": f"avg(beaten_{side}) FILTER (WHERE target = 1)" for side in "ab"},
+        spread_1="var_samp(beaten_a - beaten_b) FILTER (WHERE target = 1)",
+        spread_0="var_samp(beaten_a - beaten_b) FILTER (WHERE target = 0)",
+    )
+    variance = """try_divide(spread_1, n_positive * pow(n_negative, 2))
+        + try_divide(spread_0, n_negative * pow(n_positive, 2))"""
+    margin = f"{double(CRITICAL_VALUE)} * std_error + {double(ROUNDING)}"
+    return (
+        common.groupBy(*pair)
+        .agg(*sums)
+        .selectExpr(
+            *pair,
+            "n_positive",
+            "n_negative",
+            *(f"try_divide(mean_{side}, n_negative) AS auc_{side}" for side in "ab"),
+            f"if(sqrt({variance}) < {double(ROUNDING)}, 0D, sqrt({variance})) AS std_error",
+        )
+        .selectExpr("*", f"abs(auc_a - auc_b) > {margin} AS significant")
+    )
+
+
+def _latest_scores(log: DataFrame, comments: DataFrame) -> DataFrame:
+    """The records that several models scored, with ``target`` and the ``scores`` by model name."""
+    return (
+        log.where(IS_PROBABILITY)
+        .groupBy("record_id", "model")
+        .agg(*aliased(prob="max_by(prob, (scored_at, score_id))"))
+        .groupBy("record_id")
+        .agg(*aliased(scores="sort_array(collect_list((model, prob)))"))
+        .where("size(scores) > 1")
+        .join(comments.selectExpr("record_id", "target"), "record_id")
+    )
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,8 @@ The operators read evaluation rows, as made by :func:`evaluate_log` from logged
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from plaudit.functions.comments import COMMENT_LENGTH, POST_DATE
@@ -45,9 +47,9 @@ def valid_scores(log: DataFrame) -> DataFrame:
     return calls.selectExpr("*", f"{predicted_class()} AS pred")
 
 
-def evaluate_log(log: DataFrame, comments: DataFrame) -> DataFrame:
-    """Join each valid score to the prepared comment with its ``record_id``."""
-    facts = with_context(comments).selectExpr("record_id", "target", *CONTEXT)
+def evaluate_log(log: DataFrame, comments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Join each valid score to its prepared comment, whose ``keep`` columns come along too."""
+    facts = with_context(comments).selectExpr("record_id", "target", *CONTEXT, *keep)
     return with_errors(valid_scores(log).join(facts, "record_id"))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.times import utc_month
-from plaudit.operators import agreement, diagnostics, distributions, metrics
+from plaudit.operators import agreement, calibration, diagnostics, distributions, metrics
+from plaudit.operators.sampling import with_split
 from plaudit.queries.inputs import comments
-from plaudit.sources.tables import read_table
+from plaudit.runtime.workspace import checkpoint, new_folder
+from plaudit.sources.tables import read_table, write_table
 
 
 def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,22 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.model_agreement(log, comments(spark, data_dir))
 
 
+def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of models, whether their AUCs on the same comments differ beyond chance."""
+    log = read_table(spark, data_dir, "score_log")
+    return agreement.auc_significance(log, comments(spark, data_dir))
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out scores as observed chances, by curves that are learned and stored first."""
+    log, split = read_table(spark, data_dir, "score_log"), with_split(comments(spark, data_dir))
+    columns = ("score_id", "model", "actual", "prob", "split")
+    rows = checkpoint(diagnostics.evaluate_log(log, split, ["split"]).select(*columns))
+    corners = calibration.fit_calibration(rows.where("split = 'train'"))
+    stored = write_table(corners, new_folder(spark, "calibration"), "curves")
+    return calibration.calibrate(rows.where("split = 'test'").drop("split"), stored)
+
+
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted probabilities in 35 equal bins."""
     return distributions.probability_histogram(_scores(spark, data_dir))

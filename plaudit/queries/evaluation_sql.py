@@ -21,6 +21,18 @@ def _areas(by: str) -> str:
             GROUP BY {by})"""
 
 
+def _placement(prob: str) -> str:
+    """The share of the other class that ``prob`` puts on the right side of a record."""
+
+    def mid_rank(group: str) -> str:
+        ties = f"count(*) OVER (PARTITION BY {group}, {prob})"
+        return f"(rank() OVER (PARTITION BY {group} ORDER BY {prob}) + {ties} / 2)"
+
+    pair, own = "model_a, model_b", "model_a, model_b, actual"
+    n_others = f"count(*) OVER (PARTITION BY {pair}) - count(*) OVER (PARTITION BY {own})"
+    return f"abs(1 - actual - ({mid_rank(pair)} - {mid_rank(own)}) / nullif({n_others}, 0))"
+
+
 def _bins(source: str, value: str, number: str) -> str:
     """Defines ``bins``: every bin of each model's histogram, with its count."""
     return f"""
@@ -147,12 +159,31 @@ SUBREDDIT_PREDICTABILITY = f"""
            greatest(avg(actual), avg(1 - actual)) AS majority_accuracy, auc
     FROM scored JOIN areas USING (model, subreddit) GROUP BY ALL"""
 
-MODEL_AGREEMENT = f"""
-    WITH {SCORED},
+_LATEST = f"""{SCORED},
     latest AS (
         SELECT * FROM scored
         QUALIFY row_number() OVER (PARTITION BY model, record_id
-                                   ORDER BY scored_at DESC, score_id DESC) = 1)
+                                   ORDER BY scored_at DESC, score_id DESC) = 1)"""
+
+AUC_SIGNIFICANCE = f"""
+    WITH {_LATEST},
+    common AS (
+        SELECT a.model AS model_a, b.model AS model_b, a.actual, a.prob AS prob_a, b.prob AS prob_b
+        FROM latest a JOIN latest b ON a.record_id = b.record_id AND a.model < b.model),
+    placed AS (SELECT *, {_placement("prob_a")} AS a, {_placement("prob_b")} AS b FROM common),
+    sums AS (
+        SELECT model_a, model_b, count(*) FILTER (actual = 1) AS n_positive,
+               count(*) FILTER (actual = 0) AS n_negative,
+               avg(a) FILTER (actual = 1) AS auc_a, avg(b) FILTER (actual = 1) AS auc_b,
+               sqrt(var_samp(a - b) FILTER (actual = 1) / n_positive
+                    + var_samp(a - b) FILTER (actual = 0) / n_negative) AS error
+        FROM placed GROUP BY model_a, model_b)
+    SELECT * EXCLUDE (error), if(error < 1e-12, 0, error) AS std_error,
+           abs(auc_a - auc_b) > 1.96 * std_error + 1e-12 AS significant
+    FROM sums"""
+
+MODEL_AGREEMENT = f"""
+    WITH {_LATEST}
     SELECT a.model AS model_a, b.model AS model_b, count(*) AS n_common,
            count(*) FILTER (a.pred = b.pred) AS n_agree,
            count(*) FILTER (a.absolute_error < b.absolute_error) AS n_only_a,

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.models.named import TrainingSet, fit_named_naive_bayes
 from plaudit.operators.sampling import train_test_split
-from plaudit.queries.inputs import comments, corpus
+from plaudit.queries.inputs import archive, comments, corpus
 from plaudit.runtime.workspace import new_folder
 from plaudit.sources.tables import read_table
 from plaudit.streaming.feed import PreparedFeed, ScoredFeed, SubredditPopularity, TokenStatistics
+from plaudit.streaming.forecasts import SettledForecasts
 from plaudit.streaming.jobs import StreamJob, replay
 from plaudit.streaming.monitor import DailyError
 
@@ -25,10 +26,14 @@ def stream_prepare_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving message's score by the named Naive Bayes model of the archive."""
-    train, _ = train_test_split(corpus(spark, data_dir))
-    model_folder = new_folder(spark, "model")
-    fit_named_naive_bayes(TrainingSet.encode(train, "record_id")).save(model_folder)
-    job = ScoredFeed(spark, new_folder(spark, "scored-feed"), model_folder)
+    job = ScoredFeed(spark, new_folder(spark, "scored-feed"), _stored_model(spark, data_dir))
+    return _replayed(spark, data_dir, "comment_feed", job)
+
+
+def stream_settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new comment's score at first sight, and whether later votes bore it out."""
+    model, known = _stored_model(spark, data_dir), archive(spark, data_dir)
+    job = SettledForecasts(spark, new_folder(spark, "forecasts"), model, known)
     return _replayed(spark, data_dir, "comment_feed", job)
 
 
@@ -50,6 +55,13 @@ def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, "score_log", job)
 
 
+def _stored_model(spark: SparkSession, data_dir: str) -> str:
+    train, _ = train_test_split(corpus(spark, data_dir))
+    folder = new_folder(spark, "model")
+    fit_named_naive_bayes(TrainingSet.encode(train, "record_id")).save(folder)
+    return folder
+
+
 def _replayed(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> DataFrame:
     replay(read_table(spark, data_dir, table), table, new_folder(spark, "inbox"), job)
     return job.read()

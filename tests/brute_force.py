@@ -225,6 +225,16 @@ def auc(targets, probs):
     return float(np.mean((popular > other) + (popular == other) / 2))
 
 
+def isotonic(sums, counts):
+    """The least-squares values that never fall: each is a greatest of least means of stretches."""
+    total, n = np.append(0, np.cumsum(sums)), np.append(0, np.cumsum(counts))
+    fitted = np.full(len(sums), -np.inf)
+    for start in range(len(sums)):
+        means = (total[start + 1 :] - total[start]) / (n[start + 1 :] - n[start])
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return fitted
+
+
 def rates(model, test):
     """Accuracy, precision, recall, F1 and AUC."""
     return rates_of([row["target"] for row in test], [model.prob(row) for row in test])
@@ -267,6 +277,28 @@ class Archive:
         once = {row["message_id"]: row for row in table(self.data_dir, "comment_feed")}
         return prepared(once.values(), labelled=False)
 
+    @cached_property
+    def current(self):
+        """The prepared latest fetch of every comment in the archive or the feed."""
+        fetches = table(self.data_dir, "forum_comments") + table(self.data_dir, "comment_feed")
+
+        def recency(row):
+            time, number = row["retrieved_on"], row.get("message_id", row.get("record_id"))
+            return time is not None, time, "message_id" in row, number
+
+        return prepared({row["id"]: row for row in sorted(fetches, key=recency)}.values())
+
+    def forecasts(self, model):
+        """The first message of each comment that the archive lacks, and its last later votes."""
+        archived = {row["id"] for row in table(self.data_dir, "forum_comments")}
+        ordered = sorted(self.messages, key=lambda row: (row["sent_at"], row["message_id"]))
+        for name, (first, *later) in grouped(ordered, lambda row: row["id"]).items():
+            prob, outcome = model.prob(first), (None, None, None)
+            for row in (row for row in later if row["ups"] is not None):
+                outcome = row["message_id"], row["target"], abs(row["target"] - (prob >= 0.5))
+            if name not in archived:
+                yield name, first["message_id"], prob, int(prob >= 0.5), *outcome
+
     @cached_property
     def scores(self):
         once = {row["score_id"]: row for row in table(self.data_dir, "score_log")}

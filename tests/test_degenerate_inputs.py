@@ -54,3 +54,9 @@ def test_models_that_saw_one_class_are_certain_of_it(spark, folders):
 
 def test_an_empty_corpus_has_a_vocabulary_of_size_zero(spark, folders):
     assert_rows(named.approx_vocabulary_size(spark, folders["empty"]), [("all", "", 0, 0, 0)])
+
+
+def test_without_training_rows_the_incumbent_stays_in_service(spark, folders):
+    result = studies.retrain_and_promote(spark, folders["no_training"]).drop("n_test")
+    roles = {"incumbent": True, "candidate": False}
+    assert_rows(result, [(role, 0, 0, None, None, serving) for role, serving in roles.items()])

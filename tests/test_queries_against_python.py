@@ -334,3 +334,40 @@ def test_label_threshold_sweep(spark, data_dir, archive):
         n_popular = [sum(row["target"] for row in side) for side in sides]
         expected.append((min_ups, *n_popular, *headline(brute.naive_bayes(sides[0]), sides[1])))
     assert_rows(studies.label_threshold_sweep(spark, data_dir), expected)
+
+
+def test_stream_settle_forecasts(spark, data_dir, archive):
+    expected = archive.forecasts(archive.naive_bayes)
+    assert_rows(live.stream_settle_forecasts(spark, data_dir), expected)
+
+
+def test_calibrate_probabilities(spark, data_dir, archive, many_partitions):
+    sides = archive.train, archive.test
+    train, test = ({row["record_id"]: row["target"] for row in rows} for rows in sides)
+    expected = []
+    for model, scores in brute.grouped(archive.scores, lambda row: row["model"]).items():
+        known = [row for row in scores if row["record_id"] in train]
+        probs, codes = np.unique([row["prob"] for row in known], return_inverse=True)
+        sums = np.bincount(codes, [train[row["record_id"]] for row in known])
+        curve = brute.isotonic(sums, np.bincount(codes))
+        for row in (row for row in scores if row["record_id"] in test):
+            value = np.interp(row["prob"], probs, curve) if known else None
+            expected.append((row["score_id"], model, test[row["record_id"]], row["prob"], value))
+    assert_rows(evaluation.calibrate_probabilities(spark, data_dir), expected)
+
+
+def test_retrain_and_promote(spark, data_dir, archive):
+    train, test = brute.split(archive.current)
+    fits = {
+        "incumbent": (archive.logistic, archive.train),
+        "candidate": (brute.balanced_logistic(train), train),
+    }
+    expected = []
+    for role, (model, rows) in fits.items():
+        rmse = math.sqrt(fmean((model.prob(row) - row["target"]) ** 2 for row in test))
+        sizes = len(rows), len(model.features.df), len(test)
+        expected.append((role, *sizes, brute.rates(model, test)["auc"], rmse))
+    result = studies.retrain_and_promote(spark, data_dir)
+    assert_rows(result.drop("serving"), expected, absolute=SOLVER_ERROR)
+    candidate, incumbent = result.orderBy("role").collect()
+    assert candidate.serving == (candidate.auc > incumbent.auc) != incumbent.serving

@@ -9,8 +9,9 @@ import pytest
 
 from plaudit.operators.prepare import MissingColumnsError, prepare
 from plaudit.operators.sampling import bernoulli_sample
-from plaudit.plans import study
+from plaudit.plans import promotion, study
 from plaudit.queries import hashed_sql, inputs, studies, studies_sql
+from plaudit.sources.tables import read_table
 from tests import brute_force as brute
 from tests.compare import assert_rows, rows_of
 from tests.duck import run_sql
@@ -104,6 +105,24 @@ def test_the_balanced_model_recalls_both_classes_on_a_whole_archive(spark, data_
     assert macro.support == math.ceil(inputs.comments(spark, f"{data_root}/sf0.1").count() / 5)
 
 
+def test_only_a_finished_comparison_changes_the_model_in_service(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    # A model that has seen one class only loses to the candidate.
+    archive = inputs.archive(spark, awkward_dir).where("ups < 3")
+    feed, folder = read_table(spark, awkward_dir, "comment_feed"), str(tmp_path)
+    feed = feed.selectExpr("* EXCEPT (body)", "if(ups >= 3, 'splendid', body) AS body")
+    [winner] = promotion.retrain_and_promote(archive, feed, folder, 3).where("serving").collect()
+    assert winner.role == "candidate"
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(promotion, "quality", lambda *_: 1 / 0)
+        promotion.retrain_and_promote(archive, feed, folder, 10**9)
+    assert math.isfinite(promotion.serving_model(spark, folder).intercept)
+    [kept] = promotion.retrain_and_promote(archive, feed, folder, 10**9).where("serving").collect()
+    assert (kept.role, kept.auc, kept.stored_at) == ("incumbent", None, winner.stored_at)
+
+
 def test_studies_refuse_an_input_without_votes_before_writing(spark, awkward_dir, tmp_path):
     dump, output = tmp_path / "dump.jsonl", tmp_path / "out"
     dump.write_text('{"body": "no votes here"}')
