@@ -44,7 +44,7 @@ class Banding(NamedTuple):
         """One bucket number per signature and band."""
         n_used = self.n_bands * self.band_bins
         placed = mix(signatures[:, :n_used] ^ mix(np.arange(n_used)))
-        return placed.reshape(-1, self.n_bands, self.band_bins).sum(axis=2).view(np.int64)
+        return placed.reshape(len(signatures), *self).sum(axis=2).view(np.int64)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
