@@ -25,6 +25,10 @@ from plaudit.llm.texts import as_bytes, struct_of, text_udf
 from plaudit.llm.tokenization import tokenizer_definition
 from plaudit.llm.toxicity import fit_toxicity
 from plaudit.llm.url_filter import LOW_VALUE_RULES, judge_urls, site_rules
+from plaudit.sources.filesystem import stored_bytes
+
+# A Parquet file up to this size is often a single row group, which only one task can read.
+UNSPLIT_FILE_BYTES = 128 << 20
 
 SITES = site_rules(
     [
@@ -53,6 +57,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, dealt over all cores if it is one small file."""
+    docs = read_table(spark, data_dir, "documents")
+    is_one_file = len(docs.inputFiles()) == 1
+    if is_one_file and stored_bytes(spark, f"{data_dir}/documents.parquet") < UNSPLIT_FILE_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def token_pieces(docs: DataFrame) -> DataFrame:
     """The documents' token ids in pieces that fit a sequence, each with a checksum."""
     tokenizer = tokenizer_definition(TOKENIZER_FILE)
@@ -62,7 +75,7 @@ def token_pieces(docs: DataFrame) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how closely at most, which ones and where."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = _texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
     similarity = "coalesce(array_max(leaks.similarity), 0D) AS similarity"
     return find_leaks(docs, benchmark).selectExpr("doc_id", "contaminated", similarity, "leaks")
 
@@ -149,7 +162,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").selectExpr("doc_id", "string(text) AS text")
+    return read_documents(spark, data_dir).selectExpr("doc_id", "string(text) AS text")
 
 
 def _word_digest(texts: pa.Array, kept_texts: pa.Array) -> pa.Array:
