@@ -16,7 +16,7 @@ from plaudit.llm.line_dedup import remove_repeated_lines
 from plaudit.llm.near_dedup import drop_near_duplicates
 from plaudit.llm.packing import pack_pieces
 from plaudit.llm.quality import judge_quality
-from plaudit.llm.queries import read_table, token_pieces
+from plaudit.llm.queries import read_documents, read_table, token_pieces
 from plaudit.llm.scratch import Scratch
 
 
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared folder as Parquet and read again for the next stage. It is
     removed once that stage's own result is written.
     """
-    docs, scratch, earlier = read_table(spark, sf_dir, "documents"), Scratch(spark), []
+    docs, scratch, earlier = read_documents(spark, sf_dir), Scratch(spark), []
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         folder = scratch.write(result, name)
