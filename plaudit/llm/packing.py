@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.frames import documents, unwrapped, wrapped
 from plaudit.llm.scratch import stored
 from plaudit.llm.skew import numbered, salt
-from plaudit.llm.texts import as_bytes, text_portions
+from plaudit.llm.texts import text_portions
 from plaudit.llm.tokenization import ID_BYTES, Encoder
 from plaudit.sources.tables import small_table
 
@@ -26,6 +27,7 @@ SEQUENCE_LENGTH = 4096
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+_PIECES_PER_BATCH = 512
 
 # The pieces of one length from ``first_place`` up to ``end_place`` go, ``per_sequence`` at a time,
 # to the sequences from ``first_sequence`` on, where they lie side by side from ``first_offset``.
@@ -54,18 +56,22 @@ def cut_into_pieces(
     ending, step = end_id.to_bytes(ID_BYTES, "little"), max_length * ID_BYTES
     names = [field.split()[0] for field in PIECES.split(", ")]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = Encoder(tokenizer, by_word)
-        for batch in text_portions(batches):
-            pieces = []
-            encoded = (ids + ending for ids in encoder.encode(as_bytes(batch["text"])))
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+        for batch in text_portions(batches, encoder.portion_bytes):
+            encoded = (ids + ending for ids in encoder.encode(batch["text"]))
+            for ids, doc_id in zip(encoded, batch["doc_id"].to_pylist()):
                 for number, at in enumerate(range(0, len(ids), step)):
                     piece = ids[at : at + step]
-                    pieces.append((doc_id, number, at // ID_BYTES, len(piece) // ID_BYTES, piece))
-            yield pa.record_batch(list(map(pa.array, zip(*pieces), _PIECE_TYPES)), names)
+                    yield doc_id, number, at // ID_BYTES, len(piece) // ID_BYTES, piece
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pieces(batches)
+        while some := list(islice(rows, _PIECES_PER_BATCH)):
+            yield pa.record_batch(list(map(pa.array, zip(*some), _PIECE_TYPES)), names)
 
-    return documents(docs).selectExpr("doc_id", "binary(text) AS text").mapInArrow(cut, PIECES)
+    texts = documents(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    return texts.mapInArrow(cut, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -124,17 +124,19 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about :data:`PORTION_BYTES` in their column ``text``."""
+def text_portions(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most about ``n_bytes`` in their column ``text``."""
     for batch in batches:
-        yield from (batch[portion] for portion in _portions(batch["text"]))
+        yield from (batch[portion] for portion in _portions(batch["text"], n_bytes))
 
 
 def text_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that calls ``function`` on one portion at a time. Texts are its first column."""
 
     def by_portion(*columns: pa.Array) -> pa.Array:
-        parts = _portions(columns[0])
+        parts = _portions(columns[0], PORTION_BYTES)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(by_portion, result_type)
@@ -151,5 +153,5 @@ def structs_by_row(rows: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarra
     return pa.ListArray.from_arrays(offsets, struct_of(**fields))
 
 
-def _portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, PORTION_BYTES)
+def _portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, n_bytes)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
-from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from plaudit.llm.arrays import bounds_of, ranges
+
 # Ids are little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-# A task forgets the words that it knows when there are more than this, about 100 MB.
-MAX_KNOWN_WORDS = 600_000
-
-# The tokenizer is given this many new words in one call.
-_WORDS_PER_CALL = 4096
+# The tokenizer is given this many distinct words as one text.
+_WORDS_PER_CALL = 256
 
 
 def tokenizer_definition(file_name: str, folder: str | None = None) -> str:
@@ -38,22 +40,36 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        if by_word and hasattr(self.tokenizer.model, "_resize_cache"):
+            # The model's own cache would hardly ever hit, and its memory outlives the task.
+            self.tokenizer.model._resize_cache(0)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
+    @property
+    def portion_bytes(self) -> int:
+        """How much text to encode at once. The more there is, the more often its words repeat."""
+        return 16 << 20 if self.by_word else 1 << 19
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each string. A null text has none."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            return self._encode_each(texts)
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_each(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+            found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return (np.array(encoding.ids, "<u4").tobytes() for encoding in found)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, bounds = self._encode_words(words.dictionary)
+        by_text = np.split(words.indices.to_numpy(), split.offsets.to_numpy())[1:-1]
+        counts = np.diff(bounds)
+        return (ids[ranges(bounds[codes], counts[codes])].tobytes() for codes in by_text)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words laid end to end, and the bounds of each word's ids."""
+        ids, last_characters = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = " ".join(words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False))
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, "<u4"))
+            ends = np.array([end for _, end in encoding.offsets], np.int64)
+            last_characters.append(starts[first] + ends - 1)
+        return np.concatenate(ids), np.searchsorted(np.concatenate(last_characters), starts)

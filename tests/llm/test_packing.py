@@ -7,6 +7,7 @@ from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,8 +36,8 @@ def encoder(by_word):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()))
 @settings(deadline=None, max_examples=300)
 def test_encoding_word_by_word_changes_no_id(texts):
-    encoded = [text.encode() for text in texts]
-    assert encoder(True).encode(encoded) == encoder(False).encode(encoded)
+    batch = pa.array(["skipped", *texts], pa.string())[1:]
+    assert list(encoder(True).encode(batch)) == list(encoder(False).encode(batch))
 
 
 @given(st.lists(st.integers(1, 30), max_size=12), st.integers(0, 60))

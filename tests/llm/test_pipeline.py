@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -34,7 +35,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     packed = {}
     for piece in corpus_pipeline.run(spark, folder).orderBy("piece").collect():
         packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids
-    ids = Encoder(tokenizer_definition(TOKENIZER_FILE)).encode([t.encode() for t in kept.values()])
+    ids = Encoder(tokenizer_definition(TOKENIZER_FILE)).encode(pa.array(kept.values()))
     assert packed == {doc_id: own + b"\1\0\0\0" for doc_id, own in zip(kept, ids)}
 
 
