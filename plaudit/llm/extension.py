@@ -15,10 +15,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.sql import aliased
 from plaudit.llm.arrays import (
     bounds_of,
     octets,
@@ -31,7 +30,7 @@ from plaudit.llm.arrays import (
     union_of_spans,
 )
 from plaudit.llm.blocks import SHARED_SEED, Block, Windows, total_bytes
-from plaudit.llm.frames import DOCUMENT, DOCUMENT_KEY, unwrapped, with_findings, wrapped
+from plaudit.llm.frames import DOCUMENT, DOCUMENT_KEY, once, unwrapped, with_findings, wrapped
 from plaudit.llm.parcels import PARCELS, at_each_address, pack, records_of, unpack
 from plaudit.llm.scratch import Scratch, stored
 
@@ -68,20 +67,32 @@ def extend_seeds(blocks: DataFrame, shared: DataFrame, windows: Windows) -> Data
 
 def cut_spans(docs: DataFrame, spans: DataFrame, kept: str, kept_type: str) -> DataFrame:
     """Add ``removed``, the maximal byte ranges that ``spans`` cover, and the rest as ``kept``."""
-    ends = aliased(starts="sort_array(collect_list(start))", ends="sort_array(collect_list(end))")
-    maximal = aliased(
-        start="filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1))",
-        end="filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1))",
+    edges = F.struct(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
+    merged = spans.distinct().groupBy(*DOCUMENT_KEY).agg(once(edges, _maximal).alias("removed"))
+    whole = F.col("row.text").cast("string").cast("binary")
+    rest = F.when(F.isnull("removed"), whole).otherwise(once(whole, _between_removed))
+    return unwrapped(
+        with_findings(wrapped(docs, **DOCUMENT).drop("text"), merged),
+        removed="coalesce(removed, array())",
+        **{kept: rest.cast(kept_type)},
     )
-    merged = spans.distinct().groupBy(*DOCUMENT_KEY).agg(*ends).select(*DOCUMENT_KEY, *maximal)
-    rows = with_findings(wrapped(docs, **DOCUMENT).drop("text"), merged)
-    rows = rows.withColumn("bytes", F.expr("binary(string(row.text))"))
-    between = """zip_with(
-        array(0L) || end, start || array(bigint(length(bytes))),
-        (lo, hi) -> string(substring(bytes, int(lo + 1), int(hi - lo))))"""
-    rest = f"if(start IS NULL, bytes, binary(array_join({between}, '')))"
-    removed = "coalesce(arrays_zip(start, end), array())"
-    return unwrapped(rows, removed=removed, **{kept: f"cast({rest} AS {kept_type})"})
+
+
+def _maximal(edges: Column) -> Column:
+    """With starts and ends sorted apart, a gap is where a start lies beyond the end before it."""
+    starts, ends = edges["start"], edges["end"]
+    opening = F.filter(starts, lambda at, i: F.coalesce(at > F.get(ends, i - 1), F.lit(True)))
+    closing = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
+    return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+
+def _between_removed(text: Column) -> Column:
+    def stretch(start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+    starts = F.array_prepend("removed.end", F.lit(0).cast("long"))
+    ends = F.array_append("removed.start", F.length(text).cast("long"))
+    return F.array_join(F.zip_with(starts, ends, stretch), "").cast("binary")
 
 
 class _Candidates:

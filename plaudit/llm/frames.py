@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,11 @@ def unwrapped(rows: DataFrame, **results: Column | str) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of a table that has at most one row per document, or else nulls."""
     return join_on(rows, findings, DOCUMENT_KEY, "left")
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once even where a loop over an array refers to it.
+
+    A column of its own would not do, since Spark copies its expression into a later filter.
+    """
+    return F.transform(F.array(value), use)[0]

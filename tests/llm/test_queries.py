@@ -113,3 +113,12 @@ def test_empty_tables_give_no_rows(spark, folder, tmp_path, query):
         schema = pq.read_schema(f"{folder}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_tables_without_any_word_give_a_result_for_every_row(spark, tmp_path, query):
+    ids, texts = [1, 2, 3], pa.array([None, "", " \n"])
+    blank = {"doc_id": ids, "page_id": ids, "item_id": ids, "text": texts, "url": texts}
+    for name in TABLES:
+        pq.write_table(pa.table(blank | {"toxic": [1, 0, None]}), tmp_path / f"{name}.parquet")
+    assert sorted(row[0] for row in query(spark, str(tmp_path)).collect()) == ids

@@ -104,3 +104,12 @@ def test_repeated_lines_are_those_of_a_plain_count(spark, many_partitions, min_c
     expected = brute_force.without_repeated_lines(rows, min_chars, min_docs)
     assert Counter(map(tuple, found)) == expected
     assert_other_columns_survive(cleaned, ["dropped", "kept_text"])
+
+
+def test_a_text_with_very_many_cuts_can_be_filtered_on(spark):
+    shared = " ".join(f"w{i}" for i in range(13))
+    text = "".join(f"{i}\n{shared}\n" for i in range(40_000))
+    docs, rest = frame(spark, [(1, shared), (2, text)]), "".join(f"{i}\n" for i in range(40_000))
+    for remove in remove_repeated_lines, remove_repeated_passages:
+        [row] = remove(docs).where("kept_text LIKE '0%'").collect()
+        assert row.kept_text == rest
