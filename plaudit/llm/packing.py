@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from plaudit.llm.scratch import stored
 from plaudit.llm.skew import numbered, salt
 from plaudit.llm.texts import text_portions
 from plaudit.llm.tokenization import ID_BYTES, Encoder
-from plaudit.sources.tables import small_table
+from plaudit.operators.lookup import Lookup
 
 SEQUENCE_LENGTH = 4096
 
@@ -31,10 +32,7 @@ _PIECES_PER_BATCH = 512
 
 # The pieces of one length from ``first_place`` up to ``end_place`` go, ``per_sequence`` at a time,
 # to the sequences from ``first_sequence`` on, where they lie side by side from ``first_offset``.
-_PLAN = (
-    "length bigint, first_place bigint, end_place bigint, per_sequence bigint, "
-    "first_sequence bigint, first_offset bigint"
-)
+_PLAN = ("length", "first_place", "end_place", "per_sequence", "first_sequence", "first_offset")
 
 
 def cut_into_pieces(
@@ -86,16 +84,14 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
     counts = dict(rows.groupBy(F.when(is_valid, F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces are not 1 to {max_length} tokens long")
-    plan = small_table(pieces.sparkSession, list(_plan(counts, max_length)), _PLAN)
+    steps = np.array(list(_plan(counts, max_length)), np.int64).reshape(-1, len(_PLAN))
+    plan = Lookup.of_numbers(pieces.sparkSession, pa.table(dict(zip(_PLAN, steps.T))))
 
+    hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind]
     cells = rows.withColumn("cell", salt(rows, "row.doc_id", "row.piece"))
-    placed = (
-        numbered(cells, "length", [F.xxhash64("row")])
-        .join(plan, "length")
-        .where("first_place <= place AND place < end_place")
-    )
+    placed = plan.attach(numbered(cells, "length", [F.xxhash64(*hashable)]), ["length"])
     return unwrapped(
-        placed,
+        placed.where("first_place <= place AND place < end_place"),
         sequence_id="first_sequence + (place - first_place) div per_sequence",
         offset="first_offset + (place - first_place) % per_sequence * length",
     )
