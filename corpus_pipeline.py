@@ -28,12 +28,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line only in its first document, and bring ``n_chars`` up to date.
 
-    Every row stays, even if none of its lines do. A null text stays null.
+    A document goes only if that takes its last word. Null and empty texts stay as they are.
     """
     row = F.col("row").withField("text", F.col("kept_text"))
     if size_type := dict(docs.dtypes).get("n_chars"):
         row = row.withField("n_chars", F.length("kept_text").cast(size_type))
-    return unwrapped(remove_repeated_lines(_set_apart(docs)).withColumn("row", row))
+    cleaned = remove_repeated_lines(_set_apart(docs))
+    is_emptied = (F.size("dropped") > 0) & ~F.col("kept_text").rlike(r"\S")
+    return unwrapped(cleaned.where(~is_emptied).withColumn("row", row))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
