@@ -29,6 +29,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
         5: edited(rng, essay, 2),
         6: f"{prose(rng, 40)} {edited(rng, ITEM, 3)}",
         8: None,
+        9: kept[2],
     }
     frame(spark, list(texts.items())).write.parquet(f"{folder}/documents.parquet")
 
