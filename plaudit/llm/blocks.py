@@ -31,13 +31,16 @@ BLOCKS_PER_SHARD = 16
 # The occurrences of a seed that is found more often than this are not brought together.
 HOT_SEED_COUNT = 1 << 15
 
-_PIECE = "struct<doc_id: bigint, text_key: bigint, offset: bigint, text: binary>"
-_CONTENT = f"n_bytes bigint, pieces array<{_PIECE}>"
+# A block's pieces (doc_id, text_key, offset, text) are a compressed Arrow batch, in order of id.
+_CONTENT = "n_bytes bigint, pieces binary"
 BLOCKS = f"{_CONTENT}, block bigint"
 
 # Tells a block that the seed at a position also occurs elsewhere.
 SHARED_SEED = np.dtype([("position", "u4"), ("is_hot", "?")])
 
+# What a piece counts for besides its text, so that tiny texts cannot crowd a block.
+_PIECE_BYTES = 32
+
 _NO_SEED = np.iinfo(np.uint32).max
 
 # Windows are winnowed in stretches that fit the processor's cache.
@@ -103,8 +106,8 @@ class Block:
     def __init__(self, row: pa.Table | pa.RecordBatch, windows: Windows):
         self.windows = windows
         self.number = row["block"][0].as_py()
-        self.pieces = row["pieces"][0].values
-        self.symbols, self.bounds, self.first_bytes = windows.read(self.pieces.field("text"))
+        self.pieces = pa.ipc.open_stream(row["pieces"][0].as_buffer()).read_next_batch()
+        self.symbols, self.bounds, self.first_bytes = windows.read(self.pieces["text"])
         chosen = self._winnow()
         starts, counts = runs(chosen)
         exists = chosen[starts] != _NO_SEED
@@ -187,11 +190,13 @@ def _pieces(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[dic
 
 
 def _fill_blocks(pieces: Iterator[dict], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for first in pieces:
         taken, n_bytes = [first], len(first["text"])
-        while n_bytes < block_bytes and (piece := next(pieces, None)):
+        while n_bytes + _PIECE_BYTES * len(taken) < block_bytes and (piece := next(pieces, None)):
             taken.append(piece)
             n_bytes += len(piece["text"])
-        by_document = pa.RecordBatch.from_pylist(taken).sort_by("doc_id").to_struct_array()
-        content = pa.ListArray.from_arrays([0, len(taken)], by_document)
-        yield pa.record_batch({"n_bytes": [n_bytes], "pieces": content})
+        batch, content = pa.RecordBatch.from_pylist(taken), pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, batch.schema, options=options) as writer:
+            writer.write(batch.sort_by("doc_id"))
+        yield pa.record_batch({"n_bytes": [n_bytes], "pieces": [content.getvalue().to_pybytes()]})

@@ -136,14 +136,14 @@ class _Candidates:
         starts, ends = union_of_spans(shifted, shifted + self.windows.length)
         pieces = owners(block.bounds + np.arange(len(block.bounds)), starts)
 
-        byte_bounds = bounds_of(pc.binary_length(block.pieces.field("text")).to_numpy())
+        byte_bounds = bounds_of(pc.binary_length(block.pieces["text"]).to_numpy())
         first_bytes = np.append(block.first_bytes, byte_bounds[-1])
-        to_text = block.pieces.field("offset").to_numpy()[pieces] - byte_bounds[pieces]
+        to_text = block.pieces["offset"].to_numpy()[pieces] - byte_bounds[pieces]
         spans = {
             "start": first_bytes[starts - pieces] + to_text,
             "end": np.minimum(first_bytes[ends - pieces], byte_bounds[pieces + 1]) + to_text,
         }
-        return pa.table({key: block.pieces.field(key).take(pieces) for key in DOCUMENT_KEY} | spans)
+        return pa.table({key: block.pieces[key].take(pieces) for key in DOCUMENT_KEY} | spans)
 
     def _occurrences(self, starts: np.ndarray, counts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """A record for each run of windows around one seed. Flanks are zero beyond the windows."""
@@ -157,7 +157,7 @@ class _Candidates:
             key=self.windows.keys(block.symbols, seeds),
             before=before * (steps < leads[:, None]),
             after=after * (steps < (reach - leads + counts - 1)[:, None]),
-            doc_id=block.pieces.field("doc_id").to_numpy()[owners(block.bounds, starts)],
+            doc_id=block.pieces["doc_id"].to_numpy()[owners(block.bounds, starts)],
             block=block.number,
             start=starts,
             lead=leads,

@@ -1,7 +1,7 @@
 """Shuffling records of a few bytes each, of which a corpus gives one per word or so.
 
 As Spark rows they would be mostly overhead. So all records that one task has for one address travel
-as a single compressed row, and ``groupBy("address")`` brings an address's parcels together.
+as a single compressed row, and a ``groupBy`` brings an address's parcels together.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def pack(records: np.ndarray, addresses: np.ndarray) -> pa.Table:
     octets = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
     compress = zstandard.ZstdCompressor(level=1).compress
     # Like bytes of all records lie side by side, which suits sorted and small numbers.
-    contents = [compress(part.T.tobytes()) for part in np.split(octets, starts)[1:]]
+    contents = [compress(part.T.copy()) for part in np.split(octets, starts)[1:]]
     columns = [pa.array(distinct.astype(np.int64)), pa.array(contents, pa.binary())]
     return pa.table(columns, ["address", "records"])
 
@@ -33,7 +33,7 @@ def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     contents = [b"", *(decompress(parcel.as_buffer()) for parcel in parcels["records"])]
     parts = [np.frombuffer(content, np.uint8).reshape(dtype.itemsize, -1) for content in contents]
-    return np.frombuffer(b"".join(part.T.tobytes() for part in parts), dtype)
+    return np.frombuffer(b"".join(part.T.flatten() for part in parts), dtype)
 
 
 def records_of(dtype: np.dtype, n_records: int, **fields: np.ndarray | int) -> np.ndarray:
@@ -47,5 +47,8 @@ def records_of(dtype: np.dtype, n_records: int, **fields: np.ndarray | int) -> n
 def at_each_address(
     parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str = PARCELS
 ) -> DataFrame:
-    """Call ``function`` with all parcels of one address at a time."""
-    return parcels.groupBy("address").applyInArrow(lambda arrived: function(arrived), schema)
+    """Call ``function`` with all parcels of one address at a time. Addresses count from 0."""
+    # Addresses are few and large, so they are dealt in turn: a hash would pile some of them up.
+    n_tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = parcels.selectExpr("*", "int(address) AS turn").repartitionById(n_tasks, "turn")
+    return dealt.groupBy("turn").applyInArrow(lambda arrived: function(arrived), schema)
