@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by MinHash.
 
 1. Documents with equal shingle sets are collapsed, and one of each goes on.
-2. Signatures are banded into buckets. Each member is compared with its bucket's first document
-   only, so a bucket of ``n`` gives ``n - 1`` candidates. Links are confirmed on the full sets.
+2. Signatures are banded into buckets. Each member is compared only with its bucket's hub, so a
+   bucket of ``n`` gives ``n - 1`` candidates. Links are confirmed on the full sets.
 3. A star misses two members that resemble each other but not its hub. Buckets whose members still
    lie in different groups are therefore finished by an exact prefix filter (Xiao and others, 2008),
    which looks only for links between groups.
@@ -55,17 +55,17 @@ def find_near_duplicates(
         banding = Banding.for_similarity(min_similarity)
         sketches = scratch.store(_sketches(texts, shingle_words, banding), "sketches")
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        copies = checkpoint(_groups(linkable, "digest").where("doc_id > hub"))
+        copies = checkpoint(_copies(linkable))
         originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
-        banded = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-        members = scratch.store(_groups(banded, "bucket"), "buckets")
-        candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        members = scratch.store(_shared_buckets(originals), "buckets")
+        candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
         sets = scratch.store(_sets(candidates, shingle_words), "shingles")
 
-        stars = members.where("doc_id > hub").select("doc_id", "hub").distinct()
+        spokes = checkpoint(_spokes(members))
+        stars = spokes.select("doc_id", "hub").distinct()
         links = _confirmed(stars, sets, similarity).union(copies.select("doc_id", "hub"))
         components = connected_components(links.toDF("a", "b"))
-        unsettled = checkpoint(sets.join(_unsettled(members, components), "doc_id"))
+        unsettled = checkpoint(sets.join(_unsettled(spokes, components), "doc_id"))
         missed = checkpoint(_confirmed(_prefix_pairs(unsettled, similarity), sets, similarity))
         if not missed.isEmpty():
             components = connected_components(components.union(missed).toDF("a", "b"))
@@ -107,26 +107,41 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("doc_id", shingles.alias("shingles"))
 
 
-def _groups(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, doc_id, hub)`` for the documents that share their key. The hub is the first."""
-    totals = {"hub": "min(doc_id)", "latest": "max(doc_id)"}
-    shared = with_totals(rows.select(key, "doc_id"), [key], "doc_id", "latest > hub", **totals)
-    return shared.drop("latest")
+def _copies(sketches: DataFrame) -> DataFrame:
+    """``(digest, doc_id, hub)`` of the documents whose set equals that of an earlier ``hub``."""
+    rows, totals = sketches.select("digest", "doc_id"), {"hub": "min(doc_id)", "n": "count(*)"}
+    return with_totals(rows, ["digest"], "doc_id", "n > 1", **totals).where("doc_id > hub")
+
+
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The members of the buckets that have several, each with its ``company`` in all of them."""
+    banded = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    members = with_totals(banded, ["bucket"], "doc_id", "n > 1", n="count(*)")
+    return members.selectExpr("bucket", "doc_id", "sum(n) OVER (PARTITION BY doc_id) AS company")
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """``(bucket, doc_id, hub)`` for all members but the hub, which has the most company.
+
+    Among edited copies that is the one nearest to the original, so its star links the most.
+    """
+    starred = with_totals(members, ["bucket"], "doc_id", centre="max(struct(company, doc_id))")
+    return starred.selectExpr("bucket", "doc_id", "centre.doc_id AS hub").where("doc_id <> hub")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs ``(doc_id, hub)`` whose full sets are similar enough."""
     hub_sets = sets.toDF("hub", "hub_shingles")
-    both = salted_join(pairs.join(sets, "doc_id"), hub_sets, "hub", spread_by="doc_id")
+    both = salted_join(pairs.join(sets, "doc_id"), hub_sets, ["hub"], spread_by="doc_id")
     overlap = "size(array_intersect(shingles, hub_shingles))"
-    is_link = _suffices(overlap, "size(shingles) + size(hub_shingles)", similarity)
+    is_link = f"size(hub_shingles) <= {_max_partner('size(shingles)', overlap, similarity)}"
     return both.where(is_link).select("doc_id", "hub")
 
 
-def _suffices(overlap: str, both_sizes: str, similarity: Fraction) -> str:
-    """Whether two sets with so many shingles in common reach the similarity, in whole numbers."""
+def _max_partner(size: str, overlap: str, similarity: Fraction) -> str:
+    """The largest set that is similar to one of ``size`` with this overlap, in whole numbers."""
     part, whole = similarity.as_integer_ratio()
-    return f"{part + whole}L * ({overlap}) >= {part}L * ({both_sizes})"
+    return f"({part + whole}L * {overlap} div {part} - {size})"
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -134,31 +149,43 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
     """``(doc_id, component)`` of the members that share a bucket with an uncompared stranger."""
-    spokes = checkpoint(_with_component(members.where("doc_id > hub"), components))
+    labelled = checkpoint(_with_component(spokes, components))
     totals = {"lowest": "min(component)", "highest": "max(component)"}
-    mixed = with_totals(spokes, ["bucket"], "doc_id", "highest > lowest", **totals)
+    mixed = with_totals(labelled, ["bucket"], "doc_id", "highest > lowest", **totals)
     return mixed.select("doc_id", "component").distinct()
 
 
 def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Pairs ``(doc_id, hub)`` from different components, among which are all that are similar.
 
-    Per shingle, only the documents outside its largest component look for partners. So the members
-    of a large group are never paired with each other.
+    Per shingle, only documents outside the largest component look for partners, and only among sets
+    of the sizes that can suit them. So the members of a large family are not paired up.
     """
     prefixes = checkpoint(_prefixes(sets, similarity))
-    sizes = prefixes.groupBy("shingle", "component").count()
-    largest = aliased(largest="max(struct(count, component)).component", n="count(*)")
-    contested = sizes.groupBy("shingle").agg(*largest).where("n > 1").drop("n")
-    rivals = checkpoint(salted_join(prefixes, contested, "shingle", spread_by="doc_id"))
-    other = F.struct("doc_id", "component", "size", "n_left").alias("other")
-    outsiders = rivals.where("component <> largest").select("shingle", other)
+    contested = (
+        prefixes.groupBy("shingle", "component")
+        .agg(*aliased(n="count_if(size <= max_partner)"))
+        .groupBy("shingle")
+        .agg(*aliased(largest="max(struct(n, component)).component", n_components="count(*)"))
+        .where("n_components > 1")
+    )
+    sizes = (
+        prefixes.groupBy("shingle", "size")
+        .agg(*aliased(max_partner="max(max_partner)"))
+        .groupBy("shingle")
+        .agg(*aliased(sizes="collect_list(struct(size, max_partner))"))
+    )
+    suits = "other.size <= max_partner AND size <= other.max_partner"
+    sought = f"if(component = largest, NULL, filter(sizes, other -> {suits}).size) AS sought"
+    informed = salted_join(prefixes, contested.join(sizes, "shingle"), ["shingle"], "doc_id")
+    rivals = checkpoint(informed.selectExpr(*prefixes.columns, sought))
+    other = F.struct("doc_id", "component", "size", "max_partner").alias("other")
+    seekers = rivals.select("shingle", other, F.explode("sought")).withColumnRenamed("col", "size")
     return (
-        salted_join(rivals, outsiders, "shingle", spread_by="doc_id")
-        .where("component = largest OR component < other.component")
-        .where(_suffices("least(n_left, other.n_left)", "size + other.size", similarity))
+        salted_join(rivals, seekers, ["shingle", "size"], "doc_id")
+        .where(f"(sought IS NULL OR component < other.component) AND {suits}")
         .select("doc_id", F.col("other.doc_id").alias("hub"))
         .distinct()
     )
@@ -167,7 +194,8 @@ def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
 def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The shingles that can be the rarest one that their set shares with a similar set.
 
-    The overlap is then at most ``n_left``, the number of the set's shingles that are no rarer.
+    The overlap is then at most ``n_left``, the number of the set's shingles that are no rarer,
+    which limits the other set's size to ``max_partner``.
     """
     entries = sets.selectExpr(
         "doc_id", "component", "size(shingles) AS size", "xxhash64(shingles) AS set_key", "shingles"
@@ -185,6 +213,7 @@ def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     in_set = Window.partitionBy("doc_id", "set_key").orderBy(F.desc("frequency"), "shingle")
     return (
         counted.withColumn("n_left", F.dense_rank().over(in_set))
-        .where(_suffices("n_left", "size + greatest(n_left, smallest)", similarity))
-        .select("shingle", "doc_id", "component", "size", "n_left")
+        .withColumn("max_partner", F.expr(_max_partner("size", "n_left", similarity)))
+        .where("max_partner >= greatest(n_left, smallest)")
+        .select("shingle", "doc_id", "component", "size", "max_partner")
     )

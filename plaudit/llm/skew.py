@@ -29,11 +29,13 @@ def with_totals(
     return salted.join(parts.withColumns(wholes).where(having), [*keys, "salt"]).drop("salt")
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
     """An inner join in which a row of ``table`` is copied to the salts that its key has."""
     salted = _salted(facts, spread_by)
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
 def numbered(

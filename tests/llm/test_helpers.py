@@ -25,7 +25,7 @@ def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark, many_partitions
     sizes = rows.groupBy("key").count().toDF("key", "n")
     for sized in (
         with_totals(rows, ["key"], spread_by="id", n="count(*)"),
-        salted_join(rows, sizes, "key", spread_by="id"),
+        salted_join(rows, sizes, ["key"], spread_by="id"),
     ):
         found = sized.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
         assert len(found) == 9000 and set(zip(found.key < 0, found.n)) == {(True, 3000), (False, 1)}

@@ -49,11 +49,11 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 
 
 def test_links_that_no_star_holds_are_found(spark, monkeypatch):
-    # With a single bucket for all, the only star is that of document 0, which resembles no other.
+    # With a single bucket for all, the only star is that of the last one, which resembles no other.
     monkeypatch.setattr(Banding, "for_similarity", lambda similarity: Banding(1, 0))
     rng = random.Random(2)
     original, boundary = " ".join(words(rng, 60)), words(rng, 23)
-    rows = [(0, "nothing alike"), *((i, edited(rng, original, i % 6)) for i in range(1, 40))]
+    rows = [(99, "nothing alike"), *((i, edited(rng, original, i % 6)) for i in range(1, 40))]
     # The first two share exactly 85% of their words, and the third just less with either.
     rows += enumerate(map(" ".join, (boundary[:17], boundary[:20], boundary[2:22])), start=50)
     expected = brute_force.near_duplicates(rows, 1, "0.85")
@@ -67,3 +67,12 @@ def test_one_document_of_each_group_stays(spark):
     expected = brute_force.near_duplicates(rows, 5, "0.8").elements()
     assert Counter(row.doc_id for row in kept.collect()) == Counter(e[0] for e in expected if e[3])
     assert_other_columns_survive(kept, [])
+
+
+def test_families_of_different_sizes_that_share_their_shingles(spark, monkeypatch):
+    monkeypatch.setattr(Banding, "for_similarity", lambda similarity: Banding(1, 0))
+    rng = random.Random(4)
+    original = words(rng, 90)
+    parts = [original[rng.choice([0, 3, 30]) : rng.choice([60, 85, 90])] for _ in range(200)]
+    rows = [(i, edited(rng, " ".join(part), rng.randint(1, 5))) for i, part in enumerate(parts)]
+    assert groups(spark, rows, 2, 0.8) == brute_force.near_duplicates(rows, 2, "0.8")
