@@ -38,9 +38,17 @@ def unwrapped(rows: DataFrame, **results: Column | str) -> DataFrame:
     )
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus and is never broadcast.
+
+    Spark would judge it by its files, which for lists of ids and positions are deceptively small.
+    """
+    return table.hint("merge")
+
+
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of a table that has at most one row per document, or else nulls."""
-    return join_on(rows, findings, DOCUMENT_KEY, "left")
+    return join_on(rows, growing(findings), DOCUMENT_KEY, "left")
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

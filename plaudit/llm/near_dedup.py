@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.sql import aliased
 from plaudit.llm.components import connected_components
-from plaudit.llm.frames import documents, unwrapped, wrapped
+from plaudit.llm.frames import documents, growing, unwrapped, wrapped
 from plaudit.llm.minhash import Banding, shingle_sets, signatures
 from plaudit.llm.scratch import Scratch, stored
 from plaudit.llm.skew import salted_join, with_totals
@@ -58,7 +58,7 @@ def find_near_duplicates(
         copies = checkpoint(_copies(linkable))
         originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
         members = scratch.store(_shared_buckets(originals), "buckets")
-        candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
+        candidates = texts.join(growing(members.select("doc_id").distinct()), "doc_id", "semi")
         sets = scratch.store(_sets(candidates, shingle_words), "shingles")
 
         spokes = checkpoint(_spokes(members))
@@ -81,7 +81,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with their own columns."""
     groups = find_near_duplicates(docs, shingle_words, min_similarity)
-    dropped = groups.where("NOT kept").select("doc_id")
+    dropped = growing(groups.where("NOT kept").select("doc_id"))
     return unwrapped(wrapped(docs, doc_id="bigint(doc_id)").join(dropped, "doc_id", "left_anti"))
 
 
