@@ -33,7 +33,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.col("row").withField("text", F.col("kept_text"))
     if size_type := dict(docs.dtypes).get("n_chars"):
         row = row.withField("n_chars", F.length("kept_text").cast(size_type))
-    cleaned = remove_repeated_lines(_set_apart(docs))
+    without_second_text = F.col("row").withField("text", F.lit(None).cast("string"))
+    cleaned = remove_repeated_lines(_set_apart(docs).withColumn("row", without_second_text))
     is_emptied = (F.size("dropped") > 0) & ~F.col("kept_text").rlike(r"\S")
     return unwrapped(cleaned.where(~is_emptied).withColumn("row", row))
 
