@@ -7,6 +7,8 @@ whatever those are named. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from plaudit.llm.decontamination import find_leaks
 from plaudit.llm.frames import unwrapped, wrapped
 from plaudit.llm.line_dedup import remove_repeated_lines
 from plaudit.llm.near_dedup import drop_near_duplicates
-from plaudit.llm.packing import pack_pieces
+from plaudit.llm.packing import assemble_sequences, pack_pieces
 from plaudit.llm.quality import judge_quality
 from plaudit.llm.queries import read_documents, read_table, token_pieces
 from plaudit.llm.scratch import Scratch
+from plaudit.runtime.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,6 +88,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Turn a data folder's documents into a Parquet table with one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="new folder to write to")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
+
+
 def _set_apart(docs: DataFrame) -> DataFrame:
     """The documents in a form in which an operator's results cannot replace their columns."""
     return wrapped(docs, doc_id="doc_id", text="text")
+
+
+if __name__ == "__main__":
+    main()
