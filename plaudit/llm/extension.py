@@ -68,9 +68,12 @@ def extend_seeds(blocks: DataFrame, shared: DataFrame, windows: Windows) -> Data
 def cut_spans(docs: DataFrame, spans: DataFrame, kept: str, kept_type: str) -> DataFrame:
     """Add ``removed``, the maximal byte ranges that ``spans`` cover, and the rest as ``kept``."""
     edges = F.struct(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
-    merged = spans.distinct().groupBy(*DOCUMENT_KEY).agg(once(edges, _maximal).alias("removed"))
-    whole = F.col("row.text").cast("string").cast("binary")
-    rest = F.when(F.isnull("removed"), whole).otherwise(once(whole, _between_removed))
+    gathered = spans.distinct().groupBy(*DOCUMENT_KEY).agg(edges.alias("edges"))
+    merged = gathered.withColumn("edges", once(F.col("edges"))).select(
+        *DOCUMENT_KEY, _maximal(F.col("edges")).alias("removed")
+    )
+    whole = F.expr("binary(string(row.text))")
+    rest = F.when(F.isnull("removed"), whole).otherwise(_between_removed(whole))
     return unwrapped(
         with_findings(wrapped(docs, **DOCUMENT).drop("text"), merged),
         removed="coalesce(removed, array())",
@@ -87,12 +90,18 @@ def _maximal(edges: Column) -> Column:
 
 
 def _between_removed(text: Column) -> Column:
-    def stretch(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def stretch(whole: Column, part: Column) -> Column:
+        return F.substring(whole, part["first"], part["n"]).cast("string")
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start + 1, end - start).cast("struct<first: int, n: int>")
 
     starts = F.array_prepend("removed.end", F.lit(0).cast("long"))
     ends = F.array_append("removed.start", F.length(text).cast("long"))
-    return F.array_join(F.zip_with(starts, ends, stretch), "").cast("binary")
+    # Reading a binary column copies it, so the loop is handed references to a single copy.
+    references = F.array_repeat(text, F.size(starts))
+    kept = F.zip_with(references, F.zip_with(starts, ends, gap), stretch)
+    return F.array_join(kept, "").cast("binary")
 
 
 class _Candidates:

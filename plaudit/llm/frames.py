@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +49,9 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     return join_on(rows, growing(findings), DOCUMENT_KEY, "left")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value once even where a loop over an array refers to it.
+def once(value: Column) -> Column:
+    """``value`` as a column that is computed once per row, even if a loop over an array uses it.
 
-    A column of its own would not do, since Spark copies its expression into a later filter.
+    Spark copies a plain column's expression into later filters, but never that of a generator.
     """
-    return F.transform(F.array(value), use)[0]
+    return F.explode(F.array(value))

@@ -51,19 +51,15 @@ def remove_repeated_lines(
 
     rows = with_findings(wrapped(docs, **DOCUMENT).drop("text"), dropped)
     text = F.col("row.text").cast("string")
+    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])"
     return unwrapped(
-        rows,
-        n_lines=F.size(_lines(text)).cast("long"),
+        rows.withColumn("lines", once(_lines(text))),
+        n_lines="bigint(size(lines))",
         dropped="coalesce(dropped, array())",
-        kept_text=F.when(F.isnull("dropped"), text).otherwise(once(_lines(text), _rejoined)),
+        kept_text=F.when(F.isnull("dropped"), text).otherwise(F.array_join(F.expr(kept), "\n")),
     )
 
 
-def _rejoined(lines: Column) -> Column:
-    positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    return F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
-
-
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The position and the two halves of the hash of every line that is long enough."""
     keys = F.posexplode(F.transform(_lines(F.col("text")), _key)).alias("position", "key")

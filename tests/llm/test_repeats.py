@@ -9,6 +9,7 @@ import pytest
 from plaudit.llm.blocks import cut_into_blocks, seed_table
 from plaudit.llm.line_dedup import remove_repeated_lines
 from plaudit.llm.parcels import unpack
+from plaudit.llm.quality import judge_quality
 from plaudit.llm.substring_dedup import WordWindows, remove_repeated_passages
 from plaudit.llm.suffix_dedup import SuffixIndex, remove_repeated_bytes
 from tests.llm import brute_force
@@ -106,10 +107,11 @@ def test_repeated_lines_are_those_of_a_plain_count(spark, many_partitions, min_c
     assert_other_columns_survive(cleaned, ["dropped", "kept_text"])
 
 
-def test_a_text_with_very_many_cuts_can_be_filtered_on(spark):
+def test_a_text_with_very_many_cuts_can_be_filtered_and_passed_on(spark):
     shared = " ".join(f"w{i}" for i in range(13))
     text = "".join(f"{i}\n{shared}\n" for i in range(40_000))
     docs, rest = frame(spark, [(1, shared), (2, text)]), "".join(f"{i}\n" for i in range(40_000))
     for remove in remove_repeated_lines, remove_repeated_passages:
-        [row] = remove(docs).where("kept_text LIKE '0%'").collect()
-        assert row.kept_text == rest
+        cleaned = remove(docs).where("kept_text LIKE '0%'").selectExpr("kept_text AS text")
+        [row] = judge_quality(cleaned).collect()
+        assert (row.text, row.n_words) == (rest, 40_000)
