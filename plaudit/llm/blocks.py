@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.arrays import octets, ranges, row_hashes, runs, sliding_hashes, sliding_minimum
+from plaudit.llm.arrays import (
+    octets,
+    owners,
+    ranges,
+    row_hashes,
+    runs,
+    sliding_hashes,
+    sliding_minimum,
+)
 from plaudit.llm.frames import DOCUMENT_KEY, documents
 from plaudit.llm.parcels import PARCELS, pack, records_of
 
@@ -115,6 +123,10 @@ class Block:
         self.seeds = chosen[self.starts].astype(np.int64)
         self.keys = windows.keys(self.symbols, self.seeds)
 
+    def doc_ids(self, positions: np.ndarray) -> np.ndarray:
+        """The document that each position lies in."""
+        return self.pieces["doc_id"].to_numpy()[owners(self.bounds, positions)]
+
     def entries(self) -> np.ndarray:
         """One entry per distinct seed, sorted by key."""
         keys, firsts, counts = np.unique(self.keys, return_index=True, return_counts=True)

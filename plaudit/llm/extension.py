@@ -110,16 +110,22 @@ class _Candidates:
     def __init__(self, block: Block, seeds: pa.Table):
         self.block, self.windows = block, block.windows
         notes = unpack(seeds, SHARED_SEED)
-        _, kinds = np.unique(block.keys, return_inverse=True)
+        hashes = row_hashes(octets(block.keys))
+        _, kinds, n_of_kind = np.unique(hashes, return_inverse=True, return_counts=True)
         noted = kinds[np.searchsorted(block.seeds, notes["position"])]
         shared = np.flatnonzero(np.isin(kinds, noted))
         counts = block.counts[shared]
         self.starts = ranges(block.starts[shared], counts)
         self.seeds = np.repeat(block.seeds[shared], counts)
         self.is_hot = np.repeat(np.isin(kinds[shared], noted[notes["is_hot"]]), counts)
-        occurrences = self._occurrences(block.starts[shared], counts, block.seeds[shared])
-        self.doc_ids = np.repeat(occurrences["doc_id"], counts)
-        self.firsts = _first_equal_windows(occurrences)
+        self.doc_ids = np.repeat(block.doc_ids(block.starts[shared]), counts)
+
+        # A window is the first of its kind unless the block has its seed more than once.
+        recurs = n_of_kind[kinds[shared]] > 1
+        again, numbers = shared[recurs], np.flatnonzero(np.repeat(recurs, counts))
+        twins = self._occurrences(block.starts[again], block.counts[again], block.seeds[again])
+        self.firsts = np.arange(len(self.starts))
+        self.firsts[numbers] = numbers[_first_equal_windows(twins)]
 
     def distinct_occurrences(self, n_groups: int) -> pa.Table:
         """Parcels with the first of each kind of window, addressed so that equal windows meet."""
@@ -166,7 +172,7 @@ class _Candidates:
             key=self.windows.keys(block.symbols, seeds),
             before=before * (steps < leads[:, None]),
             after=after * (steps < (reach - leads + counts - 1)[:, None]),
-            doc_id=block.pieces["doc_id"].to_numpy()[owners(block.bounds, starts)],
+            doc_id=block.doc_ids(starts),
             block=block.number,
             start=starts,
             lead=leads,
@@ -232,5 +238,5 @@ def _agreement(occurrences: np.ndarray, side: str) -> Callable[[int, np.ndarray]
     differs = np.ones((len(order), spelled.shape[1] + 1), bool)
     differs[1:, :-1] = spelled[1:] != spelled[:-1]
     common = (differs.argmax(axis=1) - keys.shape[1]) // flanks.itemsize
-    places = np.argsort(order)
-    return lambda n, rows: np.cumsum(common < n)[places[rows]]
+    common, places = common.astype(np.int32), np.argsort(order)
+    return lambda n, rows: np.cumsum(common < n, dtype=np.int32)[places[rows]].astype(np.int64)
