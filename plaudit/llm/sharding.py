@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.llm.frames import unwrapped, wrapped
@@ -20,7 +20,7 @@ from plaudit.llm.skew import numbered
 SEED = 42
 
 # Partitions, and the cells in which a shard is permuted, have about this many rows.
-ROWS_PER_SORT = 2048
+ROWS_PER_SORT = 256
 
 # The matrix is broadcast. Partitions grow beyond their usual size to keep it within this limit.
 MAX_MATRIX_ENTRIES = 1 << 20
@@ -52,16 +52,15 @@ def shuffle_into_shards(
         np.random.default_rng(seed),
     )
 
-    def exchanged(*order: str) -> DataFrame:
+    def exchanged(*order: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("partition").orderBy(*order)) - 1
         dealt = _deal(rows.withColumn("rank", rank), matrix)
         draw = F.xxhash64(F.lit(seed), "partition", "rank")
         return dealt.withColumns({"draw": draw, "cell": F.pmod(draw, F.lit(n_cells))})
 
     # Which of two rows with one id comes first does not change the size of any cell.
-    placed = numbered(
-        exchanged("draw", "row.text"), "shard", ["draw", "partition", "rank"], exchanged("draw")
-    )
+    with_texts, ids_alone = exchanged("draw", F.xxhash64("row.text")), exchanged("draw")
+    placed = numbered(with_texts, "shard", ["draw", "partition", "rank"], like=ids_alone)
     return unwrapped(placed, shard="shard", slot="place")
 
 
