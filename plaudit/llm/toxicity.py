@@ -189,21 +189,18 @@ def _fit_lexicon(counts: DataFrame) -> Lexicon:
     all_clean, all_toxic = (_without_each_fold(t) + 1 for t in np.reshape(totals, (2, 1, N_FOLDS)))
     share = all_toxic / (all_clean + all_toxic)
 
-    clean, toxic = (f"aggregate({name}, 0L, (sum, n) -> sum + n)" for name in classes)
-    excess = F.expr(f"({toxic} - {double(share[-1, 0])} * ({clean} + {toxic}))")
-    excess /= F.expr(f"sqrt({clean} + {toxic} + {PRIOR_USES})")
-    leaning = counts.where(excess > 0).orderBy(excess.desc(), "term").limit(MAX_LEXICON_TERMS)
-    table = leaning.toArrow()
+    # By Chernoff's bound, chance alone gives about one term of the vocabulary this much surprise.
+    enough = math.log(n_terms + 1)
+    table = _leaning_terms(counts, share[-1, 0], enough / 2).toArrow()
     terms = table["term"].to_numpy().view(np.uint64)
     clean, toxic = (
         _without_each_fold(table[name].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS))
         for name in classes
     )
 
-    # By Chernoff's bound, chance alone makes about one term in the whole vocabulary this lopsided.
     uses = clean + toxic
     surprise = _divergence(toxic, uses * share) + _divergence(clean, uses * (1 - share))
-    is_telling = (surprise > math.log(n_terms + 1)) & (toxic > uses * share)
+    is_telling = (surprise > enough) & (toxic > uses * share)
     odds = (toxic / share + PRIOR_USES) / (clean / (1 - share) + PRIOR_USES)
     # What the telling terms take of toxic text, they leave less for all other words.
     taken = np.sum(is_telling * (toxic / all_toxic - clean / all_clean), axis=1)
@@ -213,6 +210,18 @@ def _fit_lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(HashIndex(terms[chosen]), log_odds, np.log1p(-taken))
 
 
+def _leaning_terms(counts: DataFrame, share: float, min_surprise: float) -> DataFrame:
+    """The terms that lean towards toxic texts enough that they may tell, in some folds or all."""
+    clean, toxic = (F.expr(f"aggregate({c}, 0D, (sum, n) -> sum + n)") for c in ("clean", "toxic"))
+    uses = clean + toxic
+    surprise = sum(
+        observed * F.log(F.greatest(observed, F.lit(1)) / (uses * float(chance)))
+        for observed, chance in ((toxic, share), (clean, 1 - share))
+    )
+    leaning = counts.where((toxic > uses * float(share)) & (surprise > min_surprise))
+    return leaning.orderBy(surprise.desc(), "term").limit(MAX_LEXICON_TERMS)
+
+
 def _without_each_fold(counts: np.ndarray) -> np.ndarray:
     """From one column per fold, one row per fold with the sum of the others, then one with all."""
     return counts.sum(axis=1) - np.pad(counts.T, ((0, 1), (0, 0)))
