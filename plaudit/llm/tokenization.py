@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +49,7 @@ class Encoder:
     @property
     def portion_bytes(self) -> int:
         """How much text to encode at once. The more there is, the more often its words repeat."""
-        return 16 << 20 if self.by_word else 1 << 19
+        return 32 << 20 if self.by_word else 1 << 19
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each string. A null text has none."""
@@ -55,14 +57,33 @@ class Encoder:
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return (np.array(encoding.ids, "<u4").tobytes() for encoding in found)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary)
-        by_text = np.split(words.indices.to_numpy(), split.offsets.to_numpy())[1:-1]
-        counts = np.diff(bounds)
-        return (ids[ranges(bounds[codes], counts[codes])].tobytes() for codes in by_text)
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, by_text = _distinct_words(texts)
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        is_plain &= self._passes_plain_words_on()
+        plain_ids, plain_bounds = self._encode_plain(words.filter(is_plain))
+        other_ids, other_bounds = self._encode_any(words.filter(~is_plain))
+        ids, (starts, counts) = np.append(plain_ids, other_ids), np.empty((2, len(words)), np.int64)
+        starts[is_plain], starts[~is_plain] = plain_bounds[:-1], len(plain_ids) + other_bounds[:-1]
+        counts[is_plain], counts[~is_plain] = np.diff(plain_bounds), np.diff(other_bounds)
+        return (ids[ranges(starts[codes], counts[codes])].tobytes() for codes in by_text)
+
+    def _passes_plain_words_on(self) -> bool:
+        """Whether a word of the letters a-z reaches the tokenizer's model whole and unchanged."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        probe = normalizer.normalize_str(ascii_lowercase) if normalizer else ascii_lowercase
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(probe)] if splitter else [probe]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        return pieces == [ascii_lowercase] and not any(token.content.isalpha() for token in added)
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_encode_any` by the model alone, at a third of the cost."""
+        ids, bounds = array("I"), array("q", [0])
+        for tokens in map(self.tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)):
+            ids.extend([token.id for token in tokens])
+            bounds.append(len(ids))
+        return np.array(ids, "<u4"), np.array(bounds)
+
+    def _encode_any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words laid end to end, and the bounds of each word's ids."""
         ids, last_characters = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
         starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
@@ -73,3 +94,10 @@ class Encoder:
             ends = np.array([end for _, end in encoding.offsets], np.int64)
             last_characters.append(starts[first] + ends - 1)
         return np.concatenate(ids), np.searchsorted(np.concatenate(last_characters), starts)
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of some texts, and each text as positions among them."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, np.split(words.indices.to_numpy(), split.offsets.to_numpy())[1:-1]
