@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plaudit.llm.arrays import bounds_of, portions, ranges
+from plaudit.llm.arrays import bounds_of, mix, portions, ranges, row_hashes, union_of_spans
 
 # What a pair of equal words gains, and what a pair of different words or a skipped word costs.
 MATCH = 2
@@ -16,7 +16,13 @@ GAP = 1
 # Pairs are aligned side by side in rows of about this many cells.
 ROW_CELLS = 1 << 16
 
-# A cell holds its score in the high half, and in the low half the column where its alignment began.
+# Tables that have been equal so far can part after every so many rows.
+STEP_ROWS = 8
+
+# Pairs are screened in portions of about this many query words.
+SCREEN_WORDS = 1 << 18
+
+# A cell holds its score in the high half, and in the low half the place where its alignment began.
 _POINT = 1 << 32
 
 
@@ -34,31 +40,114 @@ class Stretches(NamedTuple):
 def align(queries: Stretches, targets: Stretches) -> np.ndarray:
     """Three rows: the best local score of each pair, its start and its end in ``targets.words``."""
     found = np.zeros((3, len(queries.starts)), np.int64)
-    order = np.argsort(-queries.lengths)
+    order = np.lexsort((targets.starts, targets.lengths))
     for portion in portions((targets.lengths + queries.lengths)[order], ROW_CELLS):
-        pairs = order[portion]
+        pairs = order[portion][np.argsort(-queries.lengths[order[portion]])]
         found[:, pairs] = _align_side_by_side(queries.take(pairs), targets.take(pairs))
     return found
 
 
-def _align_side_by_side(queries: Stretches, targets: Stretches) -> tuple[np.ndarray, ...]:
-    """Fill all tables row by row. Queries come longest first, so unfinished pairs are a prefix."""
+def align_reaching(queries: Stretches, targets: Stretches, min_scores: np.ndarray) -> np.ndarray:
+    """What :func:`align` finds for the pairs that reach their positive ``min_scores``, else zeros.
+
+    Only the query words that the target has can score. Pairs with too few are not aligned at all.
+    In the others the remaining words are blanked, so queries that differ only there become equal.
+    """
+    found, blank = np.zeros((3, len(queries.starts)), np.int64), ~queries.words.dtype.type(0)
+    for portion in portions(queries.lengths, SCREEN_WORDS):
+        lengths = queries.lengths[portion]
+        words = queries.words[ranges(queries.starts[portion], lengths)]
+        can_score = _occur(words, lengths, targets.take(portion))
+        blanked = Stretches(np.where(can_score, words, blank), bounds_of(lengths)[:-1], lengths)
+        promising = np.flatnonzero(_ceilings(can_score, lengths) >= min_scores[portion])
+        pairs = portion.start + promising
+        found[:, pairs] = _align_on_joint_targets(blanked.take(promising), targets.take(pairs))
+    return np.where(found[0] >= min_scores, found, 0)
+
+
+def _occur(words: np.ndarray, lengths: np.ndarray, targets: Stretches) -> np.ndarray:
+    """Whether each word of queries of these ``lengths``, laid end to end, is in its target."""
+    starts, ends = union_of_spans(targets.starts, targets.starts + targets.lengths)
+    places, width = ranges(starts, ends - starts), len(targets.words)
+    vocabulary, codes = np.unique(targets.words[places], return_inverse=True)
+    by_word = np.sort(codes * width + places)
+    wanted = np.searchsorted(vocabulary, words)
+    origins = wanted * width + np.repeat(targets.starts, lengths)
+    lows, highs = np.searchsorted(by_word, [origins, origins + np.repeat(targets.lengths, lengths)])
+    return (vocabulary.take(wanted, mode="clip") == words) & (lows < highs)
+
+
+def _ceilings(can_score: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each query's score if every word that can score did, and no target word had to be skipped."""
+    gains = np.where(can_score, MATCH, -min(MISMATCH, GAP))
+    # Between two queries the sum falls by more than any score, so nothing carries over.
+    sums = np.cumsum(gains) - np.repeat(np.arange(len(lengths)), lengths) * _POINT
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), bounds_of(lengths)[:-1])
+
+
+def _align_on_joint_targets(queries: Stretches, targets: Stretches) -> np.ndarray:
+    """Give nearly equal targets one span, and redo the pairs whose result lies beyond their own."""
+    starts, ends = targets.starts, targets.starts + targets.lengths
+    scales = np.frexp(targets.lengths // 4)[1]
+    rough_spans = row_hashes(np.column_stack([scales, starts >> scales, ends >> scales]))
+    _, firsts, groups = np.unique(rough_spans, return_index=True, return_inverse=True)
+    lows, highs = starts[firsts], ends[firsts]
+    np.minimum.at(lows, groups, starts)
+    np.maximum.at(highs, groups, ends)
+    found = align(queries, Stretches(targets.words, lows, highs - lows).take(groups))
+    beyond = np.flatnonzero((found[1] < starts) | (found[2] > ends))
+    found[:, beyond] = align(queries.take(beyond), targets.take(beyond))
+    return found
+
+
+def _align_side_by_side(queries: Stretches, targets: Stretches) -> np.ndarray:
+    """Pairs with the same target share one table for as long as their queries begin alike.
+
+    Queries come longest first, so unfinished pairs are a prefix.
+    """
+    found = np.zeros((3, len(queries.starts)), np.int64)
+    histories = row_hashes(np.column_stack([targets.starts, targets.lengths]))
+    row = best = ranges(targets.starts, targets.lengths) + 1
+    first_cells = bounds_of(targets.lengths)
+    for done in range(0, queries.lengths[0], STEP_ROWS):
+        n = np.count_nonzero(queries.lengths > done)
+        lengths = np.minimum(queries.lengths[:n] - done, STEP_ROWS)
+        step = Stretches(queries.words, queries.starts[:n] + done, lengths)
+        histories = mix(histories[:n]) + _hashes(step)
+        _, firsts, kinds = np.unique(histories, return_index=True, return_inverse=True)
+        leaders, tables = np.unique(firsts[kinds], return_inverse=True)
+        cells = ranges(first_cells[leaders], targets.lengths[leaders])
+        row, best = row[cells], best[cells]
+        found[:, :n] = _add_rows(step.take(leaders), targets.take(leaders), row, best)[:, tables]
+        first_cells = bounds_of(targets.lengths[leaders])[tables]
+    return found
+
+
+def _hashes(stretches: Stretches) -> np.ndarray:
+    words, starts, lengths = stretches
+    placed = mix(words[ranges(starts, lengths)]) + ranges(0, lengths).view(np.uint64)
+    return np.add.reduceat(mix(placed), bounds_of(lengths)[:-1])
+
+
+def _add_rows(
+    queries: Stretches, targets: Stretches, row: np.ndarray, best: np.ndarray
+) -> np.ndarray:
+    """Advance the tables' last ``row`` and ``best`` cells in place, and give the results so far."""
     bounds, places = bounds_of(targets.lengths), ranges(targets.starts, targets.lengths)
     words, columns = targets.words[places], np.arange(len(places))
     # Adding this ramp turns "skip target words" into a running maximum. Between two pairs it rises
     # by more than any score, so nothing carries over.
-    barriers = bounds_of(MATCH * queries.lengths)[:-1]
+    barriers = np.arange(len(targets.lengths)) * (row.max() // _POINT + MATCH * queries.lengths[0])
     ramp = (GAP * columns + np.repeat(barriers, targets.lengths)) * _POINT
-    row, best = columns + 1, columns + 1
     for i in range(queries.lengths[0]):
         n_pairs = np.count_nonzero(queries.lengths > i)
         firsts, n = bounds[:n_pairs], bounds[n_pairs]
         wanted = np.repeat(queries.words[queries.starts[:n_pairs] + i], targets.lengths[:n_pairs])
         paired = np.append(0, row[: n - 1])
-        paired[firsts] = firsts
+        paired[firsts] = places[firsts]
         paired += np.where(words[:n] == wanted, MATCH * _POINT, -MISMATCH * _POINT)
-        row = np.maximum(np.maximum(paired, row[:n] - GAP * _POINT), columns[:n] + 1)
-        row = np.maximum.accumulate(row + ramp[:n]) - ramp[:n]
-        np.maximum(best[:n], row, out=best[:n])
+        cells = np.maximum(np.maximum(paired, row[:n] - GAP * _POINT), places[:n] + 1)
+        row[:n] = np.maximum.accumulate(cells + ramp[:n]) - ramp[:n]
+        np.maximum(best[:n], row[:n], out=best[:n])
     scores, lasts = np.divmod(np.maximum.reduceat(best >> 32 << 32 | columns, bounds[:-1]), _POINT)
-    return scores, places[np.minimum(best[lasts] % _POINT, lasts)], places[lasts] + 1
+    return np.stack([scores, np.minimum(best[lasts] % _POINT, places[lasts]), places[lasts] + 1])

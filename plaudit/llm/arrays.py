@@ -118,9 +118,13 @@ class HashIndex:
         self.screen = np.zeros(1 << bits, bool)
         self.screen[hashes >> self.shift] = True
 
+    def screened(self, probes: np.ndarray) -> np.ndarray:
+        """The positions of all probes that have a match, and of a few that have none."""
+        return np.flatnonzero(self.screen[(probes >> self.shift).view(np.int64)])
+
     def matches(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All index pairs ``(i, j)`` with ``probes[i] == hashes[j]``, by rising ``i``."""
-        passed = np.flatnonzero(self.screen[(probes >> self.shift).view(np.int64)])
+        passed = self.screened(probes)
         firsts = np.searchsorted(self.hashes, probes[passed], side="left")
         counts = np.searchsorted(self.hashes, probes[passed], side="right") - firsts
         return np.repeat(passed, counts), ranges(firsts, counts)

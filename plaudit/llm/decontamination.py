@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.alignment import MATCH, Stretches, align
-from plaudit.llm.arrays import HashIndex, owners, ranges, runs, union_of_spans
+from plaudit.llm.alignment import MATCH, Stretches, align_reaching
+from plaudit.llm.arrays import HashIndex, bounds_of, owners, portions, ranges, runs, union_of_spans
 from plaudit.llm.frames import DOCUMENT, DOCUMENT_KEY, unwrapped, with_findings, wrapped
 from plaudit.llm.scratch import stored
 from plaudit.llm.texts import Words, structs_by_row, text_portions, text_udf
@@ -26,6 +26,9 @@ from plaudit.operators.lookup import Lookup
 # The index of a block of items is about six times as large as their text.
 BENCHMARK_BLOCK_BYTES = 16 << 20
 
+# Seeds found in texts are paired with their items in portions of about this many pairs.
+PORTION_HITS = 1 << 19
+
 LEAKS = "array<struct<item_id: bigint, similarity: double, start: bigint, end: bigint>>"
 
 
@@ -35,8 +38,7 @@ class LeakRules:
 
     An n-gram is a seed if its words carry ``min_seed_bits`` of information by their frequencies in
     the corpus. The rarer half of an item's n-grams always are, however often the item has leaked.
-    One that the benchmark has more than ``max_seed_uses`` times belongs to a template, and is a
-    seed only for an item that has nothing else.
+    Other items have no say in this, so a copy of text that many items share is a leak of each.
 
     An alignment's score is counted in equal words. It has to reach ``min_similarity`` of the item's
     length, but at least ``min_words`` or the whole item. ``enough_words`` suffice for any item.
@@ -44,7 +46,6 @@ class LeakRules:
 
     seed_words: int = 3
     min_seed_bits: float = 20.0
-    max_seed_uses: int = 16
     min_similarity: float = 0.4
     min_words: int = 7
     enough_words: int = 13
@@ -106,38 +107,64 @@ class _ItemIndex:
         owning, firsts, hashes = words.ngrams(rules.seed_words)
         word_bits = _information(words.hashes, corpus)
         bits = sum(word_bits[firsts + i] for i in range(rules.seed_words))
-        seeds = _choose_seeds(owning, hashes, bits, rules)
-        seeds = seeds[np.argsort(hashes[seeds])]
-        self.seeds = HashIndex(hashes[seeds])
-        self.seed_items = owning[seeds]
-        self.seed_offsets = firsts[seeds] - words.bounds[self.seed_items]
+        seeds = _choose_seeds(owning, bits, rules)
+        seeds = seeds[np.argsort(hashes[seeds], kind="stable")]
+        # A use is a seed in one item. However often the item repeats it, the passages that it
+        # points to overlap, so its first and last offset say all.
+        starts, counts = runs(hashes[seeds], owning[seeds])
+        earliest, latest = seeds[starts], seeds[starts + counts - 1]
+        self.use_items = owning[earliest]
+        offsets = (firsts - words.bounds[owning]).astype(np.int32)
+        self.first_offsets, self.last_offsets = offsets[earliest], offsets[latest]
+        self.uses = HashIndex(hashes[earliest])
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The :data:`LEAKS` of each text."""
         words = Words.plain(texts)
-        items, passages = self._passages(words)
-        scores, starts, ends = align(self.items.take(items), passages)
-        lengths = self.items.lengths[items]
-        leaks = np.flatnonzero(scores / MATCH >= self.rules.required_words(lengths))
-        leaks = leaks[np.argsort(starts[leaks])]
-        start, end = words.char_spans(starts[leaks], ends[leaks])
+        found = [self._leaks(items, passages) for items, passages in self._candidates(words)]
+        leaks = np.hstack([np.zeros((4, 0), np.int64), *found])
+        items, scores, starts, ends = leaks[:, np.argsort(leaks[2])]
+        start, end = words.char_spans(starts, ends)
         return structs_by_row(
-            owners(words.bounds, starts[leaks]),
+            owners(words.bounds, starts),
             len(texts),
-            item_id=self.item_ids.take(items[leaks]),
-            similarity=scores[leaks] / (MATCH * lengths[leaks]),
+            item_id=self.item_ids.take(items),
+            similarity=scores / (MATCH * self.items.lengths[items]),
             start=start,
             end=end,
         )
 
-    def _passages(self, words: Words) -> tuple[np.ndarray, Stretches]:
-        """Items and the passages to align them with: where a seed puts them, with room to spare."""
+    def _leaks(self, items: np.ndarray, passages: Stretches) -> np.ndarray:
+        """Four rows: the item, score, start and end of each alignment that counts."""
+        required = MATCH * self.rules.required_words(self.items.lengths[items])
+        aligned = align_reaching(self.items.take(items), passages, required)
+        return np.vstack([items, aligned])[:, aligned[0] >= required]
+
+    def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, Stretches]]:
+        """All items with a seed in the texts and their passages, for some items at a time."""
         rows, firsts, hashes = words.ngrams(self.rules.seed_words)
-        hits, seeds = self.seeds.matches(hashes)
-        rows, items = rows[hits], self.seed_items[seeds]
-        origins, lengths = firsts[hits] - self.seed_offsets[seeds], self.items.lengths[items]
-        starts = np.maximum(origins - lengths // 2, words.bounds[rows])
-        ends = np.minimum(origins + lengths + lengths // 2, words.bounds[rows + 1])
+        hits = self.uses.screened(hashes)
+        hits = hits[np.argsort(hashes[hits])]
+        first_hits, n_hits = runs(hashes[hits])
+        seeds, uses = self.uses.matches(hashes[hits[first_hits]])
+        by_item = np.argsort(self.use_items[uses])
+        first_uses, n_uses = runs(self.use_items[uses[by_item]])
+        bounds = bounds_of(n_uses)
+        for portion in portions(np.add.reduceat(n_hits[seeds[by_item]], first_uses), PORTION_HITS):
+            chosen = by_item[bounds[portion.start] : bounds[portion.stop]]
+            counts = n_hits[seeds[chosen]]
+            paired = hits[ranges(first_hits[seeds[chosen]], counts)]
+            yield self._passages(words, rows[paired], firsts[paired], uses[chosen].repeat(counts))
+
+    def _passages(
+        self, words: Words, rows: np.ndarray, firsts: np.ndarray, uses: np.ndarray
+    ) -> tuple[np.ndarray, Stretches]:
+        """Items and the passages to align them with: where a seed puts them, with room to spare."""
+        items = self.use_items[uses]
+        lengths = self.items.lengths[items]
+        earliest, latest = firsts - self.last_offsets[uses], firsts - self.first_offsets[uses]
+        starts = np.maximum(earliest - lengths // 2, words.bounds[rows])
+        ends = np.minimum(latest + lengths + lengths // 2, words.bounds[rows + 1])
         # Each pair of text and item gets a stretch of numbers to itself, in which its spans merge.
         lane_width, n_items = len(words.hashes) + 1, len(self.item_ids)
         lanes = (rows * n_items + items) * lane_width
@@ -166,14 +193,9 @@ def _information(words: np.ndarray, corpus: DataFrame) -> np.ndarray:
     return np.log2(smoothed[every_word] / smoothed[codes])
 
 
-def _choose_seeds(
-    items: np.ndarray, hashes: np.ndarray, bits: np.ndarray, rules: LeakRules
-) -> np.ndarray:
+def _choose_seeds(items: np.ndarray, bits: np.ndarray, rules: LeakRules) -> np.ndarray:
     """The positions of the n-grams that :class:`LeakRules` makes seeds."""
-    _, codes, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-    is_template = uses[codes] > rules.max_seed_uses
-    eligible = np.flatnonzero(~is_template | ~np.isin(items, items[~is_template]))
-    rarest_first = eligible[np.lexsort((-bits[eligible], items[eligible]))]
+    rarest_first = np.lexsort((-bits, items))
     starts, counts = runs(items[rarest_first])
     rarer_halves = rarest_first[ranges(starts, (counts + 1) // 2)]
-    return np.union1d(rarer_halves, eligible[bits[eligible] >= rules.min_seed_bits])
+    return np.union1d(rarer_halves, np.flatnonzero(bits >= rules.min_seed_bits))

@@ -1,13 +1,15 @@
 """Aligning passages with benchmark items. The items are made up for the test."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plaudit.llm.alignment import Stretches, align
+from plaudit.llm import alignment
+from plaudit.llm.alignment import Stretches, align, align_reaching
 from plaudit.llm.arrays import bounds_of
 from plaudit.llm.decontamination import find_leaks
 from tests.llm import brute_force
@@ -34,6 +36,32 @@ def test_aligning_side_by_side_equals_the_textbook_table(pairs):
         assert score == brute_force.smith_waterman(query, targets.words[start:end])
 
 
+@given(
+    SEQUENCE,
+    st.lists(st.tuples(SEQUENCE, st.integers(0, 13), st.integers(1, 12)), min_size=1, max_size=12),
+)
+@settings(deadline=None)
+def test_screening_and_sharing_alignments_changes_no_result(text, pairs):
+    sequences, skips, min_scores = zip(*pairs)
+    queries, starts = end_to_end(sequences), np.array(skips) % len(text)
+    targets = Stretches(np.array(text), starts, len(text) - starts)
+    each = align(queries, targets)
+    expected = np.where(each[0] >= min_scores, each, 0)
+    assert align_reaching(queries, targets, np.array(min_scores)).tolist() == expected.tolist()
+
+
+def test_a_passage_that_opens_many_queries_is_aligned_once():
+    rng = random.Random(2)
+    passage = rng.choices(range(50), k=160)
+    questions = [passage + rng.choices(range(50), k=8) for _ in range(40)]
+    text = questions[0]
+    targets = end_to_end([text]).take(np.zeros(len(questions), int))
+    with mock.patch.object(alignment, "_add_rows", wraps=alignment._add_rows) as add_rows:
+        scores, _, _ = align(end_to_end(questions), targets)
+    assert scores.tolist() == [brute_force.smith_waterman(query, text) for query in questions]
+    assert sum(call.args[0].lengths.sum() for call in add_rows.call_args_list) == 160 + 40 * 8
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700], ids=["one block", "several blocks"])
 def test_copies_are_found_and_clean_documents_left_alone(spark, block_bytes):
     rng = random.Random(11)
@@ -79,6 +107,36 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
     assert {row.doc_id for row in found.where("contaminated").collect()} == set(range(0, 150, 3))
 
 
+@pytest.mark.parametrize(
+    ("n_items", "block_bytes"), [(17, 1 << 20), (80, 30_000)], ids=["one block", "several blocks"]
+)
+def test_text_that_many_items_share_is_a_leak_of_each(spark, n_items, block_bytes):
+    rng = random.Random(3)
+    passage, opening = prose(rng, 60), prose(rng, 5)
+    clauses = [prose(rng, 6) for _ in range(5)]
+    questions = [f"{passage} {opening} {prose(rng, 8)}" for _ in range(n_items)]
+    *variants, new_variant = (f" name{i} ".join(clauses) for i in range(n_items + 1))
+    texts = [passage, new_variant, questions[0], opening]
+    rows = [(i, f"{prose(rng, 9)} {text} {prose(rng, 9)}") for i, text in enumerate(texts)]
+    items = benchmark(spark, [*enumerate(questions + variants)])
+    found = find_leaks(frame(spark, rows), items, block_bytes=block_bytes).sort("doc_id").collect()
+
+    spans = [[(x.item_id, row.text[x.start : x.end]) for x in row.leaks] for row in found]
+    assert [row.contaminated for row in found] == [True, True, True, False]
+    assert spans[0] == [(i, passage) for i in range(n_items)]
+    assert spans[1] == [(n_items + i, new_variant) for i in range(n_items)]
+    assert spans[2] == [*enumerate([questions[0]] + [f"{passage} {opening}"] * (n_items - 1))]
+    assert [leak.similarity for leak in found[2].leaks] == [1] + [65 / 73] * (n_items - 1)
+
+
+def test_a_phrase_that_one_item_repeats_is_still_a_seed(spark):
+    rng = random.Random(4)
+    refrain = " ".join(words(rng, 3) * 20)
+    items = benchmark(spark, [(1, f"{refrain} {prose(rng, 8)}")])
+    [row] = find_leaks(frame(spark, [(1, f"{prose(rng, 200)} {refrain}")]), items).collect()
+    assert [row.text[leak.start : leak.end] for leak in row.leaks] == [refrain]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_leaks(frame(spark, odd_documents()), benchmark(spark, []))
     assert {row.contaminated for row in found.collect()} == {False}
