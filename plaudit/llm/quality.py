@@ -1,7 +1,7 @@
 """Rejecting text that is too short, too repetitive or too random to learn from.
 
 Prose of a given length compresses to a narrow band of ratios in any language. Spam and templates
-fall below the band; encoded data and noise lie above it.
+fall below the band; base64 and denser noise lie above it from about 300 bytes on.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _MEASURES = dict.fromkeys(_COUNTS + _CHUNK_COUNTS, "bigint") | {"ratio": "double
 # White space, and the bytes that continue a character in UTF-8.
 _NOT_A_WORD_CHARACTER = WHITESPACE.encode() + bytes(range(0x80, 0xC0))
 
+_ASCII = bytes(range(0x80))
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -36,6 +38,10 @@ class QualityRules:
     two bands follow the logarithm of the length, and the outer bands hold beyond their lengths.
     The defaults leave room for scripts with three bytes per letter, which compress best, and for
     Chinese, which compresses worst.
+
+    Noise in ASCII compresses about as well as Chinese, so ASCII text also has to keep the
+    ``(bytes, highest ratio)`` of ``ascii_limits``, from their first length on. They widen evenly
+    with a text's share of other bytes, and meet the band at ``foreign_share``.
     """
 
     min_words: int = 20
@@ -52,14 +58,26 @@ class QualityRules:
         (16384, 0.13, 0.68),
         (131072, 0.10, 0.62),
     )
+    ascii_limits: tuple[tuple[int, float], ...] = (
+        (256, 0.91),
+        (512, 0.81),
+        (1024, 0.74),
+        (2048, 0.70),
+    )
+    foreign_share: float = 0.25
 
     def sides(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's compression ratio, and whether it is below (-1), in or above (1) its band."""
         compress = zstandard.ZstdCompressor(level=self.level).compress
         ratios = np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
         lengths, *limits = np.transpose(self.bands)
-        places = np.log([len(text) or 1 for text in texts])
+        sizes = np.array([len(text) or 1 for text in texts])
+        places = np.log(sizes)
         lowest, highest = (np.interp(places, np.log(lengths), limit) for limit in limits)
+        ascii_lengths, ascii_limits = np.transpose(self.ascii_limits)
+        tighter = np.interp(places, np.log(ascii_lengths), ascii_limits, left=np.inf)
+        shares = np.array([len(text.translate(None, _ASCII)) for text in texts]) / sizes
+        highest -= np.maximum(highest - tighter, 0) * np.maximum(1 - shares / self.foreign_share, 0)
         return ratios, (ratios > highest).astype(np.int64) - (ratios < lowest)
 
 

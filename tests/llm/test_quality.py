@@ -2,7 +2,9 @@
 
 import base64
 import random
+import string
 
+import pytest
 import zstandard
 
 from plaudit.llm.quality import QualityRules, judge_quality
@@ -54,3 +56,32 @@ def test_the_same_ratio_is_judged_by_length():
     rng = random.Random(1)
     ratios, sides = QualityRules().sides([noise(rng, n).encode() for n in (4, 400)])
     assert ratios[0] > ratios[1] and sides.tolist() == [0, 1]
+
+
+@pytest.mark.parametrize("symbols", ["+/", string.punctuation], ids=["base64", "printable"])
+def test_short_ascii_noise_is_rejected(spark, symbols):
+    rng, alphabet = random.Random(2), string.ascii_letters + string.digits + symbols
+    texts = [
+        start + " ".join("".join(rng.choices(alphabet, k=width)) for _ in range(200))[:n_bytes]
+        for n_bytes in range(300, 1401, 50)
+        for start, width in (("", 8), ("", 12), ("é", 12))
+    ]
+    judged = judge_quality(frame(spark, [*enumerate(texts)]))
+    assert {row.reason for row in judged.collect()} == {"incompressible"}
+
+
+def test_short_prose_that_compresses_badly_stays_in_its_band():
+    # These reports are made up for the test.
+    texts = [
+        "Quick fix for Wednesday's jam: bus 47 (via Kew, Oxbridge & Vauxhall) now leaves at 6:35, "
+        "not 7:10. Dr. Zhang, who chairs the council's Transport Board, expects roughly 2,800 more "
+        'journeys by July. "Why wait?" she asked. Fares stay frozen; pupils under 19 go free.',
+        "Příliš brzy ráno vyšel starý rybář k řece, aby zkontroloval sítě. Voda byla po noční "
+        "bouřce kalná a na břehu ležely větve. Když konečně vytáhl první úlovek, zjistil, že mezi "
+        "kapry uvízla také žlutá dětská holínka, kterou někdo ztratil u mlýna.",
+        "清晨，老渔夫来到河边检查昨夜布下的网。暴雨过后水流浑浊，岸上散落着许多树枝。他费力拉起绳索，"
+        "发现几条鲤鱼中间夹着一只黄色童靴，大概是哪个孩子在磨坊附近玩耍时丢失的。太阳渐渐升高，"
+        "村里传来钟声，集市也热闹起来了。",
+    ]
+    _, sides = QualityRules().sides([text.encode() for text in texts])
+    assert sides.tolist() == [0, 0, 0]
