@@ -61,3 +61,27 @@ def test_a_wide_fit_that_ends_too_early_is_reported(wide_rows, without_mllib):
     frame, _ = wide_rows
     with pytest.warns(UserWarning, match="C=1.0"):
         LogisticProblem(frame, range(1, WIDTH), ClassCounts.of(frame)).solve(1.0, 1)
+
+
+def allow_one_fit_at_a_time(monkeypatch, module):
+    turn = threading.Lock()
+
+    def fit_alone(*arguments, **options):
+        assert turn.acquire(blocking=False), "Two fits hold their state at once"
+        try:
+            return fit_balanced_logistic(*arguments, **options)
+        finally:
+            turn.release()
+
+    monkeypatch.setattr(module, "fit_balanced_logistic", fit_alone)
+
+
+def test_feature_groups_are_fitted_in_turn(spark, awkward_dir, monkeypatch):
+    allow_one_fit_at_a_time(monkeypatch, experiments)
+    assert studies.feature_group_ablation(spark, awkward_dir).count() == 3
+
+
+def test_many_weights_do_not_stay_in_the_plan(spark):
+    table = weights_of(spark, np.arange(WIDTH), np.arange(WIDTH) / 2).table()
+    assert not table.isLocal()
+    assert table.count() == table.where("weight = index / 2").distinct().count() == WIDTH
