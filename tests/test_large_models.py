@@ -85,3 +85,8 @@ def test_many_weights_do_not_stay_in_the_plan(spark):
     table = weights_of(spark, np.arange(WIDTH), np.arange(WIDTH) / 2).table()
     assert not table.isLocal()
     assert table.count() == table.where("weight = index / 2").distinct().count() == WIDTH
+
+
+def test_incumbent_and_candidate_are_fitted_in_turn(spark, awkward_dir, monkeypatch):
+    allow_one_fit_at_a_time(monkeypatch, promotion)
+    assert studies.retrain_and_promote(spark, awkward_dir).where("serving").count() == 1
