@@ -90,3 +90,11 @@ def test_many_weights_do_not_stay_in_the_plan(spark):
 def test_incumbent_and_candidate_are_fitted_in_turn(spark, awkward_dir, monkeypatch):
     allow_one_fit_at_a_time(monkeypatch, promotion)
     assert studies.retrain_and_promote(spark, awkward_dir).where("serving").count() == 1
+
+
+def test_the_terms_of_a_batch_are_not_shuffled_as_rows(spark, awkward_dir, configure):
+    usual = named.sublinear_tfidf(spark, awkward_dir).collect()
+    configure({MAX_BROADCAST_BYTES.key: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    joined = named.sublinear_tfidf(spark, awkward_dir)
+    assert_rows(joined, usual)
+    assert not re.search("posexplode|collect_list", final_plan(joined))
