@@ -98,3 +98,15 @@ def test_the_terms_of_a_batch_are_not_shuffled_as_rows(spark, awkward_dir, confi
     joined = named.sublinear_tfidf(spark, awkward_dir)
     assert_rows(joined, usual)
     assert not re.search("posexplode|collect_list", final_plan(joined))
+
+
+def test_many_named_features_reach_the_minimiser_in_few_passes(
+    spark, awkward_dir, configure, without_mllib, caplog
+):
+    configure({MAX_MLLIB_FEATURES.key: 10})
+    training = TrainingSet.encode(train_test_split(corpus(spark, awkward_dir))[0], "record_id")
+    with caplog.at_level(logging.INFO, "plaudit"):
+        model = fit_balanced_logistic(training)
+    exact = brute.Archive(awkward_dir).logistic
+    assert_rows(model.coefficients().drop("index"), exact.weights.items(), absolute=1e-3)
+    assert int(re.search(r"after (\d+) passes", caplog.text)[1]) < 50
