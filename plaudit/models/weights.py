@@ -41,11 +41,13 @@ class WeightArray:
         return self.rows
 
     def dot(self, vectors: DataFrame, keep: Sequence[str], parts: Mapping[str, range]) -> DataFrame:
-        weight_of = by_index(self.indices, self.weights, default=0)
+        # A worker holds a broadcast once, but what a function carries also in pickled form.
+        dense, shift = _dense(self.indices, self.weights, default=0)
+        sent = vectors.sparkSession.sparkContext.broadcast(dense)
 
         def add_up(indices: pa.Array, values: pa.Array) -> pa.Array:
             rows, flat = pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy()
-            products = weight_of(flat) * values.flatten().to_numpy()
+            products = sent.value.take(flat - shift, mode="clip") * values.flatten().to_numpy()
             masks = ((flat >= part.start) & (flat < part.stop) for part in parts.values())
             sums = [np.bincount(rows, products * mask, len(indices)) for mask in masks]
             return pa.StructArray.from_arrays(sums, list(parts))
@@ -79,11 +81,17 @@ def by_index(
     indices: np.ndarray, values: np.ndarray, default: float
 ) -> Callable[[np.ndarray], np.ndarray]:
     """A vectorised function that gives each of ``indices`` its value and any other ``default``."""
+    dense, shift = _dense(indices, values, default)
+    return lambda wanted: dense.take(wanted - shift, mode="clip")
+
+
+def _dense(indices: np.ndarray, values: np.ndarray, default: float) -> tuple[np.ndarray, int]:
+    """An array and a shift, such that an index's value is at the index minus the shift."""
     first, last = (indices.min(), indices.max()) if len(indices) else (0, 0)
     # One spare place at either end answers for all indices beyond it.
     dense = np.full(last - first + 3, default, values.dtype)
     dense[indices - first + 1] = values
-    return lambda wanted: dense.take(wanted - first + 1, mode="clip")
+    return dense, first - 1
 
 
 def weights_from(table: Lookup) -> Weights:

@@ -27,6 +27,9 @@ from plaudit.operators.term_join import join_terms
 MIN_DF = 5
 MAX_DF_SHARE = 0.8
 
+# Every Python worker has its own copy of a vocabulary that is matched in place.
+MAX_IN_PLACE_BYTES = 4 << 20
+
 _TERM_ROWS = "inline(arrays_zip(terms.term, terms.tf)) AS (term, tf)"
 
 
@@ -114,7 +117,7 @@ def match_terms(
 
     rows = comments.selectExpr(*keep, "body AS _text")
     schema = StructType([*rows.drop("_text").schema, *StructType.fromDDL(results)])
-    in_place = vocabulary.fits
+    in_place = vocabulary.fits and vocabulary.n_bytes <= MAX_IN_PLACE_BYTES
     match = _match_in_place if in_place else join_terms
     return match(rows, vocabulary, wanted, finish, schema)
 

@@ -110,3 +110,16 @@ def test_many_named_features_reach_the_minimiser_in_few_passes(
     exact = brute.Archive(awkward_dir).logistic
     assert_rows(model.coefficients().drop("index"), exact.weights.items(), absolute=1e-3)
     assert int(re.search(r"after (\d+) passes", caplog.text)[1]) < 50
+
+
+def test_no_worker_is_sent_a_large_vocabulary(spark, monkeypatch):
+    # Made-up words for the test: w0, w1 and so on.
+    terms = Lookup.of(spark.range(100_000).selectExpr("concat('w', id) AS term", "2D AS idf"))
+    assert terms.fits
+    monkeypatch.setattr(Lookup, "collected", property(lambda _: pytest.fail("It was collected")))
+    texts = [(1, "w7 W99999 unknown"), (2, None), (3, ""), (4, "w100000"), (5, "w5 w5")]
+    comments = small_table(spark, texts, "id int, body string").repartition(5)
+    assert_rows(
+        vocabulary.tfidf_rows(comments, terms, "id"),
+        [(1, "w7", 0.5**0.5), (1, "w99999", 0.5**0.5), (5, "w5", 1.0)],
+    )
