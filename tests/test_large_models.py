@@ -123,3 +123,19 @@ def test_no_worker_is_sent_a_large_vocabulary(spark, monkeypatch):
         vocabulary.tfidf_rows(comments, terms, "id"),
         [(1, "w7", 0.5**0.5), (1, "w99999", 0.5**0.5), (5, "w5", 1.0)],
     )
+
+
+def test_the_executors_add_up_sums_too_large_to_collect(wide_rows, monkeypatch):
+    frame, minimiser = wide_rows
+    sizes, collect = [], RDD.collect
+
+    def measure(slices):
+        found = collect(slices)
+        sizes.append(sum(sums.nbytes for _, sums in found))
+        return found
+
+    monkeypatch.setattr(dense_logistic, "MAX_COLLECTED_BYTES", 5 * WIDTH)
+    monkeypatch.setattr(RDD, "collect", measure)
+    weights, _ = LogisticProblem(frame, range(1, WIDTH), ClassCounts.of(frame)).solve(0.1, 100)
+    assert max(sizes) < 5 * WIDTH
+    assert_rows(weights.table().where("weight <> 0"), zip(USED, minimiser(0.1)), absolute=1e-3)
