@@ -16,7 +16,7 @@ from plaudit.models.weights import Weights, weights_from
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.named_features import NamedFeatures
 from plaudit.operators.sampling import ClassCounts
-from plaudit.runtime.parallel import map_together, run_together
+from plaudit.runtime.parallel import in_long_tasks, map_together, run_together
 from plaudit.runtime.workspace import checkpoint
 from plaudit.sources.tables import small_table
 
@@ -149,7 +149,9 @@ def fit_naive_bayes_per_label(
         totals[f"offset_{i}"] = f"coalesce(ln(sum(other_{i}) / sum(popular_{i})), 0D)"
         # Every comment lists the numeric features, so the largest count is that of the comments.
         totals[f"n_popular_{i}"] = f"coalesce(max(n_popular_{i}), 0)"
-    entries = training.vectors.selectExpr("*", "inline(arrays_zip(indices, values)) (index, value)")
+    # Each task shuffles a row for every feature that it meets.
+    vectors = in_long_tasks(training.vectors, training.classes.total)
+    entries = vectors.selectExpr("*", "inline(arrays_zip(indices, values)) (index, value)")
     table = Lookup.of(entries.groupBy("index").agg(*aliased(**sums)), **totals)
 
     def model(i: int) -> tuple[NamedModel, ClassCounts]:

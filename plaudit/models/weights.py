@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.sql import aliased
-from plaudit.operators.lookup import Lookup
+from plaudit.operators.lookup import FIELD_BYTES, Lookup
+from plaudit.runtime.settings import MAX_BROADCAST_BYTES
 
 
 class Weights(Protocol):
@@ -96,12 +97,19 @@ def _dense(indices: np.ndarray, values: np.ndarray, default: float) -> tuple[np.
 
 def weights_from(table: Lookup) -> Weights:
     """The form that suits a stored ``(index, weight)`` table."""
-    if not table.fits:
+    if not _fits_as_array(table):
         return WeightTable(table)
-    return WeightArray(table.rows, *(column.to_numpy() for column in table.collected.columns))
+    return WeightArray(table.rows, *(column.to_numpy() for column in table.rows.toArrow().columns))
 
 
 def weights_of(spark: SparkSession, indices: np.ndarray, weights: np.ndarray) -> Weights:
     """The form that suits weights which a solver has returned as an array."""
     table = Lookup.of_numbers(spark, pa.table({"index": indices, "weight": weights}))
-    return WeightArray(table.rows, indices, weights) if table.fits else WeightTable(table)
+    if not _fits_as_array(table):
+        return WeightTable(table)
+    return WeightArray(table.rows, indices, weights)
+
+
+def _fits_as_array(table: Lookup) -> bool:
+    """Tasks get one number per feature, however wide the rows are that it was derived from."""
+    return table.n_rows * FIELD_BYTES <= MAX_BROADCAST_BYTES.of(table.rows.sparkSession)

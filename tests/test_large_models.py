@@ -139,3 +139,12 @@ def test_the_executors_add_up_sums_too_large_to_collect(wide_rows, monkeypatch):
     weights, _ = LogisticProblem(frame, range(1, WIDTH), ClassCounts.of(frame)).solve(0.1, 100)
     assert max(sizes) < 5 * WIDTH
     assert_rows(weights.table().where("weight <> 0"), zip(USED, minimiser(0.1)), absolute=1e-3)
+
+
+def test_weights_count_by_their_own_size_however_many_labels_there_are(
+    spark, awkward_dir, configure
+):
+    training = TrainingSet.encode(train_test_split(corpus(spark, awkward_dir))[0], "record_id")
+    configure({MAX_BROADCAST_BYTES.key: 16 * training.features.n_features})
+    fits = fit_naive_bayes_per_label(training, ["int(ups >= 2)", "int(ups >= 5)"])
+    assert [type(model.weights) for model, _ in fits] == [WeightArray, WeightArray]
