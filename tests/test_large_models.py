@@ -17,7 +17,7 @@ from plaudit.operators import vocabulary
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.sampling import ClassCounts, train_test_split
 from plaudit.plans import experiments, promotion
-from plaudit.queries import named, studies
+from plaudit.queries import live, named, studies
 from plaudit.queries.inputs import corpus
 from plaudit.runtime.settings import MAX_BROADCAST_BYTES, MAX_MLLIB_FEATURES
 from plaudit.sources.tables import small_table
@@ -148,3 +148,11 @@ def test_weights_count_by_their_own_size_however_many_labels_there_are(
     configure({MAX_BROADCAST_BYTES.key: 16 * training.features.n_features})
     fits = fit_naive_bayes_per_label(training, ["int(ups >= 2)", "int(ups >= 5)"])
     assert [type(model.weights) for model, _ in fits] == [WeightArray, WeightArray]
+
+
+def test_forecasts_keep_their_times_and_votes_through_the_term_join(
+    spark, awkward_dir, monkeypatch
+):
+    usual = live.stream_settle_forecasts(spark, awkward_dir).collect()
+    monkeypatch.setattr(vocabulary, "MAX_IN_PLACE_BYTES", 0)
+    assert_rows(live.stream_settle_forecasts(spark, awkward_dir), usual)
