@@ -156,3 +156,17 @@ def test_forecasts_keep_their_times_and_votes_through_the_term_join(
     usual = live.stream_settle_forecasts(spark, awkward_dir).collect()
     monkeypatch.setattr(vocabulary, "MAX_IN_PLACE_BYTES", 0)
     assert_rows(live.stream_settle_forecasts(spark, awkward_dir), usual)
+
+
+def test_sums_are_not_shuffled_once_a_pass_has_shown_them_to_be_few(wide_rows, monkeypatch):
+    frame, _ = wide_rows
+    shuffled, reduce_by_key = [], RDD.reduceByKey
+
+    def record(slices, *arguments, **options):
+        shuffled.append(slices)
+        return reduce_by_key(slices, *arguments, **options)
+
+    monkeypatch.setattr(dense_logistic, "MAX_COLLECTED_BYTES", 5 * WIDTH)
+    monkeypatch.setattr(RDD, "reduceByKey", record)
+    LogisticProblem(frame, range(1, WIDTH), ClassCounts.of(frame)).solve(0.1, 100)
+    assert len(shuffled) == 1
