@@ -170,3 +170,20 @@ def test_sums_are_not_shuffled_once_a_pass_has_shown_them_to_be_few(wide_rows, m
     monkeypatch.setattr(RDD, "reduceByKey", record)
     LogisticProblem(frame, range(1, WIDTH), ClassCounts.of(frame)).solve(0.1, 100)
     assert len(shuffled) == 1
+
+
+@pytest.mark.parametrize("limit", [0, dense_logistic.MAX_COLLECTED_BYTES])
+def test_no_sums_are_collected_for_features_that_the_rows_lack(wide_rows, monkeypatch, limit):
+    frame, minimiser = wide_rows
+    sizes, collect = [], RDD.collect
+
+    def measure(slices):
+        found = collect(slices)
+        sizes.append(sum(sums.nbytes for _, sums in found))
+        return found
+
+    monkeypatch.setattr(dense_logistic, "MAX_COLLECTED_BYTES", limit)
+    monkeypatch.setattr(RDD, "collect", measure)
+    weights, _ = LogisticProblem(frame, range(1, WIDTH), ClassCounts.of(frame)).solve(0.1, 100)
+    assert max(sizes) < WIDTH / 2
+    assert_rows(weights.table().where("weight <> 0"), zip(USED, minimiser(0.1)), absolute=1e-3)
