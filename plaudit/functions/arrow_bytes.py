@@ -3,6 +3,15 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+
+# Texts leave out the start that they share with the one before, and the bytes of whole numbers are
+# grouped by significance. Other columns get a dictionary.
+_ENCODINGS = {
+    pa.string(): "DELTA_BYTE_ARRAY",
+    pa.int32(): "BYTE_STREAM_SPLIT",
+    pa.int64(): "BYTE_STREAM_SPLIT",
+}
 
 
 def to_bytes(rows: pa.Table | pa.RecordBatch) -> bytes:
@@ -17,3 +26,25 @@ def to_bytes(rows: pa.Table | pa.RecordBatch) -> bytes:
 def from_bytes(packed: bytes) -> pa.Table:
     """The rows that :func:`to_bytes` was given."""
     return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def to_parquet(rows: pa.Table | pa.RecordBatch) -> bytes:
+    """Like :func:`to_bytes`, but tighter for short texts, small numbers and nulls."""
+    table, sink = pa.table(rows), pa.BufferOutputStream()
+    leaves = table.flatten().schema
+    encodings = {leaf.name: _ENCODINGS[leaf.type] for leaf in leaves if leaf.type in _ENCODINGS}
+    pq.write_table(
+        table,
+        sink,
+        compression="zstd",
+        column_encoding=encodings,
+        use_dictionary=[name for name in leaves.names if name not in encodings],
+        write_statistics=False,
+        store_schema=False,
+    )
+    return sink.getvalue().to_pybytes()
+
+
+def from_parquet(packed: bytes) -> pa.Table:
+    """The rows that :func:`to_parquet` was given."""
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plaudit.functions.arrow_bytes import from_bytes, to_bytes
+from plaudit.functions.arrow_bytes import from_bytes, from_parquet, to_bytes, to_parquet
 from plaudit.functions.text import count_terms
 from plaudit.operators.lookup import IDS_PER_PARTITION, Lookup
 from plaudit.runtime.parallel import full_waves
@@ -56,11 +56,12 @@ def join_terms(
     arrow_schema = to_arrow_schema(schema)
 
     def assemble(parcels: pa.Table) -> pa.Table:
-        kept, cells, *answers = map(from_bytes, parcels.sort_by("bucket")["parcel"].to_pylist())
+        kept, *others = parcels.sort_by("bucket")["parcel"].to_pylist()
+        cells, *answers = map(from_parquet, others)
         known = pa.concat_tables(answers)["known"].combine_chunks()
         owners, codes, counts = (column.to_numpy() for column in cells.columns)
         places = np.where(known.is_valid().to_numpy(zero_copy_only=False)[codes], codes, -1)
-        done = finish(kept.to_batches()[0], owners, counts, places, known)
+        done = finish(from_bytes(kept).to_batches()[0], owners, counts, places, known)
         return pa.table(done).cast(arrow_schema)
 
     stored = checkpoint(rows.mapInArrow(partial(_deal_comments, n_buckets), _PARCELS))
@@ -70,7 +71,7 @@ def join_terms(
         .union(stored.where("bucket >= 0"))
         .repartitionById(n_buckets, "bucket")
         .sortWithinPartitions("bucket", "batch")
-        .mapInArrow(partial(_answer, to_arrow_schema(entries.schema)), _PARCELS)
+        .mapInArrow(partial(_answer, to_arrow_schema(entries.schema.toNullable())), _PARCELS)
     )
     n_tasks = full_waves(rows.sparkSession, stored.rdd.getNumPartitions())
     batches = stored.where("bucket < 0").union(answers).repartition(n_tasks, "batch")
@@ -122,7 +123,7 @@ def _answer(entry_schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Itera
     for bucket, parcels in groupby(rows, itemgetter("bucket")):
         entries, waiting, n_terms = [entry_schema.empty_table()], {}, 0
         for row in parcels:
-            content = from_bytes(row["parcel"])
+            content = from_parquet(row["parcel"])
             if row["batch"] == _VOCABULARY:
                 entries.append(content.cast(entry_schema))
                 continue
@@ -147,6 +148,11 @@ def _search(bucket: int, entries: pa.Table, asked: dict[int, pa.Table]) -> pa.Re
 
 def _parcels(contents: Iterable[tuple[int, int, pa.Table | pa.RecordBatch]]) -> pa.RecordBatch:
     batches, buckets, tables = zip(*contents)
-    parcels = pa.array(map(to_bytes, tables), pa.binary())
+    parcels = pa.array(map(_pack, buckets, tables), pa.binary())
     columns = [pa.array(batches, pa.int64()), pa.array(buckets, pa.int32()), parcels]
     return pa.record_batch(columns, ["batch", "bucket", "parcel"])
+
+
+def _pack(bucket: int, content: pa.Table | pa.RecordBatch) -> bytes:
+    """The caller's own columns may have any type, so they stay in Arrow's format."""
+    return to_bytes(content) if bucket == _KEPT else to_parquet(content)
