@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from plaudit.functions.arrow_bytes import from_bytes, from_parquet, to_bytes, to_parquet
 from plaudit.functions.text import count_terms
 from plaudit.operators.lookup import IDS_PER_PARTITION, Lookup
+from plaudit.runtime.memory import release_memory, releasing_memory
 from plaudit.runtime.parallel import full_waves
 from plaudit.runtime.workspace import checkpoint
 
@@ -64,6 +65,11 @@ def join_terms(
         done = finish(from_bytes(kept).to_batches()[0], owners, counts, places, known)
         return pa.table(done).cast(arrow_schema)
 
+    def assemble_and_release(parcels: pa.Table) -> pa.Table:
+        done = assemble(parcels)
+        release_memory()
+        return done
+
     stored = checkpoint(rows.mapInArrow(partial(_deal_comments, n_buckets), _PARCELS))
     entries = vocabulary.rows.selectExpr("term", f"struct({', '.join(wanted)}) AS known")
     answers = (
@@ -75,9 +81,10 @@ def join_terms(
     )
     n_tasks = full_waves(rows.sparkSession, stored.rdd.getNumPartitions())
     batches = stored.where("bucket < 0").union(answers).repartition(n_tasks, "batch")
-    return batches.groupBy("batch").applyInArrow(assemble, schema)
+    return batches.groupBy("batch").applyInArrow(assemble_and_release, schema)
 
 
+@releasing_memory
 def _deal_comments(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() * IDS_PER_PARTITION
     for number, batch in enumerate(filter(len, batches), first):
@@ -92,6 +99,7 @@ def _deal_comments(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield _parcels((number, bucket, share) for bucket, share in shares.items())
 
 
+@releasing_memory
 def _deal_vocabulary(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, shares = _deal(batch, n_buckets)
@@ -117,6 +125,7 @@ def _checksums(terms: pa.Array) -> np.ndarray:
     return np.diff(running[bounds])
 
 
+@releasing_memory
 def _answer(entry_schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each parcel of terms. They come by bucket, each bucket's vocabulary first."""
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())

@@ -22,6 +22,7 @@ from plaudit.functions.sql import aliased, double
 from plaudit.functions.text import count_terms, term_counts
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.term_join import join_terms
+from plaudit.runtime.memory import releasing_memory
 
 # A term is kept if it is in at least MIN_DF training rows and at most MAX_DF_SHARE of them.
 MIN_DF = 5
@@ -128,6 +129,7 @@ def tfidf_rows(comments: DataFrame, vocabulary: Lookup, key: str) -> DataFrame:
     return weighed.selectExpr(key, "inline(arrays_zip(labels, values)) AS (term, value)")
 
 
+@releasing_memory
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = count_terms(batch["body"])
@@ -139,6 +141,7 @@ def _match_in_place(
 ) -> DataFrame:
     table = vocabulary.collected
 
+    @releasing_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.StructArray.from_arrays([table[c].combine_chunks() for c in wanted], wanted)
         for batch in batches:
