@@ -4,6 +4,7 @@ The vocabulary, and the distinct terms of each batch of comments, are dealt into
 One shuffle brings a bucket's terms together, and a second takes what was found back to its batch.
 Terms travel in compressed parcels, one per batch and bucket: as rows of their own they would take
 several times the size of the text. A common word counts once per batch, so it overloads no task.
+A pair goes where its longer word goes, so parcels still compress well in very many buckets.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from plaudit.runtime.workspace import checkpoint
 # vocabulary's size in this unit.
 BUCKET_UNIT_BYTES = 128 << 10
 
+# The terms of one word share a bucket. For each this many buckets they are spread over one more.
+BUCKETS_PER_SPREAD = 128
+
 # Each search hashes the bucket's vocabulary anew, so parcels wait until they hold this many terms.
 TERMS_PER_SEARCH = 250_000
 
@@ -108,21 +112,32 @@ def _deal_vocabulary(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _deal(rows: pa.RecordBatch, n_buckets: int) -> tuple[np.ndarray, dict[int, pa.RecordBatch]]:
     """The order that sorts rows by the bucket of their ``term``, and the rows of every bucket."""
-    buckets = (_checksums(rows["term"]) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    ordered, ends = rows.take(order), np.searchsorted(buckets[order], np.arange(n_buckets + 1))
+    order, buckets = bucket_order(rows["term"], n_buckets)
+    ordered, ends = rows.take(order), np.searchsorted(buckets, np.arange(n_buckets + 1))
     return order, {bucket: ordered[ends[bucket] : ends[bucket + 1]] for bucket in range(n_buckets)}
 
 
-def _checksums(terms: pa.Array) -> np.ndarray:
-    """An evenly spread number per term: the sum of a fixed random code for each of its bytes."""
-    terms = terms.cast(pa.large_binary())
+def bucket_order(terms: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``terms`` by their bucket, and their buckets in that order.
+
+    Buckets follow from evenly spread checksums: sums of a fixed random code for each byte.
+    """
+    terms = terms.cast(pa.large_binary()).fill_null(b"")
     _, offsets, text = terms.buffers()
     bounds = np.frombuffer(offsets, np.int64)[terms.offset :][: len(terms) + 1]
-    codes = _BYTE_CODES.take(np.frombuffer(text or b"", np.uint8))
+    codes = _BYTE_CODES[np.frombuffer(text or b"", np.uint8)]
     running = np.zeros(len(codes) + 1, np.uint32)
     np.cumsum(codes, out=running[1:])
-    return np.diff(running[bounds])
+
+    # A single word has its space at -1, and so counts as the second word of its term.
+    starts, ends = bounds[:-1], bounds[1:]
+    spaces = starts + pc.find_substring(terms, " ").to_numpy()
+    first, second = running[spaces] - running[starts], running[ends] - running[spaces + 1]
+    longer = np.where(spaces - starts >= ends - spaces - 1, first, second)
+    spread = np.diff(running[bounds]) % math.ceil(n_buckets / BUCKETS_PER_SPREAD)
+    buckets = ((longer + spread) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    return order, buckets[order]
 
 
 @releasing_memory
