@@ -31,6 +31,50 @@ _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _BLANK_SEPARATORS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
 
 
+class WordSequence(NamedTuple):
+    """Texts in reading order: word ``i`` is ``words[codes[i]]`` and stands in text ``rows[i]``."""
+
+    words: pa.Array
+    rows: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> WordSequence:
+        found, rows = split_words(texts)
+        encoded = found.dictionary_encode()
+        return cls(encoded.dictionary, rows, encoded.indices.to_numpy())
+
+    def sorted(self) -> WordSequence:
+        """The same texts with the distinct words, and so the pairs of them, in rising order."""
+        order = pc.sort_indices(self.words).to_numpy()
+        ranks = np.argsort(order).astype(self.codes.dtype)
+        return WordSequence(self.words.take(order), self.rows, ranks[self.codes])
+
+    def terms(self) -> pa.Array:
+        """The distinct words, and then the distinct pairs of adjacent words."""
+        _, neighbours = self._neighbours()
+        neighbours.sort()
+        return self._spelled(neighbours[np.diff(neighbours, prepend=-1) > 0])
+
+    def count_terms(self) -> TermMatrix:
+        """How often each text holds each of :meth:`terms`."""
+        pair_rows, neighbours = self._neighbours()
+        pairs, pair_codes = np.unique(neighbours, return_inverse=True)
+
+        # With one number per (row, term), a single sort counts every row of the batch.
+        cells = [_joined(self.rows, self.codes), _joined(pair_rows, len(self.words) + pair_codes)]
+        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+        return TermMatrix(self._spelled(pairs), *_halves(distinct), counts)
+
+    def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        firsts = np.flatnonzero(self.rows[:-1] == self.rows[1:])
+        return self.rows[firsts], _joined(self.codes[firsts], self.codes[firsts + 1])
+
+    def _spelled(self, pairs: np.ndarray) -> pa.Array:
+        left, right = map(self.words.take, _halves(pairs))
+        return pa.concat_arrays([self.words, pc.binary_join_element_wise(left, right, " ")])
+
+
 class TermMatrix(NamedTuple):
     """Sparse counts: text ``rows[i]`` holds ``terms[codes[i]]``, ``counts[i]`` times. Rows rise."""
 
@@ -83,19 +127,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def count_terms(texts: pa.Array) -> TermMatrix:
     """Count the words and the pairs of adjacent words in each text of a batch."""
-    found, word_rows = split_words(texts)
-    encoded = found.dictionary_encode()
-    words, word_codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-    firsts = np.flatnonzero(word_rows[:-1] == word_rows[1:])
-    neighbours = _joined(word_codes[firsts], word_codes[firsts + 1])
-    pairs, pair_codes = np.unique(neighbours, return_inverse=True)
-    left, right = _halves(pairs)
-    spelled = pc.binary_join_element_wise(words.take(left), words.take(right), " ")
-
-    # With one number per (row, term), a single sort counts every row of the batch.
-    cells = [_joined(word_rows, word_codes), _joined(word_rows[firsts], len(words) + pair_codes)]
-    distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return TermMatrix(pa.concat_arrays([words, spelled]), *_halves(distinct), counts)
+    return WordSequence.of(texts).count_terms()
 
 
 def _fold(character: str) -> str:
@@ -105,7 +137,7 @@ def _fold(character: str) -> str:
 
 
 def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return high << 32 | low
+    return high.astype(np.int64) << 32 | low
 
 
 def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ One shuffle brings a bucket's terms together, and a second takes what was found
 Terms travel in compressed parcels, one per batch and bucket: as rows of their own they would take
 several times the size of the text. A common word counts once per batch, so it overloads no task.
 A pair goes where its longer word goes, so parcels still compress well in very many buckets.
+Meanwhile a batch keeps just its words, from which its terms are counted and spelled at the end.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plaudit.functions.arrow_bytes import from_bytes, from_parquet, to_bytes, to_parquet
-from plaudit.functions.text import count_terms
+from plaudit.functions.text import WordSequence
 from plaudit.operators.lookup import IDS_PER_PARTITION, Lookup
 from plaudit.runtime.memory import release_memory, releasing_memory
 from plaudit.runtime.parallel import full_waves
@@ -44,7 +45,7 @@ _PARCELS = "batch bigint, bucket int, parcel binary"
 
 # The batch of the vocabulary's parcels, and the buckets of what stays with a batch of comments.
 _VOCABULARY = -1
-_KEPT, _COUNTS = -2, -1
+_KEPT, _WORDS, _SEQUENCE = -3, -2, -1
 
 _BYTE_CODES = np.random.RandomState(0).randint(1 << 32, size=256, dtype=np.uint32)
 
@@ -59,15 +60,23 @@ def join_terms(
     """
     n_buckets = 2 + math.isqrt(vocabulary.n_bytes // BUCKET_UNIT_BYTES)
     arrow_schema = to_arrow_schema(schema)
+    sent = [name for name in wanted if name != "term"] or ["term"]
 
     def assemble(parcels: pa.Table) -> pa.Table:
         kept, *others = parcels.sort_by("bucket")["parcel"].to_pylist()
-        cells, *answers = map(from_parquet, others)
-        known = pa.concat_tables(answers)["known"].combine_chunks()
-        owners, codes, counts = (column.to_numpy() for column in cells.columns)
-        places = np.where(known.is_valid().to_numpy(zero_copy_only=False)[codes], codes, -1)
-        done = finish(from_bytes(kept).to_batches()[0], owners, counts, places, known)
-        return pa.table(done).cast(arrow_schema)
+        words, sequence, *answers = map(from_parquet, others)
+        numbers = (column.to_numpy() for column in sequence.columns)
+        matrix = WordSequence(words["word"].combine_chunks(), *numbers).count_terms()
+        # The answers come back in the order in which the terms were dealt.
+        order, _ = bucket_order(matrix.terms, n_buckets)
+        found = pa.concat_tables(answers)["known"].combine_chunks()
+        codes = order[found.is_valid().to_numpy(zero_copy_only=False)]
+        places = np.full(len(order), -1)
+        places[codes] = np.arange(len(codes))
+        fields = dict(zip(sent, found.drop_null().flatten()), term=matrix.terms.take(codes))
+        known = pa.StructArray.from_arrays([fields[name] for name in wanted], wanted)
+        matches = matrix.rows, matrix.counts, places[matrix.codes], known
+        return pa.table(finish(from_bytes(kept).to_batches()[0], *matches)).cast(arrow_schema)
 
     def assemble_and_release(parcels: pa.Table) -> pa.Table:
         done = assemble(parcels)
@@ -75,7 +84,7 @@ def join_terms(
         return done
 
     stored = checkpoint(rows.mapInArrow(partial(_deal_comments, n_buckets), _PARCELS))
-    entries = vocabulary.rows.selectExpr("term", f"struct({', '.join(wanted)}) AS known")
+    entries = vocabulary.rows.selectExpr("term", f"struct({', '.join(sent)}) AS known")
     answers = (
         entries.mapInArrow(partial(_deal_vocabulary, n_buckets), _PARCELS)
         .union(stored.where("bucket >= 0"))
@@ -92,13 +101,10 @@ def join_terms(
 def _deal_comments(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() * IDS_PER_PARTITION
     for number, batch in enumerate(filter(len, batches), first):
-        terms, owners, codes, counts = count_terms(batch["_text"])
-        order, shares = _deal(pa.record_batch({"term": terms}), n_buckets)
-        # The answers come back in the order of the buckets, so the terms are numbered that way.
-        renumbered = np.empty(len(order), np.int32)
-        renumbered[order] = np.arange(len(order))
-        cells = [owners.astype(np.int32), renumbered[codes], counts.astype(np.int32)]
-        shares[_COUNTS] = pa.record_batch(cells, ["row", "code", "count"])
+        text = WordSequence.of(batch["_text"]).sorted()
+        _, shares = _deal(pa.record_batch({"term": text.terms()}), n_buckets)
+        shares[_SEQUENCE] = pa.record_batch({"row": text.rows.astype(np.int32), "code": text.codes})
+        shares[_WORDS] = pa.record_batch({"word": text.words})
         shares[_KEPT] = batch.drop_columns("_text")
         yield _parcels((number, bucket, share) for bucket, share in shares.items())
 
