@@ -9,20 +9,22 @@ a comment is cut into words once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from plaudit.functions.arrow_lists import lists_by_row
 from plaudit.functions.sql import aliased, double
-from plaudit.functions.text import count_terms, term_counts
+from plaudit.functions.text import WordSequence, count_terms, term_counts
 from plaudit.operators.lookup import Lookup
-from plaudit.operators.term_join import join_terms
+from plaudit.operators.term_join import bucket_order, join_terms
 from plaudit.runtime.memory import releasing_memory
+from plaudit.runtime.parallel import full_waves
 
 # A term is kept if it is in at least MIN_DF training rows and at most MAX_DF_SHARE of them.
 MIN_DF = 5
@@ -31,6 +33,10 @@ MAX_DF_SHARE = 0.8
 # Every Python worker has its own copy of a vocabulary that is matched in place.
 MAX_IN_PLACE_BYTES = 4 << 20
 
+# A task adds up as many terms as this many comments have, which it can do without spilling.
+ROWS_PER_COUNTING_TASK = 80_000
+
+_RUNS = "bucket int, terms string, dfs array<int>"
 _TERM_ROWS = "inline(arrays_zip(terms.term, terms.tf)) AS (term, tf)"
 
 
@@ -59,9 +65,7 @@ def learn_vocabulary(
 ) -> DataFrame:
     """``(term, df, idf)`` for the terms that are neither too rare nor too common."""
     return (
-        train.selectExpr("body")
-        .mapInArrow(_document_frequencies, "term string, df bigint")
-        .groupBy("term")
+        _frequencies_by_term(train.selectExpr("body"), n_train)
         .agg(*aliased(df="sum(df)"))
         .where(f"df BETWEEN {min_df:d} AND {double(max_df_share * n_train)}")
         .selectExpr("term", "df", f"ln({n_train + 1} / (df + 1)) + 1 AS idf")
@@ -129,6 +133,23 @@ def tfidf_rows(comments: DataFrame, vocabulary: Lookup, key: str) -> DataFrame:
     return weighed.selectExpr(key, "inline(arrays_zip(labels, values)) AS (term, value)")
 
 
+def _frequencies_by_term(texts: DataFrame, n_texts: int) -> GroupedData:
+    """Each batch's ``df`` of each of its terms, grouped by ``term``.
+
+    Most terms are rare, so adding up many texts before the shuffle would fill a task's memory for
+    little gain. Their counts are shuffled first instead, in one run per batch and bucket.
+    """
+    if n_texts <= ROWS_PER_COUNTING_TASK:
+        return texts.mapInArrow(_document_frequencies, "term string, df bigint").groupBy("term")
+    n_buckets = full_waves(texts.sparkSession, n_texts / ROWS_PER_COUNTING_TASK)
+    return (
+        texts.mapInArrow(partial(_frequency_runs, n_buckets), _RUNS)
+        .repartitionById(n_buckets, "bucket")
+        .selectExpr("bucket", "inline(arrays_zip(split(terms, ','), dfs)) AS (term, df)")
+        .groupBy("bucket", "term")
+    )
+
+
 @releasing_memory
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -136,6 +157,19 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"term": matrix.terms, "df": np.bincount(matrix.codes)})
 
 
+@releasing_memory
+def _frequency_runs(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and bucket, the terms joined by commas, which none holds, and their frequencies."""
+    for batch in batches:
+        matrix = WordSequence.of(batch["body"]).sorted().count_terms()
+        order, buckets = bucket_order(matrix.terms, n_buckets)
+        used, runs = np.unique(buckets, return_inverse=True)
+        counts = np.bincount(matrix.codes).astype(np.int32)[order]
+        lists = lists_by_row(runs, len(used), terms=matrix.terms.take(order), dfs=counts)
+        terms, dfs = pc.binary_join(lists.field("terms"), ","), lists.field("dfs")
+        yield pa.record_batch({"bucket": used.astype(np.int32), "terms": terms, "dfs": dfs})
+
+
 def _match_in_place(
     rows: DataFrame, vocabulary: Lookup, wanted: Sequence[str], finish: Callable, schema: StructType
 ) -> DataFrame:
