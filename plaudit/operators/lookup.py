@@ -31,6 +31,9 @@ FIELD_BYTES = 8
 # A plan holds an object for each of its local rows, so longer tables enter it in runs of this many.
 MAX_LOCAL_ROWS = 1 << 16
 
+# The most distinct values of a column that tasks carry as a dictionary.
+MAX_LEVELS = 1 << 17
+
 # monotonically_increasing_id() starts each partition at a multiple of this number.
 IDS_PER_PARTITION = 1 << 33
 
@@ -105,6 +108,17 @@ class Lookup:
             raise ValueError(f"A table of {self.n_bytes} bytes is too large to collect")
         return self.rows.toArrow().combine_chunks()
 
+    @cached_property
+    def levels(self) -> dict[str, pa.Array]:
+        """The distinct values, in falling order, of each column of doubles that has few of them."""
+        found = {
+            name: self.rows.select(name).distinct().limit(MAX_LEVELS + 1).toArrow()[0]
+            for name, kind in self.rows.dtypes
+            if kind == "double"
+        }
+        few = {name: values for name, values in found.items() if len(values) <= MAX_LEVELS}
+        return {name: values.combine_chunks().sort("descending") for name, values in few.items()}
+
     def select(self, *expressions: str) -> Lookup:
         """The same table with other columns, which together are about as wide or narrower."""
         return Lookup(self.rows.selectExpr(*expressions), self.n_rows, self.n_bytes)

@@ -11,7 +11,7 @@ Meanwhile a batch keeps just its words, from which its terms are counted and spe
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -61,6 +61,8 @@ def join_terms(
     n_buckets = 2 + math.isqrt(vocabulary.n_bytes // BUCKET_UNIT_BYTES)
     arrow_schema = to_arrow_schema(schema)
     sent = [name for name in wanted if name != "term"] or ["term"]
+    # Millions of terms share a few thousand idf values, which travel as their places in one list.
+    levels = {name: values for name, values in vocabulary.levels.items() if name in sent}
 
     def assemble(parcels: pa.Table) -> pa.Table:
         kept, *others = parcels.sort_by("bucket")["parcel"].to_pylist()
@@ -74,6 +76,7 @@ def join_terms(
         places = np.full(len(order), -1)
         places[codes] = np.arange(len(codes))
         fields = dict(zip(sent, found.drop_null().flatten()), term=matrix.terms.take(codes))
+        fields |= {name: values.take(fields[name]) for name, values in levels.items()}
         known = pa.StructArray.from_arrays([fields[name] for name in wanted], wanted)
         matches = matrix.rows, matrix.counts, places[matrix.codes], known
         return pa.table(finish(from_bytes(kept).to_batches()[0], *matches)).cast(arrow_schema)
@@ -85,12 +88,13 @@ def join_terms(
 
     stored = checkpoint(rows.mapInArrow(partial(_deal_comments, n_buckets), _PARCELS))
     entries = vocabulary.rows.selectExpr("term", f"struct({', '.join(sent)}) AS known")
+    no_entries = pa.RecordBatch.from_pylist([], to_arrow_schema(entries.schema.toNullable()))
     answers = (
-        entries.mapInArrow(partial(_deal_vocabulary, n_buckets), _PARCELS)
+        entries.mapInArrow(partial(_deal_vocabulary, n_buckets, levels=levels), _PARCELS)
         .union(stored.where("bucket >= 0"))
         .repartitionById(n_buckets, "bucket")
         .sortWithinPartitions("bucket", "batch")
-        .mapInArrow(partial(_answer, to_arrow_schema(entries.schema.toNullable())), _PARCELS)
+        .mapInArrow(partial(_answer, _coded(no_entries, levels).schema), _PARCELS)
     )
     n_tasks = full_waves(rows.sparkSession, stored.rdd.getNumPartitions())
     batches = stored.where("bucket < 0").union(answers).repartition(n_tasks, "batch")
@@ -110,12 +114,23 @@ def _deal_comments(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 @releasing_memory
-def _deal_vocabulary(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_vocabulary(
+    n_buckets: int, batches: Iterator[pa.RecordBatch], levels: Mapping[str, pa.Array] | None = None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, shares = _deal(batch, n_buckets)
+        _, shares = _deal(_coded(batch, levels or {}).sort_by("term"), n_buckets)
         yield _parcels((_VOCABULARY, bucket, share) for bucket, share in shares.items())
 
 
+def _coded(entries: pa.RecordBatch, levels: Mapping[str, pa.Array]) -> pa.RecordBatch:
+    """The entries, with each ``known`` field that has ``levels`` as its place among them."""
+    fields = dict(zip(entries["known"].type.names, entries["known"].flatten()))
+    # Adding 0 turns -0.0 into 0.0, as Spark did when it listed the levels.
+    fields |= {name: pc.index_in(pc.add(fields[name], 0), levels[name]) for name in levels}
+    known = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.record_batch({"term": entries["term"], "known": known})
+
+
 def _deal(rows: pa.RecordBatch, n_buckets: int) -> tuple[np.ndarray, dict[int, pa.RecordBatch]]:
     """The order that sorts rows by the bucket of their ``term``, and the rows of every bucket."""
     order, buckets = bucket_order(rows["term"], n_buckets)
